@@ -96,14 +96,16 @@ def add_job_id(df: DataFrame, hex_digits: int = R.JOB_ID_HEX_DIGITS) -> DataFram
         F.col("source"), F.col("title"), F.col("company"), F.col("location"), hex_digits))
 
 
-def keep_first(df: DataFrame, key: str, order_by: Sequence[str] = ARRIVAL) -> DataFrame:
+def keep_first(df: DataFrame, key: str | Sequence[str],
+               order_by: Sequence[str] = ARRIVAL) -> DataFrame:
     """One row per key: the smallest by ``order_by``.
 
     ``row_number() == 1`` is planned with a partial group limit before the
     shuffle, so a key repeated across many partitions (a posting scraped in
     every run) reaches the exchange at most once per input partition.
     """
-    window = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    keys = [key] if isinstance(key, str) else list(key)
+    window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     return (df.withColumn("_first", F.row_number().over(window))
             .filter(F.col("_first") == 1).drop("_first"))
 

@@ -212,62 +212,45 @@ def skills_of_load(wh: Warehouse, run_id: str) -> DataFrame:
             .select("skill_name", F.coalesce("is_new", F.lit(False)).alias("is_new")))
 
 
-def _length_violations(df: DataFrame, table: str, key: Column,
-                       limits: dict[str, int]) -> list[DataFrame]:
-    out = []
-    for column, limit in limits.items():
-        if column in df.columns:
-            out.append(df.filter(F.length(column) > limit).select(
-                F.lit(table).alias("table_name"), key.alias("row_key"),
-                F.lit("max_length").alias("rule"), F.lit(column).alias("column_name")))
-    return out
-
-
-def constraint_audit(batch_jobs: DataFrame, batch_links: DataFrame, wh: Warehouse) -> DataFrame:
+def constraint_audit(batch_jobs: DataFrame, batch_links: DataFrame, stored_jobs: DataFrame,
+                     stored_links: DataFrame, skills: DataFrame, runs: DataFrame) -> DataFrame:
     """Rows that break the warehouse rules, one per (table, key, rule, column).
 
-    Checked: the batch's coerced jobs and links, and every stored table.
-    Rules: not_null, max_length (characters), unique (a stored key seen twice)
-    and foreign_key (a stored link whose job or skill is not stored).
+    Checked: a batch's coerced jobs and links, and the stored tables.  Rules:
+    not_null, max_length (characters), unique (a key value seen twice in one
+    stored table) and foreign_key (a stored link whose job or skill is not
+    stored).  Clean data gives no rows.
     """
     from hirelens.functions.rules import MAX_LENGTHS, NOT_NULL
 
-    jobs = batch_jobs.select(*[c for c in JOB_COLUMN_NAMES if c in batch_jobs.columns])
-    stored_jobs = wh.jobs()
-    links = batch_links.select("job_id", "skill_name")
-    stored_links = wh.job_skills()
-    skills = wh.skills()
-    runs = wh.runs()
-    keyed = {
-        "jobs": [(jobs, F.col("job_id")), (stored_jobs, F.col("job_id"))],
-        "job_skills": [(links, F.concat_ws("|", "job_id", "skill_name")),
-                       (stored_links, F.concat_ws("|", "job_id", "skill_name"))],
+    def tag(df: DataFrame, table: str, key: Column, rule: str, column: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), key.alias("row_key"),
+                         F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+
+    link_key = F.concat_ws("|", "job_id", "skill_name")
+    checked = {
+        "jobs": [(batch_jobs, F.col("job_id")), (stored_jobs, F.col("job_id"))],
+        "job_skills": [(batch_links, link_key), (stored_links, link_key)],
         "skills": [(skills, F.col("skill_name"))],
         "scrape_runs": [(runs, F.col("run_id"))],
     }
     parts: list[DataFrame] = []
-    for table, frames in keyed.items():
+    for table, frames in checked.items():
         for df, key in frames:
             for column in NOT_NULL[table]:
-                parts.append(df.filter(F.col(column).isNull()).select(
-                    F.lit(table).alias("table_name"), key.alias("row_key"),
-                    F.lit("not_null").alias("rule"), F.lit(column).alias("column_name")))
-            parts.extend(_length_violations(df, table, key, MAX_LENGTHS[table]))
-    uniques = [("jobs", stored_jobs, ["job_id"]), ("job_skills", stored_links,
-                                                   ["job_id", "skill_name"]),
-               ("skills", skills, ["skill_name"]), ("scrape_runs", runs, ["run_id"])]
-    for table, df, cols in uniques:
+                parts.append(tag(df.filter(F.col(column).isNull()), table, key, "not_null", column))
+            for column, limit in MAX_LENGTHS[table].items():
+                if column in df.columns:
+                    parts.append(tag(df.filter(F.length(column) > limit), table, key,
+                                     "max_length", column))
+    keys = [("jobs", stored_jobs, ["job_id"]), ("job_skills", stored_links, ["job_id", "skill_name"]),
+            ("skills", skills, ["skill_name"]), ("scrape_runs", runs, ["run_id"])]
+    for table, df, cols in keys:
         dup = df.groupBy(*cols).count().filter(F.col("count") > 1)
-        parts.append(dup.select(
-            F.lit(table).alias("table_name"), F.concat_ws("|", *cols).alias("row_key"),
-            F.lit("unique").alias("rule"), F.lit("|".join(cols)).alias("column_name")))
-    for column, parent in (("job_id", stored_jobs.select("job_id")),
-                           ("skill_name", skills.select("skill_name"))):
-        orphans = stored_links.join(parent.distinct(), column, "left_anti")
-        parts.append(orphans.select(
-            F.lit("job_skills").alias("table_name"),
-            F.concat_ws("|", "job_id", "skill_name").alias("row_key"),
-            F.lit("foreign_key").alias("rule"), F.lit(column).alias("column_name")))
+        parts.append(tag(dup, table, F.concat_ws("|", *cols), "unique", "|".join(cols)))
+    for column, parent in (("job_id", stored_jobs), ("skill_name", skills)):
+        orphans = stored_links.join(parent.select(column).distinct(), column, "left_anti")
+        parts.append(tag(orphans, "job_skills", link_key, "foreign_key", column))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
