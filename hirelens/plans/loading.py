@@ -22,6 +22,7 @@ from hirelens.plans import stages
 from hirelens.plans.skills import links_of_postings
 from hirelens.schemas import JOB_COLUMN_NAMES, SCRAPE_RUNS
 from hirelens.session import new_work_dir
+from hirelens.sources import board_pages as bp
 from hirelens.sources import csv_snapshot as csv
 from hirelens.sources import raw_json as rj
 from hirelens.sources.tables import TableFolder
@@ -167,3 +168,38 @@ def warehouse_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableFolder(spark, tables_dir)
     S.register_views(t.jobs(), t.job_skills(), t.skills(), t.runs())
     return S.warehouse_sql(spark, BI_QUERY, {"city": "Bengaluru"})
+
+
+# ---- stored board pages ----------------------------------------------------------
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TableFolder(spark, tables_dir).board_pages()
+
+
+def linkedin_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bp.extract_linkedin_cards(_pages(spark, tables_dir)).select(
+        "page_id", "run_id", "card_no", "title", "company", "location", "date_posted", "job_url")
+
+
+def linkedin_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bp.extract_linkedin_details(_pages(spark, tables_dir)).select(
+        "page_id", "run_id", "url", "description", "salary_raw")
+
+
+def indeed_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bp.extract_indeed_cards(_pages(spark, tables_dir)).select(
+        "page_id", "run_id", "card_no", "title", "company", "location", "salary_raw",
+        "date_posted", "job_url")
+
+
+def indeed_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bp.extract_indeed_details(_pages(spark, tables_dir)).select(
+        "page_id", "run_id", "url", "description")
+
+
+def assemble_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bp.assemble_postings(_pages(spark, tables_dir))
+
+
+def scrape_pages_to_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stages.scrape_pages_to_runs(_pages(spark, tables_dir), new_work_dir(spark, "run-files"))

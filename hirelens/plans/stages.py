@@ -97,3 +97,37 @@ def first_file_name(run_files: DataFrame) -> str:
     if row["f"] is None:
         raise ValueError("no raw run files to read")
     return row["f"]
+
+
+def scrape_pages_to_runs(pages: DataFrame, folder: str,
+                         view_prefix: str | None = None) -> DataFrame:
+    """The scrape stage from stored pages: assemble each run's postings and
+    write one JSON run file per run that has a result page, with the header
+    from its first result page and the run's latest fetch time.  Returns
+    ``file_name, run_id, source, total_jobs`` per run."""
+    from hirelens.schemas import RAW_FIELDS
+    from hirelens.sources import board_pages as bp
+
+    postings = bp.assemble_postings(pages, view_prefix or bp.INDEED_VIEW_PREFIX, ordered=False)
+    search = pages.filter(F.col("kind") == "search")
+    header = search.groupBy("run_id").agg(
+        F.min_by(F.struct("source", "search_query", "search_location"), F.col("page_no"))
+        .alias("h"))
+    latest = (pages.join(header.select("run_id"), "run_id", "left_semi")
+              .groupBy("run_id").agg(F.max("fetched_at").alias("latest")))
+    job = F.struct(F.col("page_no"), F.col("card_no"), *[F.col(n) for n in RAW_FIELDS])
+    jobs = postings.groupBy("run_id").agg(F.sort_array(F.collect_list(job)).alias("_jobs"))
+    empty = F.array().cast(jobs.schema["_jobs"].dataType)
+    runs = (header.join(latest, "run_id").join(jobs, "run_id", "left")
+            .withColumn("_jobs", F.coalesce("_jobs", empty)))
+    envelopes = runs.select(
+        F.concat(F.col("h.source"), F.lit("_"), F.col("run_id"), F.lit(".json")).alias("file_name"),
+        "run_id", F.col("h.source").alias("source"), F.col("h.search_query").alias("query"),
+        F.col("h.search_location").alias("location"),
+        bp.iso_text(F.col("latest")).alias("scraped_at"),
+        F.size("_jobs").cast("long").alias("total_jobs"),
+        F.transform("_jobs", lambda j: F.struct(*[j[n].alias(n) for n in RAW_FIELDS]))
+        .alias("jobs"))
+    rj.write_envelopes(envelopes, folder)
+    written = rj.parse_envelopes(rj.read_run_folder(pages.sparkSession, folder))
+    return written.select("file_name", "env.run_id", "env.source", "env.total_jobs")
