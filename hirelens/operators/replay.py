@@ -1,17 +1,25 @@
-"""Replay many raw files as successive loads, in one set-based pass.
-
-Loading files one after another, oldest name first, inserts each job with the
-first file that holds it.  Instead of one load per file (a chain of small
-jobs whose state is the warehouse), the replay decides every job's inserting
-file with one grouping on ``job_id``, then writes all loads' partitions and
-audit rows together.  The tables and counts equal those of the sequential
-loads.
+"""Load many raw run files as successive loads, in one set-based pass.
+
+Loading files one after another inserts each job with the first file (in
+the chosen order) that holds it.  Instead of one load per file (a chain of
+small jobs whose state is the warehouse), :func:`load_files` decides every
+job's inserting file with one grouping on ``job_id``, then writes all loads'
+partitions and audit rows together.  The tables and counts equal those of
+the sequential loads.
+
+Each file is its own load with ``run_id`` = file name without ``.json``, and
+writes only its own ``load_run`` partitions (dynamic partition overwrite).
+Jobs and skills stored under the call's own run ids are left out of the
+"already stored" side, so a call stopped midway and repeated with the same
+files recomputes the same rows and ends in the same state.  Audit rows are
+written last.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,49 +30,80 @@ from hirelens.operators.coerce import coerce_job_rows
 from hirelens.operators.warehouse import PARTITION, Warehouse, _delete
 from hirelens.schemas import JOB_COLUMN_NAMES
 
+ORDER = "_order"
+
 
 def default_run_id(file_name: F.Column) -> F.Column:
     """A file's run id: its name without the ``.json`` suffix."""
     return F.regexp_replace(file_name, r"\.json$", "")
 
 
-def replay_files(wh: Warehouse, raw: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
-    """Load each distinct ``file_name`` of ``raw`` as its own batch, in
-    ascending binary name order, and return per file ``run_id, inserted,
-    skipped, skills_inserted, jobs_total``."""
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Replace exactly the ``load_run`` partitions present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
+
+
+def _stored(wh: Warehouse, table: str, files: DataFrame) -> DataFrame:
+    """Rows of ``table`` written by loads other than the call's own files."""
+    own = files.select(PARTITION)
+    return wh.read(table, with_partition=True).join(own, PARTITION, "left_anti")
+
+
+def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
+               load_time: dt.datetime | None = None,
+               files: DataFrame | None = None) -> DataFrame:
+    """Load each distinct ``file_name`` of ``raw`` as its own batch, in the
+    order of ``order_by`` (per-file columns, for example ``arrived_at``),
+    then ``file_name``; return per file ``file_name, run_id, inserted,
+    skipped, skills_inserted, jobs_total``, in that order.
+
+    ``raw`` holds raw posting rows (``file_name``, ``pos`` and the raw
+    fields, plus the ``order_by`` columns).  Files without titled rows give
+    zeros.  Repeated ``(file_name, pos)`` rows count once.  ``files``
+    (``file_name`` and the ``order_by`` columns) lists the files to load when
+    some have no rows at all, such as run files with an empty jobs array.
+    """
     spark = wh.spark
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ts = F.lit(load_time).cast("timestamp")
-    staging = f"{wh.root.rstrip('/')}/_staging/replay-{uuid.uuid4().hex[:8]}"
+    staging = f"{wh.root.rstrip('/')}/_staging/files-{uuid.uuid4().hex[:8]}"
+    order = F.struct(*[F.col(c) for c in order_by], F.col("file_name"))
+
+    listed = raw if files is None else files
+    files = (listed.select("file_name", *order_by).distinct()
+             .withColumn(PARTITION, default_run_id(F.col("file_name")))
+             .withColumn(ORDER, order))
+    files.write.parquet(f"{staging}/files")
+    files = spark.read.parquet(f"{staging}/files")
 
-    files = raw.select("file_name").distinct().withColumn(PARTITION, default_run_id(F.col("file_name")))
-    keyed = C.prepare_keys(raw)
+    keyed = C.prepare_keys(raw.drop(*order_by))
     # One row per (file, job): each file's own batch after its deduplication.
     batches = C.keep_first(keyed, ["file_name", "job_id"], ["pos"])
+    batches = batches.join(files.select("file_name", PARTITION, ORDER), "file_name")
     batches.write.parquet(f"{staging}/batches")
     batches = spark.read.parquet(f"{staging}/batches")
 
-    stored = wh.jobs().select("job_id")
+    stored = _stored(wh, "jobs", files).select("job_id")
     before = stored.count()
     unseen = batches.join(stored, "job_id", "left_anti")
-    first = C.keep_first(unseen, ["job_id"], ["file_name"])
-    inserted = coerce_job_rows(C.derive_fields(first), load_time).withColumn(
-        PARTITION, default_run_id(F.col("file_name"))).withColumn("created_at", ts)
+    first = C.keep_first(unseen, ["job_id"], [ORDER])
+    inserted = (coerce_job_rows(C.derive_fields(first), load_time,
+                                keep=("file_name", PARTITION, ORDER))
+                .withColumn("created_at", ts))
     inserted.write.parquet(f"{staging}/inserted")
     inserted = spark.read.parquet(f"{staging}/inserted")
 
-    (inserted.select(*JOB_COLUMN_NAMES, PARTITION).write.mode("append")
-     .partitionBy(PARTITION).parquet(wh.path("jobs")))
+    _write_partitions(inserted.select(*JOB_COLUMN_NAMES, PARTITION), wh.path("jobs"))
     links = inserted.select("job_id", F.explode(F.array_distinct("skills")).alias("skill_name"),
-                            "file_name", PARTITION)
-    links.select("job_id", "skill_name", PARTITION).write.mode("append").partitionBy(
-        PARTITION).parquet(wh.path("job_skills"))
+                            PARTITION, ORDER)
+    _write_partitions(links.select("job_id", "skill_name", PARTITION), wh.path("job_skills"))
     first_seen = (links.groupBy("skill_name")
-                  .agg(F.min_by(F.col(PARTITION), F.col("file_name")).alias(PARTITION))
-                  .join(wh.skills().select("skill_name"), "skill_name", "left_anti"))
-    (first_seen.select("skill_name", F.lit(None).cast("string").alias("category"),
-                       ts.alias("created_at"), PARTITION)
-     .write.mode("append").partitionBy(PARTITION).parquet(wh.path("skills")))
+                  .agg(F.min_by(F.col(PARTITION), F.col(ORDER)).alias(PARTITION))
+                  .join(_stored(wh, "skills", files).select("skill_name"), "skill_name",
+                        "left_anti"))
+    _write_partitions(first_seen.select("skill_name", F.lit(None).cast("string").alias("category"),
+                                        ts.alias("created_at"), PARTITION), wh.path("skills"))
 
     totals = batches.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("total"),
@@ -73,7 +112,7 @@ def replay_files(wh: Warehouse, raw: DataFrame, load_time: dt.datetime | None =
         F.count(F.lit(1)).alias("inserted"),
         F.sum(F.size(F.array_distinct("skills"))).alias("skills_inserted"))
     stats = (files.join(totals, "file_name", "left").join(new, "file_name", "left")
-             .select("file_name", PARTITION,
+             .select("file_name", PARTITION, ORDER,
                      F.coalesce("total", F.lit(0)).cast("long").alias("total"),
                      F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
                      F.coalesce("skills_inserted", F.lit(0)).cast("long").alias("skills_inserted"),
@@ -82,20 +121,28 @@ def replay_files(wh: Warehouse, raw: DataFrame, load_time: dt.datetime | None =
                      F.coalesce("h.search_location", F.lit("")).alias("location")))
     stats.write.parquet(f"{staging}/stats")
     stats = spark.read.parquet(f"{staging}/stats")
-    (stats.select(F.col(PARTITION).alias("run_id"), "source", "query", "location",
-                  F.col("total").cast("int").alias("total_scraped"),
-                  F.col("inserted").cast("int").alias("inserted"),
-                  (F.col("total") - F.col("inserted")).cast("int").alias("skipped"),
-                  ts.alias("ran_at"), PARTITION)
-     .write.mode("append").partitionBy(PARTITION).parquet(wh.path("scrape_runs")))
-
-    ordered = running_offsets(stats, "file_name", "inserted", out_col="_before")
+    _write_partitions(
+        stats.select(F.col(PARTITION).alias("run_id"), "source", "query", "location",
+                     F.col("total").cast("int").alias("total_scraped"),
+                     F.col("inserted").cast("int").alias("inserted"),
+                     (F.col("total") - F.col("inserted")).cast("int").alias("skipped"),
+                     ts.alias("ran_at"), PARTITION),
+        wh.path("scrape_runs"))
+
+    ordered = running_offsets(stats, ORDER, "inserted", out_col="_before")
     result = ordered.select(
-        F.col(PARTITION).alias("run_id"), "inserted",
+        "file_name", F.col(PARTITION).alias("run_id"), "inserted",
         (F.col("total") - F.col("inserted")).alias("skipped"), "skills_inserted",
         (F.lit(before) + F.col("_before") + F.col("inserted")).cast("long").alias("jobs_total"),
-        "file_name")
+        ORDER)
     result.write.parquet(f"{staging}/result")
-    for part in ("batches", "inserted", "stats"):
+    for part in ("files", "batches", "inserted", "stats"):
         _delete(spark, f"{staging}/{part}")
-    return spark.read.parquet(f"{staging}/result").orderBy("file_name").drop("file_name")
+    return spark.read.parquet(f"{staging}/result").orderBy(ORDER).drop(ORDER)
+
+
+def replay_files(wh: Warehouse, raw: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Load each distinct ``file_name`` of ``raw`` as its own batch, in
+    ascending binary name order, and return per file ``run_id, inserted,
+    skipped, skills_inserted, jobs_total``."""
+    return load_files(wh, raw, (), load_time).drop("file_name")
