@@ -95,6 +95,16 @@ class Warehouse:
                                                      "__HIVE_DEFAULT_PARTITION__")
         return wh
 
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse at ``root``, created empty if it does not exist yet."""
+        wh = cls(spark, root)
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(wh.path("scrape_runs"))
+        if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+            return wh
+        return cls.create(spark, root)
+
     def others(self, table: str, run_id: str) -> DataFrame:
         """Rows of ``table`` written by any load except ``run_id``."""
         df = self.read(table, with_partition=True)

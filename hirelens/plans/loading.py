@@ -17,6 +17,7 @@ from hirelens.operators.coerce import coerce_job_rows as coerce
 from hirelens.operators.replay import replay_files
 from hirelens.operators.warehouse import Warehouse, constraint_audit as audit_rows
 from hirelens.operators.warehouse import load_batch as load, skills_of_load
+from hirelens.plans import dashboard as DB
 from hirelens.plans import sql as S
 from hirelens.plans import stages
 from hirelens.plans.skills import links_of_postings
@@ -203,3 +204,20 @@ def assemble_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scrape_pages_to_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.scrape_pages_to_runs(_pages(spark, tables_dir), new_work_dir(spark, "run-files"))
+
+
+# ---- dashboard files and the scheduled refresh -------------------------------------
+
+def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableFolder(spark, tables_dir)
+    return DB.dashboard_export(t.jobs(), t.job_skills(), new_work_dir(spark, "dashboard"))
+
+
+def analyze_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableFolder(spark, tables_dir)
+    return DB.analyze_reports(t.jobs(), t.job_skills(), new_work_dir(spark, "reports"))
+
+
+def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stages.scheduled_refresh(_pages(spark, tables_dir), new_work_dir(spark, "refresh"),
+                                    LOAD_RUN_ID)

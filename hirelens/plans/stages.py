@@ -131,3 +131,24 @@ def scrape_pages_to_runs(pages: DataFrame, folder: str,
     rj.write_envelopes(envelopes, folder)
     written = rj.parse_envelopes(rj.read_run_folder(pages.sparkSession, folder))
     return written.select("file_name", "env.run_id", "env.source", "env.total_jobs")
+
+
+def scheduled_refresh(pages: DataFrame, root: str, run_id: str, view_prefix: str | None = None,
+                      as_of: dt.date | None = None) -> DataFrame:
+    """The scheduled end-to-end refresh under ``root``: stored pages to run
+    files, run files cleaned and loaded into the warehouse, then the chart
+    datasets and the dashboard export.  Returns the export's manifest.
+
+    A rerun with the same ``root`` and ``run_id`` rewrites the run files and
+    reports and loads nothing twice.
+    """
+    from hirelens.plans.dashboard import EXPORT_DATASETS, analyze_reports
+
+    spark = pages.sparkSession
+    root = root.rstrip("/")
+    scrape_pages_to_runs(pages, f"{root}/run-files", view_prefix)
+    run_files = rj.read_run_folder(spark, f"{root}/run-files")
+    wh = Warehouse.open_or_create(spark, f"{root}/warehouse")
+    clean_and_load_runs(run_files, wh, f"{root}/snapshots", run_id, as_of)
+    manifest = analyze_reports(wh.jobs(), wh.job_skills(), f"{root}/reports")
+    return manifest.filter(F.col("dataset").isin([name for name, _, _ in EXPORT_DATASETS]))
