@@ -7,12 +7,14 @@ job's inserting file with one grouping on ``job_id``, then writes all loads'
 partitions and audit rows together.  The tables and counts equal those of
 the sequential loads.
 
-Each file is its own load with ``run_id`` = file name without ``.json``, and
-writes only its own ``load_run`` partitions (dynamic partition overwrite).
-Jobs and skills stored under the call's own run ids are left out of the
-"already stored" side, so a call stopped midway and repeated with the same
-files recomputes the same rows and ends in the same state.  Audit rows are
-written last.
+Each file is its own load with ``run_id`` = file name without ``.json`` and
+its own audit row.  The rows a call writes go to ``load_run`` partitions
+(dynamic partition overwrite): one per file, or one for the whole call when
+the caller names a ``group``, which keeps the partition count bounded by
+calls rather than by files.  Rows stored under the call's own partitions are
+left out of the "already stored" side, so a call stopped midway and repeated
+with the same files (and group) recomputes the same rows and ends in the same
+state.  Audit rows are written last.
 """
 
 from __future__ import annotations
@@ -45,14 +47,14 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 
 
 def _stored(wh: Warehouse, table: str, files: DataFrame) -> DataFrame:
-    """Rows of ``table`` written by loads other than the call's own files."""
-    own = files.select(PARTITION)
+    """Rows of ``table`` written by loads other than the call's own."""
+    own = files.select(PARTITION).distinct()
     return wh.read(table, with_partition=True).join(own, PARTITION, "left_anti")
 
 
 def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
                load_time: dt.datetime | None = None,
-               files: DataFrame | None = None) -> DataFrame:
+               files: DataFrame | None = None, group: str | None = None) -> DataFrame:
     """Load each distinct ``file_name`` of ``raw`` as its own batch, in the
     order of ``order_by`` (per-file columns, for example ``arrived_at``),
     then ``file_name``; return per file ``file_name, run_id, inserted,
@@ -63,6 +65,8 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     zeros.  Repeated ``(file_name, pos)`` rows count once.  ``files``
     (``file_name`` and the ``order_by`` columns) lists the files to load when
     some have no rows at all, such as run files with an empty jobs array.
+    ``group`` names the one ``load_run`` partition all of the call's rows go
+    to; by default each file's rows go to a partition named by its run id.
     """
     spark = wh.spark
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -72,7 +76,8 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
 
     listed = raw if files is None else files
     files = (listed.select("file_name", *order_by).distinct()
-             .withColumn(PARTITION, default_run_id(F.col("file_name")))
+             .withColumn("run_id", default_run_id(F.col("file_name")))
+             .withColumn(PARTITION, F.lit(group) if group else F.col("run_id"))
              .withColumn(ORDER, order))
     files.write.parquet(f"{staging}/files")
     files = spark.read.parquet(f"{staging}/files")
@@ -80,7 +85,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     keyed = C.prepare_keys(raw.drop(*order_by))
     # One row per (file, job): each file's own batch after its deduplication.
     batches = C.keep_first(keyed, ["file_name", "job_id"], ["pos"])
-    batches = batches.join(files.select("file_name", PARTITION, ORDER), "file_name")
+    batches = batches.join(files.select("file_name", "run_id", PARTITION, ORDER), "file_name")
     batches.write.parquet(f"{staging}/batches")
     batches = spark.read.parquet(f"{staging}/batches")
 
@@ -89,7 +94,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     unseen = batches.join(stored, "job_id", "left_anti")
     first = C.keep_first(unseen, ["job_id"], [ORDER])
     inserted = (coerce_job_rows(C.derive_fields(first), load_time,
-                                keep=("file_name", PARTITION, ORDER))
+                                keep=("file_name", "run_id", PARTITION, ORDER))
                 .withColumn("created_at", ts))
     inserted.write.parquet(f"{staging}/inserted")
     inserted = spark.read.parquet(f"{staging}/inserted")
@@ -112,7 +117,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
         F.count(F.lit(1)).alias("inserted"),
         F.sum(F.size(F.array_distinct("skills"))).alias("skills_inserted"))
     stats = (files.join(totals, "file_name", "left").join(new, "file_name", "left")
-             .select("file_name", PARTITION, ORDER,
+             .select("file_name", "run_id", PARTITION, ORDER,
                      F.coalesce("total", F.lit(0)).cast("long").alias("total"),
                      F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
                      F.coalesce("skills_inserted", F.lit(0)).cast("long").alias("skills_inserted"),
@@ -122,7 +127,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     stats.write.parquet(f"{staging}/stats")
     stats = spark.read.parquet(f"{staging}/stats")
     _write_partitions(
-        stats.select(F.col(PARTITION).alias("run_id"), "source", "query", "location",
+        stats.select("run_id", "source", "query", "location",
                      F.col("total").cast("int").alias("total_scraped"),
                      F.col("inserted").cast("int").alias("inserted"),
                      (F.col("total") - F.col("inserted")).cast("int").alias("skipped"),
@@ -131,7 +136,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
 
     ordered = running_offsets(stats, ORDER, "inserted", out_col="_before")
     result = ordered.select(
-        "file_name", F.col(PARTITION).alias("run_id"), "inserted",
+        "file_name", "run_id", "inserted",
         (F.col("total") - F.col("inserted")).alias("skipped"), "skills_inserted",
         (F.lit(before) + F.col("_before") + F.col("inserted")).cast("long").alias("jobs_total"),
         ORDER)
@@ -145,4 +150,4 @@ def replay_files(wh: Warehouse, raw: DataFrame, load_time: dt.datetime | None =
     """Load each distinct ``file_name`` of ``raw`` as its own batch, in
     ascending binary name order, and return per file ``run_id, inserted,
     skipped, skills_inserted, jobs_total``."""
-    return load_files(wh, raw, (), load_time).drop("file_name")
+    return load_files(wh, raw, (), load_time, group="replay").drop("file_name")

@@ -222,6 +222,21 @@ def skills_of_load(wh: Warehouse, run_id: str) -> DataFrame:
             .select("skill_name", F.coalesce("is_new", F.lit(False)).alias("is_new")))
 
 
+def _row_rule_violations(df: DataFrame, table: str, key: Column) -> DataFrame:
+    """Not-null and length violations of one frame, found in one scan."""
+    from hirelens.functions.rules import MAX_LENGTHS, NOT_NULL
+
+    def hit(test: Column, rule: str, column: str) -> Column:
+        return F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+
+    checks = [hit(F.col(c).isNull(), "not_null", c) for c in NOT_NULL[table] if c in df.columns]
+    checks += [hit(F.length(c) > limit, "max_length", c)
+               for c, limit in MAX_LENGTHS[table].items() if c in df.columns]
+    found = df.select(key.alias("row_key"),
+                      F.explode(F.array_compact(F.array(*checks))).alias("v"))
+    return found.select(F.lit(table).alias("table_name"), "row_key", "v.rule", "v.column_name")
+
+
 def constraint_audit(batch_jobs: DataFrame, batch_links: DataFrame, stored_jobs: DataFrame,
                      stored_links: DataFrame, skills: DataFrame, runs: DataFrame) -> DataFrame:
     """Rows that break the warehouse rules, one per (table, key, rule, column).
@@ -229,37 +244,28 @@ def constraint_audit(batch_jobs: DataFrame, batch_links: DataFrame, stored_jobs:
     Checked: a batch's coerced jobs and links, and the stored tables.  Rules:
     not_null, max_length (characters), unique (a key value seen twice in one
     stored table) and foreign_key (a stored link whose job or skill is not
-    stored).  Clean data gives no rows.
+    stored).  Clean data gives no rows.  Each frame is scanned once for its
+    row rules; uniqueness and foreign keys are one aggregation or anti-join
+    per table.
     """
-    from hirelens.functions.rules import MAX_LENGTHS, NOT_NULL
-
     def tag(df: DataFrame, table: str, key: Column, rule: str, column: str) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), key.alias("row_key"),
                          F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
     link_key = F.concat_ws("|", "job_id", "skill_name")
-    checked = {
-        "jobs": [(batch_jobs, F.col("job_id")), (stored_jobs, F.col("job_id"))],
-        "job_skills": [(batch_links, link_key), (stored_links, link_key)],
-        "skills": [(skills, F.col("skill_name"))],
-        "scrape_runs": [(runs, F.col("run_id"))],
-    }
-    parts: list[DataFrame] = []
-    for table, frames in checked.items():
-        for df, key in frames:
-            for column in NOT_NULL[table]:
-                parts.append(tag(df.filter(F.col(column).isNull()), table, key, "not_null", column))
-            for column, limit in MAX_LENGTHS[table].items():
-                if column in df.columns:
-                    parts.append(tag(df.filter(F.length(column) > limit), table, key,
-                                     "max_length", column))
+    checked = [
+        ("jobs", batch_jobs, F.col("job_id")), ("jobs", stored_jobs, F.col("job_id")),
+        ("job_skills", batch_links, link_key), ("job_skills", stored_links, link_key),
+        ("skills", skills, F.col("skill_name")), ("scrape_runs", runs, F.col("run_id")),
+    ]
+    parts = [_row_rule_violations(df, table, key) for table, df, key in checked]
     keys = [("jobs", stored_jobs, ["job_id"]), ("job_skills", stored_links, ["job_id", "skill_name"]),
             ("skills", skills, ["skill_name"]), ("scrape_runs", runs, ["run_id"])]
     for table, df, cols in keys:
         dup = df.groupBy(*cols).count().filter(F.col("count") > 1)
         parts.append(tag(dup, table, F.concat_ws("|", *cols), "unique", "|".join(cols)))
     for column, parent in (("job_id", stored_jobs), ("skill_name", skills)):
-        orphans = stored_links.join(parent.select(column).distinct(), column, "left_anti")
+        orphans = stored_links.join(parent.select(column), column, "left_anti")
         parts.append(tag(orphans, "job_skills", link_key, "foreign_key", column))
     out = parts[0]
     for part in parts[1:]:

@@ -85,7 +85,10 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableFolder(spark, tables_dir)
-    batch = _batch(spark, tables_dir, _now())
+    # The batch is cleaned once and read back by both its checks.
+    staged = new_work_dir(spark, "audit-batch")
+    _batch(spark, tables_dir, _now()).write.parquet(staged)
+    batch = spark.read.parquet(staged)
     return audit_rows(batch, links_of_postings(batch), t.jobs(), t.job_skills(), t.skills(),
                       t.runs())
 

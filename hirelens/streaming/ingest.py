@@ -26,6 +26,7 @@ skill, not per job); the current report sums the deltas.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,11 @@ class StreamFolders:
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @property
+    def key(self) -> str:
+        """A short stable name for this stream, used in its load partitions."""
+        return hashlib.sha1(self.root.encode()).hexdigest()[:10]
+
     def batch(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch={batch_id}"
 
@@ -123,17 +129,17 @@ def process_batch(wh: Warehouse, folders: StreamFolders, files: DataFrame, batch
      .write.mode("overwrite").parquet(folders.batch("quarantine", batch_id)))
 
     postings = scan_run_files(files)
+    group = f"stream-{folders.key}-{batch_id}"
     loaded = load_files(wh, postings, ["arrived_at"], load_time,
-                        files=valid.select("file_name", "arrived_at"))
+                        files=valid.select("file_name", "arrived_at"), group=group)
     invalid = parsed.filter(~F.col("valid")).select(
         "file_name", *[F.lit(None).cast("long").alias(c) for c in
                        ("inserted", "skipped", "skills_inserted")])
     (loaded.select("file_name", "inserted", "skipped", "skills_inserted").unionByName(invalid)
      .write.mode("overwrite").parquet(folders.batch("results", batch_id)))
 
-    runs = loaded.select(F.col("run_id").alias(PARTITION))
-    jobs = wh.read("jobs", with_partition=True).join(runs, PARTITION, "left_semi")
-    links = wh.read("job_skills", with_partition=True).join(runs, PARTITION, "left_semi")
+    jobs = wh.read("jobs", with_partition=True).filter(F.col(PARTITION) == group)
+    links = wh.read("job_skills", with_partition=True).filter(F.col(PARTITION) == group)
     _write_deltas(folders, batch_id, jobs, links)
     files.unpersist()
 
