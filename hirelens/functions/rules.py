@@ -74,30 +74,6 @@ SKILL_RULES: list[tuple[str, str]] = [
     (r"\bagile\b", "Agile"),
 ]
 
-# Literal text each skill rule needs in order to match (any one of them).  A
-# cheap substring test skips the regex on texts that cannot match; a label
-# without hints always runs its regex.  Derived from the patterns above.
-SKILL_HINTS: dict[str, tuple[str, ...]] = {
-    "Python": ("python",), "SQL": ("sql",), "Java": ("java",), "Scala": ("scala",),
-    "C++": ("c++",), "JavaScript": ("javascript", "js"), "pandas": ("pandas",),
-    "NumPy": ("numpy",), "scikit-learn": ("scikit",), "TensorFlow": ("tensorflow",),
-    "PyTorch": ("pytorch",), "Keras": ("keras",), "Spark ML": ("spark",),
-    "XGBoost": ("xgboost",), "Apache Spark": ("spark",), "Hadoop": ("hadoop",),
-    "Kafka": ("kafka",), "Airflow": ("airflow",), "dbt": ("dbt",),
-    "PostgreSQL": ("postgres",), "MySQL": ("mysql",), "MongoDB": ("mongodb",),
-    "Redis": ("redis",), "Snowflake": ("snowflake",), "BigQuery": ("bigquery",),
-    "AWS": ("aws", "amazon"), "Azure": ("azure",), "GCP": ("gcp", "google"),
-    "Power BI": ("power",), "Tableau": ("tableau",), "Looker": ("looker",),
-    "matplotlib": ("matplotlib",), "seaborn": ("seaborn",), "Git": ("git",),
-    "Docker": ("docker",), "Kubernetes": ("kubernetes", "k8s"), "REST API": ("rest",),
-    "Excel": ("excel",), "Jupyter": ("jupyter",), "Machine Learning": ("machine", "ml"),
-    "Deep Learning": ("deep",), "Data Visualization": ("visualization",),
-    "Statistics": ("statistic",), "NLP": ("nlp", "natural"),
-    "Computer Vision": ("computer",), "Data Engineering": ("engineering",),
-    "Data Science": ("science",), "MLOps": ("mlops",), "CI/CD": ("cd",),
-    "Agile": ("agile",),
-}
-
 # Seniority: the first rule that matches anywhere wins; order decides.
 EXPERIENCE_RULES: list[tuple[str, str]] = [
     (r"fresher|entry.?level|0.?[–-]?1\s*year", "Entry Level"),

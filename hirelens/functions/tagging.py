@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,23 +19,140 @@ def _may_contain(low: Column, needles: Sequence[str]) -> Column | None:
     return test
 
 
+# An alternative of the form \bword\b, optionally followed by an optional
+# non-capturing group or a negative lookahead that starts with a letter: both
+# tails are redundant after the closing \b (a word character cannot follow it).
+_WORD_ALTERNATIVE = re.compile(r"^\\b([a-z0-9]+)\\b(?:\(\?:[^()|]*\)\?|\(\?![a-z][^()|]*\))?$")
+
+
+def _split_alternatives(pattern: str) -> list[str]:
+    """Top-level alternatives of a pattern (``|`` outside groups and classes)."""
+    parts, depth, in_class, start, i = [], 0, False, 0, 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\":
+            i += 2
+            continue
+        if in_class:
+            in_class = ch != "]"
+        elif ch == "[":
+            in_class = True
+        elif ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "|" and depth == 0:
+            parts.append(pattern[start:i])
+            start = i + 1
+        i += 1
+    parts.append(pattern[start:])
+    return parts
+
+
+def word_forms(pattern: str) -> tuple[list[str], list[str]]:
+    """(whole words, other alternatives) of a rule pattern.
+
+    A whole-word alternative ``\bword\b`` occurs in a text exactly when the
+    word is one of the text's maximal runs of Unicode word characters, the
+    same classes ``\b`` uses under ``(?U)``; the rest stay regexes.
+    """
+    words, others = [], []
+    for alt in _split_alternatives(pattern):
+        m = _WORD_ALTERNATIVE.match(alt)
+        (words if m else others).append(m.group(1) if m else alt)
+    return words, others
+
+
+_LITERAL = re.compile(r"[a-z0-9/]")
+
+
+def required_literals(alternative: str) -> list[str] | None:
+    """Literal runs every match of a group-free alternative must contain, or
+    None when the alternative is not a plain sequence (groups, classes,
+    alternation).  A character made optional by ``?`` or ``*`` ends a run."""
+    if any(ch in alternative for ch in "()[]|"):
+        return None
+    runs, cur, i = [], "", 0
+    while i < len(alternative):
+        ch = alternative[i]
+        if ch == "\\" and i + 1 < len(alternative):
+            nxt = alternative[i + 1]
+            lit = nxt if nxt in "+.*?/" else None
+            i += 2
+        else:
+            lit = ch if _LITERAL.match(ch) else None
+            i += 1
+        optional = i < len(alternative) and alternative[i] in "?*"
+        if lit is not None and not optional:
+            cur += lit
+        else:
+            if cur:
+                runs.append(cur)
+            cur = ""
+    if cur:
+        runs.append(cur)
+    return runs
+
+
+def _literal_gate(low: Column, alternatives: Sequence[str]) -> Column | None:
+    """A substring test that every match of one of the alternatives passes."""
+    gate = None
+    for alt in alternatives:
+        runs = required_literals(alt)
+        if not runs:
+            return None
+        test = None
+        for run in runs:
+            part = low.contains(run)
+            test = part if test is None else (test & part)
+        gate = test if gate is None else (gate | test)
+    return gate
+
+
+def word_runs(low: Column) -> Column:
+    """Distinct maximal runs of Unicode word characters of a text."""
+    return F.array_distinct(F.split(low, r"(?U)\W+"))
+
+
 def extract_skills(text: Column, skill_rules: Sequence[tuple[str, str]] = R.SKILL_RULES,
-                   hints: dict[str, tuple[str, ...]] | None = None) -> Column:
+                   hints: dict[str, tuple[str, ...]] | None = None,
+                   use_words: bool = True) -> Column:
     """Sorted distinct labels of every skill rule matching the lower-cased text.
 
-    ``hints`` (default: ``SKILL_HINTS`` for the default rules) gives, per label,
-    substrings one of which any match must contain; the substring test runs
-    first and the regex only where it passes, which gives the same labels.
+    Whole-word alternatives (``\\bword\\b``) are tested against the text's
+    word runs, found once per row, instead of scanning the text per rule
+    (``use_words``).  A remaining regex runs only where the text contains
+    the literal runs any of its matches needs (derived from the pattern, or
+    given per label in ``hints`` as substrings one of which a match must
+    contain); either way the labels are those of the plain regexes.
     """
-    if hints is None:
-        hints = R.SKILL_HINTS if skill_rules is R.SKILL_RULES else {}
+    hints = hints or {}
     low = F.lower(F.coalesce(text, F.lit("")))
+    forms = [word_forms(p) if use_words else ([], [p]) for p, _ in skill_rules]
+    labels_of: dict[str, list[str]] = {}
+    for (_, label), (words, _) in zip(skill_rules, forms):
+        for word in words:
+            labels_of.setdefault(word, []).append(label)
+    parts = []
+    if labels_of:
+        # The rule words found among the text's word runs, then their labels:
+        # the runs are computed once per row and looked up once.
+        lookup = F.create_map(*[x for word, labels in sorted(labels_of.items())
+                                for x in (F.lit(word), F.array(*map(F.lit, labels)))])
+        found = F.array_intersect(word_runs(low), F.array(*map(F.lit, sorted(labels_of))))
+        parts.append(F.flatten(F.transform(found, lambda w: lookup[w])))
     hits = []
-    for pattern, label in skill_rules:
-        match = low.rlike(R.REGEX_FLAGS + pattern)
-        gate = _may_contain(low, hints.get(label, ()))
+    for (_, label), (_, others) in zip(skill_rules, forms):
+        if not others:
+            continue
+        match = low.rlike(R.REGEX_FLAGS + "|".join(others))
+        gate = _literal_gate(low, others) if label not in hints else _may_contain(
+            low, hints[label])
         hits.append(F.when(match if gate is None else (gate & match), F.lit(label)))
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
+    if hits:
+        parts.append(F.array_compact(F.array(*hits)))
+    labels = parts[0] if len(parts) == 1 else F.concat(*parts)
+    return F.array_sort(F.array_distinct(labels))
 
 
 def first_match(text: Column, rules: Sequence[tuple[str, str]], default: Column,
