@@ -58,6 +58,15 @@ def company_summary(jobs: DataFrame) -> DataFrame:
             .orderBy(F.desc("open_roles"), F.asc("company")))
 
 
+COMPANY_SUMMARY_SQL = """
+SELECT company, count(*) AS open_roles,
+       coalesce(list_sort(list_distinct(list(city))), []) AS cities,
+       round(avg(salary_min::DOUBLE), 0) AS avg_min_salary
+FROM warehouse_jobs WHERE company IS NOT NULL AND company <> ''
+GROUP BY company ORDER BY open_roles DESC, company
+"""
+
+
 def top_hiring_companies(jobs: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` companies with the most open roles."""
     return company_summary(jobs).select("company", "open_roles", "avg_min_salary").limit(n)
@@ -174,6 +183,15 @@ def jobs_this_week(jobs: DataFrame, as_of: dt.date) -> DataFrame:
         end.alias("as_of"), F.col("jobs").cast("long").alias("jobs"))
 
 
+# The seven days ending 30 June 2024.
+JOBS_THIS_WEEK_SQL = """
+SELECT DATE '2024-06-30' AS as_of,
+       count(*) FILTER (WHERE CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)
+                        BETWEEN DATE '2024-06-24' AND DATE '2024-06-30') AS jobs
+FROM warehouse_jobs
+"""
+
+
 def top_roles(jobs: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent role keys (NULL its own group)."""
     return (jobs.groupBy("title_normalized").agg(F.count(F.lit(1)).alias("job_count"))
@@ -206,3 +224,17 @@ def posting_growth(jobs: DataFrame, month_a: dt.date, month_b: dt.date,
     return (counts.filter((F.col("jobs_a") + F.col("jobs_b")) > 0)
             .select("city", "jobs_a", "jobs_b", growth.alias("growth_pct"))
             .orderBy("city"))
+
+
+# May against June 2024, all roles.
+POSTING_GROWTH_SQL = """
+WITH m AS (SELECT city, CAST(date_trunc('month', scraped_at AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM warehouse_jobs WHERE city IS NOT NULL AND city <> '')
+SELECT city, count(*) FILTER (WHERE month = DATE '2024-05-01') AS jobs_a,
+       count(*) FILTER (WHERE month = DATE '2024-06-01') AS jobs_b,
+       round((count(*) FILTER (WHERE month = DATE '2024-06-01')
+              - count(*) FILTER (WHERE month = DATE '2024-05-01')) * 100.0
+             / nullif(count(*) FILTER (WHERE month = DATE '2024-05-01'), 0), 2) AS growth_pct
+FROM m WHERE month IN (DATE '2024-05-01', DATE '2024-06-01')
+GROUP BY city ORDER BY city
+"""

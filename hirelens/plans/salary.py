@@ -161,6 +161,19 @@ def top_paying_cities(jobs: DataFrame, top_n: int = 10, min_jobs: int = 3) -> Da
     return top.withColumn("salary_label", rupee_label(F.col("avg_salary")))
 
 
+TOP_PAYING_CITIES_SQL = """
+WITH c AS (SELECT city, avg(salary_min::DOUBLE) AS avg_salary, count(*) AS job_count
+           FROM warehouse_jobs
+           WHERE salary_min IS NOT NULL AND city IS NOT NULL AND city <> ''
+           GROUP BY city HAVING count(*) >= 3)
+SELECT city, avg_salary, job_count,
+       CASE WHEN avg_salary >= 100000
+            THEN '₹' || CAST(round_even(avg_salary / 100000, 0) AS BIGINT) || 'L'
+            ELSE '₹' || format('{:,}', CAST(trunc(avg_salary) AS BIGINT)) END AS salary_label
+FROM c ORDER BY avg_salary DESC, city LIMIT 10
+"""
+
+
 def salary_coverage(jobs: DataFrame) -> DataFrame:
     """Total jobs, unrounded mean ``salary_min`` and the share of jobs with one."""
     return jobs.agg(

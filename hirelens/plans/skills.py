@@ -215,6 +215,21 @@ def top_skill_pair_by_level(jobs: DataFrame, links: DataFrame,
             .orderBy(F.asc_nulls_first("experience_level")))
 
 
+TOP_SKILL_PAIR_BY_LEVEL_SQL = """
+WITH pairs AS (
+  SELECT j.experience_level, a.skill_name AS skill_a, b.skill_name AS skill_b,
+         count(DISTINCT j.job_id) AS co_count
+  FROM warehouse_jobs j
+  JOIN warehouse_job_skills a ON a.job_id = j.job_id
+  JOIN warehouse_job_skills b ON b.job_id = j.job_id AND a.skill_name < b.skill_name
+  GROUP BY 1, 2, 3)
+SELECT experience_level, skill_a, skill_b, co_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY experience_level
+                               ORDER BY co_count DESC, skill_a, skill_b) AS r FROM pairs)
+WHERE r = 1
+"""
+
+
 def skill_share_by_role_city(jobs: DataFrame, links: DataFrame) -> DataFrame:
     """Share of the jobs of each (role, city) that ask for each skill."""
     keyed = jobs.select("job_id", F.col("title_normalized").alias("role"), "city")
