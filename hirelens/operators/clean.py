@@ -19,6 +19,7 @@ from hirelens.functions import rules as R
 from hirelens.functions import salary as sal
 from hirelens.functions import tagging
 from hirelens.functions import text
+from hirelens.operators.parallel import spread
 
 ARRIVAL = ("file_name", "pos")
 TEXT_FIELDS = ("title", "company", "location")
@@ -145,7 +146,7 @@ def clean_postings(df: DataFrame, order_by: Sequence[str] = ARRIVAL,
 
     Input columns keep their order and pass through; the derived columns follow.
     """
-    keyed = deduplicate(prepare_keys(df, hex_digits), order_by)
+    keyed = deduplicate(prepare_keys(spread(df), hex_digits), order_by)
     derived = derive_fields(keyed, skill_rules, experience_rules, city_rules)
     head = [c for c in df.columns if c not in CLEAN_TAIL]
     return derived.select(*head, *CLEAN_TAIL)

@@ -264,6 +264,20 @@ def links_of_postings(clean: DataFrame) -> DataFrame:
 
 def posting_skill_demand(clean: DataFrame, n: int | None = None) -> DataFrame:
     """Skill demand straight from cleaned postings, before any load: each
-    posting is one job and its extracted skills are its links."""
-    demand = skill_demand(clean.select("job_id"), links_of_postings(clean))
-    return demand if n is None else demand.limit(n)
+    posting is one job and its extracted skills are its links.
+
+    One pass: every job emits its skills plus one NULL entry, so the NULL
+    group counts all jobs (those without skills too) in the same aggregation
+    as the per-skill counts, without a second run of the cleaning.
+    """
+    entries = F.concat(F.col("skills"), F.array(F.lit(None).cast("string")))
+    counts = (clean.select(F.explode(entries).alias("skill_name"))
+              .groupBy("skill_name").agg(F.count(F.lit(1)).alias("job_count")))
+    # At most one row per skill rule plus the total: one partition suffices.
+    everything = Window.partitionBy()
+    total = F.max(F.when(F.col("skill_name").isNull(), F.col("job_count"))).over(everything)
+    demand = (counts.withColumn("_jobs", total).filter(F.col("skill_name").isNotNull())
+              .select("skill_name", "job_count", _pct(F.col("job_count"), F.col("_jobs"))
+                      .alias("pct_of_jobs"))
+              .orderBy(F.desc("job_count"), F.asc("skill_name")))
+    return demand if n is None else demand.limit(n)
\ No newline at end of file

@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.operators.parallel import spread
+
 # The page readers run inside Python workers; shipping this module's code with
 # the task lets executors run it without the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -244,14 +246,14 @@ def _pages(pages: DataFrame, source: str, kind: str) -> DataFrame:
 def extract_linkedin_cards(pages: DataFrame) -> DataFrame:
     """One row per titled card of stored linkedin result pages, with page fields."""
     fields = ["card_no", "title", "company", "location", "date_posted", "job_url"]
-    return (_pages(pages, "linkedin", "search").select(*CARD_PASS, "html")
+    return (spread(_pages(pages, "linkedin", "search").select(*CARD_PASS, "html"))
             .mapInPandas(_cards_job(linkedin_cards, fields), LINKEDIN_CARD_SCHEMA))
 
 
 def extract_indeed_cards(pages: DataFrame, view_prefix: str = INDEED_VIEW_PREFIX) -> DataFrame:
     """One row per titled card of stored indeed result pages, with page fields."""
     fields = ["card_no", "title", "company", "location", "date_posted", "job_url", "salary_raw"]
-    return (_pages(pages, "indeed", "search").select(*CARD_PASS, "html")
+    return (spread(_pages(pages, "indeed", "search").select(*CARD_PASS, "html"))
             .mapInPandas(_cards_job(lambda h: indeed_cards(h, view_prefix), fields),
                          INDEED_CARD_SCHEMA))
 
@@ -269,8 +271,8 @@ def _details_job(extract: Callable[[str], dict], fields: list[str]):
 
 def extract_linkedin_details(pages: DataFrame) -> DataFrame:
     """Description and salary text of each stored linkedin detail page."""
-    return (_pages(pages, "linkedin", "detail").select("page_id", "run_id", "url", "fetched_at",
-                                                       "html")
+    return (spread(_pages(pages, "linkedin", "detail").select(
+                "page_id", "run_id", "url", "fetched_at", "html"))
             .mapInPandas(_details_job(linkedin_detail, ["description", "salary_raw"]),
                          "page_id bigint, run_id string, url string, fetched_at timestamp, "
                          "description string, salary_raw string"))
@@ -278,8 +280,8 @@ def extract_linkedin_details(pages: DataFrame) -> DataFrame:
 
 def extract_indeed_details(pages: DataFrame) -> DataFrame:
     """Description text of each stored indeed detail page."""
-    return (_pages(pages, "indeed", "detail").select("page_id", "run_id", "url", "fetched_at",
-                                                     "html")
+    return (spread(_pages(pages, "indeed", "detail").select(
+                "page_id", "run_id", "url", "fetched_at", "html"))
             .mapInPandas(_details_job(indeed_detail, ["description"]),
                          "page_id bigint, run_id string, url string, fetched_at timestamp, "
                          "description string"))
