@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` as is when it already has at least ``min_partitions`` partitions
-    (default: the cluster's default parallelism), else round-robin over that
-    many.
+    (default: two per core of the cluster's default parallelism, which evens
+    out rows of very different cost), else round-robin over that many.
 
     Regex cleaning and HTML parsing cost CPU per row, and a few large input
     files (one row group each) would leave them to a few tasks.  Large
     inputs already have a split per row group, so they are not shuffled.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    want = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
