@@ -14,3 +14,55 @@ def test_posting_skill_demand_equals_demand_over_links(spark, data_dir, scale):
     two_pass = sorted(map(tuple, SK.skill_demand(clean.select("job_id"),
                                                  SK.links_of_postings(clean)).collect()))
     assert one_pass == two_pass and len(one_pass) > 0
+
+
+from hirelens.functions.rules import DEFAULT_ROLES
+from hirelens.plans import salary as SAL
+from tests import brute
+
+
+def close(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return abs(float(a) - float(b)) <= 1e-6 * max(1.0, abs(float(b)))
+    return a == b
+
+
+def same_rows(got, want):
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(close(x, y) for x, y in zip(g, w)), (g, w)
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def warehouse(request, spark, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    jobs = spark.read.parquet(f"{folder}/warehouse_jobs.parquet")
+    links = spark.read.parquet(f"{folder}/warehouse_job_skills.parquet")
+    return jobs, links, brute.load(folder)
+
+
+def test_cooccurrence_matrix(warehouse):
+    jobs, links, (_, plinks) = warehouse
+    got = {(r["row_skill"], r["col_skill"]): r["co_count"]
+           for r in SK.cooccurrence_matrix(jobs, links, top_n=15).collect()}
+    assert got == brute.cooccurrence_matrix(plinks, 15)
+
+
+def test_role_salary_ranges(warehouse):
+    jobs, _, (pjobs, _) = warehouse
+    got = [tuple(r) for r in SAL.role_salary_ranges(jobs, top_n=12).collect()]
+    same_rows(got, brute.role_salary_ranges(pjobs, 12))
+
+
+def test_salary_box_by_experience(warehouse):
+    jobs, _, (pjobs, _) = warehouse
+    got = [tuple(r) for r in SAL.salary_box_by_experience(jobs).collect()]
+    same_rows(got, brute.salary_box(pjobs))
+
+
+def test_skills_by_roles_pivot(warehouse):
+    jobs, links, (pjobs, plinks) = warehouse
+    got = {tuple(r) for r in SK.skills_by_roles_pivot(jobs, links).collect()}
+    assert got == brute.skills_by_roles_pivot(pjobs, plinks, DEFAULT_ROLES)
