@@ -280,4 +280,32 @@ def posting_skill_demand(clean: DataFrame, n: int | None = None) -> DataFrame:
               .select("skill_name", "job_count", _pct(F.col("job_count"), F.col("_jobs"))
                       .alias("pct_of_jobs"))
               .orderBy(F.desc("job_count"), F.asc("skill_name")))
-    return demand if n is None else demand.limit(n)
\ No newline at end of file
+    return demand if n is None else demand.limit(n)
+
+
+def skill_demand_by_month(jobs: DataFrame, links: DataFrame) -> DataFrame:
+    """Jobs asking for each skill per UTC month of ``scraped_at``, and their
+    percentage (2 decimals) of that month's stored jobs; NULL scrape times
+    form their own month.  Month ascending, then count descending, skill."""
+    per_job = jobs.select("job_id", F.trunc("scraped_at", "month").alias("month"))
+    totals = per_job.groupBy("month").agg(F.count(F.lit(1)).alias("_month_jobs"))
+    counts = (links.join(per_job, "job_id").groupBy("month", "skill_name")
+              .agg(F.count_distinct("job_id").alias("job_count")))
+    # One total per month: a small side.
+    joined = counts.join(totals.withColumnRenamed("month", "_m"),
+                         counts["month"].eqNullSafe(F.col("_m")))
+    return (joined.select("month", "skill_name", "job_count",
+                          _pct(F.col("job_count"), F.col("_month_jobs")).alias("pct_of_jobs"))
+            .orderBy(F.asc_nulls_first("month"), F.desc("job_count"), F.asc("skill_name")))
+
+
+SKILL_DEMAND_BY_MONTH_SQL = """
+WITH j AS (SELECT job_id, CAST(date_trunc('month', scraped_at AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM warehouse_jobs),
+     t AS (SELECT month, count(*) AS month_jobs FROM j GROUP BY month)
+SELECT j.month, l.skill_name, count(DISTINCT l.job_id) AS job_count,
+       round(count(DISTINCT l.job_id) * 100.0 / t.month_jobs, 2) AS pct_of_jobs
+FROM warehouse_job_skills l JOIN j ON l.job_id = j.job_id
+JOIN t ON t.month IS NOT DISTINCT FROM j.month
+GROUP BY j.month, l.skill_name, t.month_jobs
+"""

@@ -142,6 +142,10 @@ def top_skill_pair_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SK.top_skill_pair_by_level(*_wh(spark, tables_dir))
 
 
+def skill_demand_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SK.skill_demand_by_month(*_wh(spark, tables_dir))
+
+
 def skill_share_by_role_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SK.skill_share_by_role_city(*_wh(spark, tables_dir))
 
