@@ -18,7 +18,8 @@ on the same checkpoint ends in the same state as an uninterrupted one.  The
 warehouse itself is the dedup state: no watermark ever lets an old job back
 in, however late a copy arrives.
 
-Reports kept current: weekly jobs per board and role, and skill demand.
+Reports kept current: weekly jobs per board and role, skill demand, and
+jobs and mean minimum salary per city.
 Each micro-batch adds one small delta table per report (rows per week or per
 skill, not per job); the current report sums the deltas.
 """
@@ -103,6 +104,10 @@ def _write_deltas(folders: StreamFolders, batch_id: int, jobs: DataFrame,
      .write.mode("overwrite").parquet(folders.batch("skill_jobs", batch_id)))
     (jobs.agg(F.count(F.lit(1)).alias("jobs"))
      .write.mode("overwrite").parquet(folders.batch("job_totals", batch_id)))
+    (jobs.filter(F.col("city").isNotNull() & (F.col("city") != "")).groupBy("city")
+     .agg(F.count(F.lit(1)).alias("jobs"), F.count("salary_min").alias("salaried"),
+          F.sum("salary_min").alias("salary_sum"))
+     .write.mode("overwrite").parquet(folders.batch("city_jobs", batch_id)))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -202,3 +207,21 @@ def current_skill_demand(spark: SparkSession, state_root: str) -> DataFrame:
     pct = F.round(F.try_divide(F.col("job_count") * F.lit(100.0), total), 2)
     return (counts.select("skill_name", "job_count", pct.alias("pct_of_jobs"))
             .orderBy(F.desc("job_count"), F.asc("skill_name")))
+
+
+def current_location_heatmap(spark: SparkSession, state_root: str) -> DataFrame:
+    """Jobs and mean minimum salary (0 decimals) per non-empty city over the
+    warehouse as it stands."""
+    folders = StreamFolders(state_root.rstrip("/"))
+    deltas = spark.read.schema(
+        "city string, jobs bigint, salaried bigint, salary_sum decimal(25,2)").parquet(
+        folders.table("city_jobs"))
+    merged = deltas.groupBy("city").agg(F.sum("jobs").alias("job_count"),
+                                        F.sum("salaried").alias("salaried"),
+                                        F.sum("salary_sum").alias("salary_sum"))
+    # The mean as an average of decimals is computed: exact sum over count,
+    # kept to 6 decimals, then rounded to whole units.
+    mean = F.try_divide(F.col("salary_sum"), F.col("salaried")).cast("decimal(19,6)")
+    return (merged.select("city", F.col("job_count").cast("long").alias("job_count"),
+                          F.round(mean, 0).cast("double").alias("avg_salary"))
+            .orderBy(F.desc("job_count"), F.asc("city")))

@@ -104,6 +104,8 @@ def test_stream_equals_loads_in_arrival_order(spark, work_dir):
                 ["skill_name", "job_count", "pct_of_jobs"]) == \
         rows(SK.skill_demand(wh.jobs(), wh.job_skills()),
              ["skill_name", "job_count", "pct_of_jobs"])
+    assert rows(S.current_location_heatmap(spark, state), ["city", "job_count", "avg_salary"]) \
+        == rows(O.location_heatmap(wh.jobs()), ["city", "job_count", "avg_salary"])
 
 
 def test_repeated_micro_batch_changes_nothing(spark, work_dir):
