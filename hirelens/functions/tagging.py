@@ -110,8 +110,9 @@ def _literal_gate(low: Column, alternatives: Sequence[str]) -> Column | None:
 
 
 def word_runs(low: Column) -> Column:
-    """Distinct maximal runs of Unicode word characters of a text."""
-    return F.array_distinct(F.split(low, r"(?U)\W+"))
+    """The maximal runs of Unicode word characters of a text (with an empty
+    string where the text starts or ends with a non-word character)."""
+    return F.split(low, r"(?U)\W+")
 
 
 def extract_skills(text: Column, skill_rules: Sequence[tuple[str, str]] = R.SKILL_RULES,
@@ -135,8 +136,9 @@ def extract_skills(text: Column, skill_rules: Sequence[tuple[str, str]] = R.SKIL
             labels_of.setdefault(word, []).append(label)
     parts = []
     if labels_of:
-        # The rule words found among the text's word runs, then their labels:
-        # the runs are computed once per row and looked up once.
+        # The rule words found among the text's word runs (array_intersect
+        # keeps each once), then their labels: the runs are computed once per
+        # row and looked up once.
         lookup = F.create_map(*[x for word, labels in sorted(labels_of.items())
                                 for x in (F.lit(word), F.array(*map(F.lit, labels)))])
         found = F.array_intersect(word_runs(low), F.array(*map(F.lit, sorted(labels_of))))
