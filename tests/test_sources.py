@@ -211,3 +211,12 @@ def test_scraped_runs_read_back_as_assembled(spark, data_dir, work_dir):
     runs = pages.filter(F.col("kind") == "search").select("run_id").distinct().count()
     assert summary.count() == runs
     assert summary.agg(F.sum("total_jobs")).collect()[0][0] == len(want)
+
+
+def test_jdbc_read_predicates_select_each_row_once(spark):
+    from hirelens.sources.jdbc import job_id_predicates
+    ids = spark.createDataFrame([("0a1b2c3d4e5f",), ("ffffffffffff",), ("9",), ("",), (None,),
+                                 ("Xyz",), ("a",)], "job_id string")
+    hits = [ids.filter(p).collect() for p in job_id_predicates()]
+    matched = sorted((r["job_id"] or "<null>") for part in hits for r in part)
+    assert matched == sorted((r["job_id"] or "<null>") for r in ids.collect())
