@@ -66,3 +66,45 @@ def test_skills_by_roles_pivot(warehouse):
     jobs, links, (pjobs, plinks) = warehouse
     got = {tuple(r) for r in SK.skills_by_roles_pivot(jobs, links).collect()}
     assert got == brute.skills_by_roles_pivot(pjobs, plinks, DEFAULT_ROLES)
+
+
+@pytest.mark.parametrize("distinct", [1, 7, 99, 5000])
+def test_approx_distinct_counts(spark, distinct):
+    from pyspark.sql import functions as F
+    from hirelens.plans import overview as O
+    ids = spark.range(0, 20000)
+    # '' is one of the values; NULL rows do not count.
+    company = (F.when(F.col("id") % distinct == 0, F.lit(""))
+               .otherwise(F.concat(F.lit("Company "), (F.col("id") % distinct).cast("string"))))
+    jobs = ids.select(F.when(F.col("id") % 13 == 5, None).otherwise(company).alias("company"),
+                      F.lit("Pune").alias("city"), F.lit("linkedin").alias("source"),
+                      F.lit(None).cast("decimal(15,2)").alias("salary_min"),
+                      F.lit(None).cast("timestamp").alias("scraped_at"))
+    got = O.approx_overview_stats(jobs).collect()[0]
+    exact = O.overview_stats(jobs).collect()[0]
+    assert (got["total_jobs"], got["cities"], got["sources"]) == (20000, 1, 1)
+    if exact["companies"] < 100:
+        assert got["companies"] == exact["companies"]
+    else:
+        assert abs(got["companies"] - exact["companies"]) <= 0.05 * exact["companies"]
+
+
+def test_approx_median_rank_law(warehouse):
+    jobs, _, (pjobs, _) = warehouse
+    exact = {tuple(r)[:4]: r for r in SAL.salary_by_role(jobs).collect()}
+    keys = ["title_normalized", "experience_level", "city", "salary_currency"]
+    values = {}
+    for key, g in pjobs[pjobs["salary_min"].notna()].groupby(keys, dropna=False):
+        key = tuple(None if isinstance(k, float) and k != k else k for k in key)
+        values[key] = sorted(g["salary_min"])
+    for row in SAL.approx_salary_by_role(jobs).collect():
+        key = tuple(row)[:4]
+        want = exact[key]
+        assert (row["job_count"], row["avg_salary_min"], row["avg_salary_max"]) == (
+            want["job_count"], want["avg_salary_min"], want["avg_salary_max"])
+        xs, n = values[key], row["job_count"]
+        if n <= 2:
+            assert row["median_salary"] == want["median_salary"]
+            continue
+        ranks = [r for r, v in enumerate(xs, start=1) if brute.half_up(v) == row["median_salary"]]
+        assert any(abs(r - n / 2) <= max(1, 0.01 * n) for r in ranks), (key, row, xs)
