@@ -199,6 +199,22 @@ def sliced_skill_demand(jobs: DataFrame, links: DataFrame, **slicers) -> DataFra
     return skill_demand(chosen, chosen_links)
 
 
+# Scraped 1 January to 30 September 2024, role key containing 'data', four
+# cities, INR or no currency.
+SLICED_SKILL_DEMAND_SQL = """
+WITH chosen AS (
+  SELECT job_id FROM warehouse_jobs
+  WHERE CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-09-30'
+    AND title_normalized ILIKE '%data%'
+    AND city IN ('Bengaluru', 'Mumbai', 'Delhi NCR', 'Remote')
+    AND salary_currency IN ('INR', ''))
+SELECT l.skill_name, count(DISTINCT l.job_id) AS job_count,
+       round(count(DISTINCT l.job_id) * 100.0 / (SELECT count(*) FROM chosen), 2) AS pct_of_jobs
+FROM warehouse_job_skills l JOIN chosen c ON l.job_id = c.job_id
+GROUP BY l.skill_name ORDER BY job_count DESC, l.skill_name
+"""
+
+
 def top_skill_pair_by_level(jobs: DataFrame, links: DataFrame,
                             keyword: str | None = None) -> DataFrame:
     """Most common skill pair per experience level (NULL is its own level)."""
