@@ -99,15 +99,16 @@ def _jobs_deltas(jobs: DataFrame) -> DataFrame:
 
 def _write_deltas(folders: StreamFolders, batch_id: int, jobs: DataFrame,
                   links: DataFrame) -> None:
+    """The batch's report deltas; ``job_totals`` goes last and marks them done."""
     _jobs_deltas(jobs).write.mode("overwrite").parquet(folders.batch("weekly_jobs", batch_id))
     (links.groupBy("skill_name").agg(F.count(F.lit(1)).alias("job_count"))
      .write.mode("overwrite").parquet(folders.batch("skill_jobs", batch_id)))
-    (jobs.agg(F.count(F.lit(1)).alias("jobs"))
-     .write.mode("overwrite").parquet(folders.batch("job_totals", batch_id)))
     (jobs.filter(F.col("city").isNotNull() & (F.col("city") != "")).groupBy("city")
      .agg(F.count(F.lit(1)).alias("jobs"), F.count("salary_min").alias("salaried"),
           F.sum("salary_min").alias("salary_sum"))
      .write.mode("overwrite").parquet(folders.batch("city_jobs", batch_id)))
+    (jobs.agg(F.count(F.lit(1)).alias("jobs"))
+     .write.mode("overwrite").parquet(folders.batch("job_totals", batch_id)))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
