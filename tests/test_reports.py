@@ -108,3 +108,39 @@ def test_approx_median_rank_law(warehouse):
             continue
         ranks = [r for r, v in enumerate(xs, start=1) if brute.half_up(v) == row["median_salary"]]
         assert any(abs(r - n / 2) <= max(1, 0.01 * n) for r in ranks), (key, row, xs)
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+def plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_and_reports_stay_in_the_jvm(spark, data_dir):
+    from hirelens.plans import overview as O
+    folder = os.path.join(data_dir, "sf0.01")
+    raw = spark.read.parquet(f"{folder}/raw_postings.parquet")
+    jobs = spark.read.parquet(f"{folder}/warehouse_jobs.parquet")
+    links = spark.read.parquet(f"{folder}/warehouse_job_skills.parquet")
+    plans = [C.clean_postings(raw), SK.posting_skill_demand(C.clean_postings(raw)),
+             SK.skill_demand(jobs, links), SK.skill_cooccurrence(jobs, links),
+             SK.cooccurrence_matrix(jobs, links), SK.skills_by_roles_pivot(jobs, links),
+             SAL.salary_by_role(jobs), SAL.role_salary_ranges(jobs),
+             SAL.salary_box_by_experience(jobs), SAL.top_paying_cities(jobs),
+             O.location_heatmap(jobs), O.jobs_over_time(jobs), O.company_summary(jobs),
+             O.overview_stats(jobs), O.jobs_clean(jobs, links)]
+    for df in plans:
+        text = plan_text(df)
+        assert not any(node in text for node in PYTHON_NODES), text[:500]
+
+
+def test_reports_do_not_read_descriptions(spark, data_dir):
+    from hirelens.plans import overview as O
+    folder = os.path.join(data_dir, "sf0.01")
+    jobs = spark.read.parquet(f"{folder}/warehouse_jobs.parquet")
+    links = spark.read.parquet(f"{folder}/warehouse_job_skills.parquet")
+    for df in (SK.skill_demand(jobs, links), SAL.salary_by_role(jobs), O.location_heatmap(jobs),
+               O.company_summary(jobs), O.overview_stats(jobs), O.jobs_clean(jobs, links)):
+        scans = [line for line in plan_text(df).splitlines() if "ReadSchema" in line]
+        assert scans and not any("description" in line for line in scans)
