@@ -54,7 +54,8 @@ def _stored(wh: Warehouse, table: str, files: DataFrame) -> DataFrame:
 
 def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
                load_time: dt.datetime | None = None,
-               files: DataFrame | None = None, group: str | None = None) -> DataFrame:
+               files: DataFrame | None = None, group: str | None = None,
+               running_total: bool = True) -> DataFrame:
     """Load each distinct ``file_name`` of ``raw`` as its own batch, in the
     order of ``order_by`` (per-file columns, for example ``arrived_at``),
     then ``file_name``; return per file ``file_name, run_id, inserted,
@@ -67,6 +68,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     some have no rows at all, such as run files with an empty jobs array.
     ``group`` names the one ``load_run`` partition all of the call's rows go
     to; by default each file's rows go to a partition named by its run id.
+    Without ``running_total`` the ``jobs_total`` column is left out.
     """
     spark = wh.spark
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -90,7 +92,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     batches = spark.read.parquet(f"{staging}/batches")
 
     stored = _stored(wh, "jobs", files).select("job_id")
-    before = stored.count()
+    before = stored.count() if running_total else 0
     unseen = batches.join(stored, "job_id", "left_anti")
     first = C.keep_first(unseen, ["job_id"], [ORDER])
     inserted = (coerce_job_rows(C.derive_fields(first), load_time,
@@ -134,12 +136,14 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
                      ts.alias("ran_at"), PARTITION),
         wh.path("scrape_runs"))
 
-    ordered = running_offsets(stats, ORDER, "inserted", out_col="_before")
-    result = ordered.select(
-        "file_name", "run_id", "inserted",
-        (F.col("total") - F.col("inserted")).alias("skipped"), "skills_inserted",
-        (F.lit(before) + F.col("_before") + F.col("inserted")).cast("long").alias("jobs_total"),
-        ORDER)
+    counts = ["file_name", "run_id", "inserted",
+              (F.col("total") - F.col("inserted")).alias("skipped"), "skills_inserted"]
+    if running_total:
+        ordered = running_offsets(stats, ORDER, "inserted", out_col="_before")
+        result = ordered.select(*counts, (F.lit(before) + F.col("_before") + F.col("inserted"))
+                                .cast("long").alias("jobs_total"), ORDER)
+    else:
+        result = stats.select(*counts, ORDER)
     result.write.parquet(f"{staging}/result")
     for part in ("files", "batches", "inserted", "stats"):
         _delete(spark, f"{staging}/{part}")

@@ -137,7 +137,8 @@ def process_batch(wh: Warehouse, folders: StreamFolders, files: DataFrame, batch
     postings = scan_run_files(files)
     group = f"stream-{folders.key}-{batch_id}"
     loaded = load_files(wh, postings, ["arrived_at"], load_time,
-                        files=valid.select("file_name", "arrived_at"), group=group)
+                        files=valid.select("file_name", "arrived_at"), group=group,
+                        running_total=False)
     invalid = parsed.filter(~F.col("valid")).select(
         "file_name", *[F.lit(None).cast("long").alias(c) for c in
                        ("inserted", "skipped", "skills_inserted")])
