@@ -18,6 +18,7 @@ from hirelens.operators import clean as C
 from hirelens.operators.coerce import coerce_job_rows
 from hirelens.operators.warehouse import LoadOutcome, Warehouse, _delete, load_batch
 from hirelens.sources import csv_snapshot as csv
+from hirelens.schemas import RAW_POSTING
 from hirelens.sources import raw_json as rj
 
 RUNS_RESULT = T.StructType([
@@ -59,11 +60,18 @@ def clean_snapshot_load(wh: Warehouse, postings: DataFrame, snapshot_root: str,
 def clean_and_load_runs(run_files: DataFrame, wh: Warehouse, snapshot_root: str, run_id: str,
                         as_of: dt.date | None = None) -> DataFrame:
     """Read every run file, clean all postings together, snapshot, load as one
-    batch, audit; returns files read and quarantined with the load counts."""
+    batch, audit; returns files read and quarantined with the load counts.
+    Without valid postings (no files, or none readable) an empty batch is
+    loaded: the audit row shows zeros."""
     spark = wh.spark
-    postings, quarantine = rj.raw_dir_scan(run_files)
-    quarantined = quarantine.count()
     files = run_files.count()
+    if files:
+        postings, quarantine = rj.raw_dir_scan(run_files)
+        quarantined = quarantine.count()
+    else:
+        # No run files: an empty batch is loaded and audited, nothing else is read.
+        postings = spark.createDataFrame([], RAW_POSTING).withColumn("arrival", F.lit(None))
+        quarantined = 0
     total, outcome = clean_snapshot_load(wh, postings.drop("arrival"), snapshot_root, run_id,
                                          as_of or _now().date())
     return spark.createDataFrame(

@@ -165,3 +165,22 @@ def test_constraint_audit_reports_each_broken_rule(spark):
         ("skills", None, "not_null", "skill_name"),
         ("scrape_runs", "r1", "unique", "run_id"),
     }
+
+
+def test_clean_and_load_without_valid_postings(spark, work_dir):
+    from hirelens.plans import stages
+    from hirelens.schemas import RUN_FILE
+    when = dt.datetime(2024, 5, 1)
+    # Made-up run files: one cut off mid-write, one without jobs.
+    bad = spark.createDataFrame([("a.json", '{"jobs": [', when), ("b.json", '{"run_id": "x"}', when)],
+                                RUN_FILE)
+    for name, files in (("bad", bad), ("none", spark.createDataFrame([], RUN_FILE))):
+        wh = Warehouse.create(spark, f"{work_dir}/{name}")
+        row = stages.clean_and_load_runs(files, wh, f"{work_dir}/{name}-snap", "r1",
+                                         dt.date(2024, 5, 2)).collect()[0]
+        assert (row["total_scraped"], row["inserted"], row["skipped"]) == (0, 0, 0)
+        assert row["files_quarantined"] == (1 if name == "bad" else 0)
+        assert row["files_read"] == (1 if name == "bad" else 0)
+        audit = wh.runs().collect()
+        assert [(r["run_id"], r["total_scraped"], r["source"]) for r in audit] == [("r1", 0, "")]
+        assert wh.jobs().count() == 0
