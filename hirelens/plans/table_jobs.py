@@ -57,6 +57,18 @@ def salary_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.parse_salary(_raw(spark, tables_dir)).select("file_name", "pos", "salary_currency")
 
 
+SALARY_CURRENCY_SQL = """
+SELECT file_name, pos,
+       CASE WHEN salary_raw IS NULL OR salary_raw = '' THEN ''
+            WHEN contains(lower(salary_raw), '₹') OR contains(lower(salary_raw), 'inr')
+                 OR contains(lower(salary_raw), 'lpa') THEN 'INR'
+            WHEN contains(lower(salary_raw), '$') OR contains(lower(salary_raw), 'usd') THEN 'USD'
+            WHEN contains(lower(salary_raw), '£') OR contains(lower(salary_raw), 'gbp') THEN 'GBP'
+            ELSE '' END AS salary_currency
+FROM raw_postings
+"""
+
+
 def salary_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.parse_salary(_raw(spark, tables_dir)).select("file_name", "pos", "salary_period")
 

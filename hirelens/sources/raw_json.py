@@ -96,6 +96,13 @@ def raw_conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+RAW_CONFORM_SQL = """
+SELECT file_name, pos, source, title, company, location, date_posted, job_url, description,
+       salary_raw, search_query, search_location, scraped_at
+FROM raw_postings
+"""
+
+
 def run_envelopes(postings: DataFrame) -> DataFrame:
     """One row per run file: the header fields and the ordered jobs array.
 
