@@ -38,6 +38,27 @@ def drop_empty_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.drop_empty_titles(_raw(spark, tables_dir))
 
 
+# Unicode whitespace as a class: the separators (Z) plus tab to carriage
+# return and the next-line control.
+_WS = r"[\pZ\t\n\x0B\f\r\x{85}]"
+
+DROP_EMPTY_TITLES_SQL = f"""
+SELECT * FROM raw_postings
+WHERE title IS NOT NULL AND regexp_matches(title, '[^{_WS[1:-1]}]')
+"""
+
+
+def _ws_sql(col: str) -> str:
+    trimmed = f"regexp_replace(coalesce({col}, ''), '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"regexp_replace({trimmed}, '{_WS}+', ' ', 'g') AS {col}"
+
+
+NORMALIZE_WHITESPACE_SQL = f"""
+SELECT file_name, pos, {_ws_sql("title")}, {_ws_sql("company")}, {_ws_sql("location")}
+FROM raw_postings
+"""
+
+
 def normalize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.normalize_whitespace(_raw(spark, tables_dir)).select(
         "file_name", "pos", "title", "company", "location")
