@@ -137,7 +137,11 @@ def scrape_pages_to_runs(pages: DataFrame, folder: str,
         F.transform("_jobs", lambda j: F.struct(*[j[n].alias(n) for n in RAW_FIELDS]))
         .alias("jobs"))
     rj.write_envelopes(envelopes, folder)
-    written = rj.parse_envelopes(rj.read_run_folder(pages.sparkSession, folder))
+    # The names written, from the result pages alone (no page parsing again).
+    names = header.select(F.concat(F.col("h.source"), F.lit("_"), F.col("run_id"),
+                                   F.lit(".json")).alias("file_name"))
+    written = rj.parse_envelopes(rj.read_run_folder(pages.sparkSession, folder).join(
+        names, "file_name", "left_semi"))
     return written.select("file_name", "env.run_id", "env.source", "env.total_jobs")
 
 

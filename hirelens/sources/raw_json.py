@@ -128,8 +128,13 @@ def run_envelopes(postings: DataFrame) -> DataFrame:
 
 
 def write_envelopes(envelopes: DataFrame, folder: str) -> None:
-    """Write each envelope as one UTF-8 JSON file under ``file_name=<name>``."""
+    """Write each envelope as one UTF-8 JSON file under ``file_name=<name>``.
+
+    Only the ``file_name=<name>`` folders of these envelopes are replaced
+    (a rewritten run file); other files in ``folder`` are left alone.
+    """
     (envelopes.repartition("file_name").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", False).partitionBy("file_name").json(folder))
 
 
@@ -138,7 +143,11 @@ def raw_json_sink(postings: DataFrame, folder: str) -> DataFrame:
     ``file_name, run_id, source, query, location, total_jobs``."""
     envelopes = run_envelopes(postings)
     write_envelopes(envelopes, folder)
-    written = read_run_folder(envelopes.sparkSession, folder)
+    # The names written, taken from the input rather than the envelopes, so
+    # the gathering is not computed twice.
+    names = postings.select("file_name").distinct()
+    written = read_run_folder(envelopes.sparkSession, folder).join(
+        names, "file_name", "left_semi")
     header = parse_envelopes(written).select(
         "file_name", "env.run_id", "env.source", F.col("env.query").alias("query"),
         F.col("env.location").alias("location"), "env.total_jobs")
