@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelens.llm import exact_dedup, hash_ring
+from hirelens.llm import exact_dedup, hash_ring, language_id, secrets, toxicity
+from hirelens.llm.columns import in_part
 from hirelens.sources.tables import TableFolder
 
 
@@ -17,3 +19,25 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents spread over 16 shards whose row counts differ by one at most."""
     return hash_ring.assign_shards(TableFolder(spark, tables_dir).read("documents"), 16)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = (TableFolder(spark, tables_dir).read("documents")
+            .select("doc_id", "text", "lang", in_part("doc_id", 4, 2).alias("held_out")))
+    models = language_id.fit(docs.where(~F.col("held_out")))
+    return language_id.identify(docs, models, ["doc_id", "held_out"])
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    tables = TableFolder(spark, tables_dir)
+    docs = tables.read("documents").select("doc_id", "text", in_part("doc_id", 3, 1).alias("held_out"))
+    labels = tables.read("labels").where(~in_part("doc_id", 3, 1))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels), ["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.REJECT).cast("int"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document, as spans of its text."""
+    return secrets.scan_secrets(TableFolder(spark, tables_dir).read("documents"), ["doc_id"])

@@ -23,6 +23,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Letters of any script: every byte but ASCII signs, digits and controls.
+NOT_LETTER = np.ones(256, dtype=bool)
+NOT_LETTER[128:] = NOT_LETTER[65:91] = NOT_LETTER[97:123] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,13 +89,17 @@ class Words:
     first: np.ndarray
 
 
-def hash_words(raw: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of the rows that ``offsets`` cuts out of ``raw``."""
+def hash_words(raw: np.ndarray, offsets: np.ndarray,
+               separator: np.ndarray = IS_SPACE) -> Words:
+    """Words of the rows that ``offsets`` cuts out of ``raw``.
+
+    ``separator`` tells which bytes lie between words.
+    """
     raw = raw[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     n = len(raw)
     inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[raw]
+    inside[1:-1] = ~separator[raw]
     begins = inside[1:] & ~inside[:-1]
     stops = inside[:-1] & ~inside[1:]
     cuts = offsets[(offsets > 0) & (offsets < n)]
@@ -134,3 +141,14 @@ def shingles(words: Words, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarr
             extra[j] = value
         rows, out = np.concatenate([rows, short]), np.concatenate([out, mix(extra)])
     return rows, out
+
+
+def distinct(words: Words, raw: np.ndarray, start: int = 0) -> tuple[np.ndarray, list[str]]:
+    """Each word's index among the distinct words, and those words as strings.
+
+    ``raw`` holds the texts, the first of which begins at ``start``.
+    """
+    _, at, index = np.unique(words.hash, return_index=True, return_inverse=True)
+    text = raw.tobytes() if start == 0 else raw[start:].tobytes()
+    return index, [text[a:b].decode("utf-8", "replace")
+                   for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
