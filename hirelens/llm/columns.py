@@ -24,7 +24,7 @@ def from_text(docs: DataFrame, keep: list[str], fields: str,
             yield pa.RecordBatch.from_arrays(arrays, names=out_names)
 
     source_names = source.columns
-    out_names = [*keep, *(f.strip().split(" ")[0] for f in fields.split(","))]
+    out_names = [*keep, *(f.split(" ")[0] for f in fields.split(", "))]
     return source.mapInArrow(run, schema)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import exact_dedup, hash_ring, language_id, secrets, toxicity
+from hirelens.llm import decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, secrets, toxicity
 from hirelens.llm.columns import in_part
 from hirelens.sources.tables import TableFolder
 
@@ -41,3 +41,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, keys and other secrets in every document, as spans of its text."""
     return secrets.scan_secrets(TableFolder(spark, tables_dir).read("documents"), ["doc_id"])
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    docs = TableFolder(spark, tables_dir).read("documents").select("doc_id", "text")
+    return jaccard_join.similar_documents(exact_dedup.with_rows(docs)).drop("row", "first")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents."""
+    tables = TableFolder(spark, tables_dir)
+    return decontaminate.contaminated(tables.read("documents"), tables.read("benchmark"))
