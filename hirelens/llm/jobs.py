@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, secrets, toxicity
+from hirelens.llm import decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, packing, secrets, toxicity
 from hirelens.llm.columns import in_part
 from hirelens.sources.tables import TableFolder
 
@@ -53,3 +55,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that occur in documents."""
     tables = TableFolder(spark, tables_dir)
     return decontaminate.contaminated(tables.read("documents"), tables.read("benchmark"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of 2048 tokens, filled with lexically similar documents.
+
+    The vocabulary file is in the folder that TOKENIZER_DIR names.
+    """
+    return packing.pack(TableFolder(spark, tables_dir).read("documents"),
+                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
