@@ -93,11 +93,12 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _regions(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(row, doc_id, size, point, regions): regions is null where the task had the same set before."""
+    """(row, doc_id, size, point, regions, bits); regions and bits are null where the
+    task had the same set before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, points, regions = [], [], []
+            sizes, points, regions, bits = [], [], [], []
             for _, hashes, cuts in shingle_sets(*text_bytes(batch["text"])):
                 found = fingerprints(hashes, cuts)
                 size = np.diff(cuts)
@@ -105,12 +106,14 @@ def _regions(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 for i, (point, n) in enumerate(zip(found.tolist(), size.tolist())):
                     if n == 0 or point in seen:
                         regions.append(None)
+                        bits.append(None)
                         continue
                     seen.add(point)
                     mine = hashes[cuts[i]:cuts[i + 1]]
                     first = n - -(-PERCENT * n // 100) + 1
                     order = np.argsort(common[cuts[i]:cuts[i + 1]], kind="stable")[:first]
                     regions.append(mine[order].view(np.int64))
+                    bits.append(parity_bits(mine))
                 sizes.append(size)
                 points.append(found)
             n = batch.num_rows
@@ -118,11 +121,11 @@ def _regions(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 [batch["row"], batch["doc_id"],
                  pa.array(np.concatenate(sizes) if n else [], pa.int64()),
                  pa.array(np.concatenate(points) if n else [], pa.int64()),
-                 pa.array(regions, pa.list_(pa.int64()))],
-                names=["row", "doc_id", "size", "point", "regions"])
+                 pa.array(regions, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                names=["row", "doc_id", "size", "point", "regions", "bits"])
 
     return docs.select("row", "doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, size long, point long, regions array<long>")
+        run, "row long, doc_id long, size long, point long, regions array<long>, bits binary")
 
 
 def parity_bits(hashes: np.ndarray) -> bytes:
@@ -150,11 +153,11 @@ def _needed(points: DataFrame) -> np.ndarray:
 
 
 def _point_sets(docs: DataFrame, needed: np.ndarray) -> DataFrame:
-    """(point, bits, shingles) of the points in ``needed``."""
+    """(point, shingles) of the points in ``needed``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            points, bits, sets = [], [], []
+            points, sets = [], []
             for _, hashes, cuts in shingle_sets(*text_bytes(batch["text"])):
                 found = fingerprints(hashes, cuts)
                 at = found.view(np.uint64) >> np.uint64(64 - NEEDED_BITS)
@@ -164,13 +167,11 @@ def _point_sets(docs: DataFrame, needed: np.ndarray) -> DataFrame:
                         seen.add(found[i])
                         mine = hashes[cuts[i]:cuts[i + 1]]
                         points.append(int(found[i]))
-                        bits.append(parity_bits(mine))
                         sets.append(mine.astype(SHINGLE).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(points, pa.int64()), pa.array(bits, pa.binary()), pa.array(sets, pa.binary())],
-                names=["point", "bits", "shingles"])
+                [pa.array(points, pa.int64()), pa.array(sets, pa.binary())], names=["point", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "point long, bits binary, shingles binary")
+    return docs.select("text").mapInArrow(run, "point long, shingles binary")
 
 
 def least_difference(a: bytes, b: bytes) -> int:
@@ -205,18 +206,27 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def true_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose similarity reaches the limit."""
-    def joined(left: DataFrame, *columns: str) -> DataFrame:
-        for side in ("a", "b"):
-            left = left.join(sets.select(F.col("point").alias(side),
-                                         *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
-        return left
+def _beside(pairs: DataFrame, about: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` (a, b) with what ``about`` says of both points."""
+    for side in ("a", "b"):
+        pairs = pairs.join(about.select(F.col("point").alias(side),
+                                        *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
+    return pairs
 
-    sized = joined(pairs, "size", "bits").where(
+
+def true_links(docs: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose similarity reaches the limit.
+
+    ``sketches`` (point, size, bits) rules most others out; only the rest's shingles
+    are taken from ``docs`` again.
+    """
+    sized = _beside(pairs, sketches, "size", "bits").where(
         (100 * F.least("a_size", "b_size")) >= PERCENT * F.greatest("a_size", "b_size"))
     close = stored(sized.mapInArrow(_maybe_linked, "a long, b long"), "close-pairs")
-    return joined(close, "shingles").mapInArrow(_linked, "a long, b long")
+    needed = _needed(close.select(F.explode(F.array("a", "b")).alias("point")))
+    sets = stored(_point_sets(docs, needed), "point-sets")
+    # Several tasks may have the same set; any of them will do.
+    return stored(_beside(close, sets, "shingles").mapInArrow(_linked, "a long, b long").distinct(), "true-links")
 
 
 def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
@@ -227,14 +237,14 @@ def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
     shared = (members.groupBy("region").agg(*(p.alias(f"pivot{i}") for i, p in enumerate(picks)))
               .where("pivot0 <> pivot1"))
     members = stored(members.join(shared, "region").distinct(), "regions")
-    sets = _point_sets(docs, _needed(members.select("point")))
-    sets = stored(sets.withColumn("size", (F.octet_length("shingles") / 8).cast("long"))
-                  .dropDuplicates(["point"]), "point-sets")
+    sketches = (points.where(F.col("regions").isNotNull()).select("point", "size", "bits")
+                .join(members.select("point").distinct(), "point", "left_semi").dropDuplicates(["point"]))
+    sketches = stored(sketches, "sketches")
     near = members.select(
         "point", F.explode(F.array(*(f"pivot{i}" for i in range(PIVOTS)))).alias("pivot"))
     pairs = near.where("point <> pivot").select(
         F.least("point", "pivot").alias("a"), F.greatest("point", "pivot").alias("b")).distinct()
-    links = stored(true_links(pairs, sets), "pivot-links")
+    links = true_links(docs, pairs, sketches)
     found = stored(components(links), "pivot-components")
 
     # Regions that still hold several components: compare these components' members.
@@ -246,7 +256,7 @@ def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
     both = (open_parts.select("region", F.col("part").alias("a_part"))
             .join(open_parts.select("region", F.col("part").alias("b_part")), "region")
             .where("a_part < b_part").select("a_part", "b_part").distinct())
-    parts = sets.select("point", "size").join(found, F.col("point") == F.col("node"), "left").select(
+    parts = sketches.select("point", "size").join(found, F.col("point") == F.col("node"), "left").select(
         "point", "size", F.coalesce("component", "point").alias("part"))
 
     def side(name: str) -> DataFrame:
@@ -255,7 +265,7 @@ def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
 
     crossing = (both.join(side("a"), "a_part").join(side("b"), "b_part")
         .where(100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")).select("a", "b"))
-    more = true_links(crossing, sets)
+    more = true_links(docs, crossing, sketches)
     return stored(components(links.union(more)), "point-components")
 
 
