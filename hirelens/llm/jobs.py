@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, packing, secrets, toxicity
+from hirelens.llm import decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, packing, quality, secrets, toxicity
 from hirelens.llm.columns import in_part
 from hirelens.sources.tables import TableFolder
 
@@ -64,3 +64,11 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     return packing.pack(TableFolder(spark, tables_dir).read("documents"),
                         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels."""
+    tables = TableFolder(spark, tables_dir)
+    docs = tables.read("documents")
+    model = quality.fit(docs, tables.read("labels").where(~in_part("doc_id", 4, 3)))
+    return quality.score(docs, model)
