@@ -109,10 +109,21 @@ def _literal_gate(low: Column, alternatives: Sequence[str]) -> Column | None:
     return gate
 
 
+# Word characters are letters, digits and the underscore; unlike Java's own class,
+# marks and joiners, as in emoji bullets, are not.
+WORD = r"\p{L}\p{N}_"
+_BOUNDARY = f"(?:(?<=[{WORD}])(?![{WORD}])|(?<![{WORD}])(?=[{WORD}]))"
+
+
+def word_boundaries(pattern: str) -> str:
+    """The pattern with each ``\\b`` as a boundary of these word characters."""
+    return pattern.replace(r"\b", _BOUNDARY)
+
+
 def word_runs(low: Column) -> Column:
     """The maximal runs of Unicode word characters of a text (with an empty
     string where the text starts or ends with a non-word character)."""
-    return F.split(low, r"(?U)\W+")
+    return F.split(low, f"[^{WORD}]+")
 
 
 def extract_skills(text: Column, skill_rules: Sequence[tuple[str, str]] = R.SKILL_RULES,
@@ -147,7 +158,7 @@ def extract_skills(text: Column, skill_rules: Sequence[tuple[str, str]] = R.SKIL
     for (_, label), (_, others) in zip(skill_rules, forms):
         if not others:
             continue
-        match = low.rlike(R.REGEX_FLAGS + "|".join(others))
+        match = low.rlike(R.REGEX_FLAGS + "|".join(map(word_boundaries, others)))
         gate = _literal_gate(low, others) if label not in hints else _may_contain(
             low, hints[label])
         hits.append(F.when(match if gate is None else (gate & match), F.lit(label)))

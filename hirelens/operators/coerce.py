@@ -43,7 +43,7 @@ def coerce_job_rows(clean: DataFrame, load_time: dt.datetime | None = None,
         F.substring("description", 1, DESCRIPTION_MAX_CHARS).alias("description"),
         "search_query", "search_location",
         F.when(scraped.isNull() | (scraped == ""), _time(load_time))
-        .otherwise(scraped.try_cast("timestamp")).alias("scraped_at"),
+        .when(scraped.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), scraped.try_cast("timestamp")).alias("scraped_at"),
         "skills",
         *[c for c in keep if c in clean.columns])
     return out

@@ -93,7 +93,9 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
 
     stored = _stored(wh, "jobs", files).select("job_id")
     before = stored.count() if running_total else 0
-    unseen = batches.join(stored, "job_id", "left_anti")
+    # Only the stored ids that the batches hold take part in the anti-join.
+    known = stored.join(batches.select("job_id"), "job_id", "left_semi").distinct()
+    unseen = batches.join(known, "job_id", "left_anti")
     first = C.keep_first(unseen, ["job_id"], [ORDER])
     inserted = (coerce_job_rows(C.derive_fields(first), load_time,
                                 keep=("file_name", "run_id", PARTITION, ORDER))
@@ -123,9 +125,9 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
                      F.coalesce("total", F.lit(0)).cast("long").alias("total"),
                      F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
                      F.coalesce("skills_inserted", F.lit(0)).cast("long").alias("skills_inserted"),
-                     F.coalesce("h.source", F.lit("")).alias("source"),
-                     F.coalesce("h.search_query", F.lit("")).alias("query"),
-                     F.coalesce("h.search_location", F.lit("")).alias("location")))
+                     *[F.when(F.col("total").isNull(), "").otherwise(F.col(f"h.{field}")).alias(name)
+                       for field, name in (("source", "source"), ("search_query", "query"),
+                                           ("search_location", "location"))]))
     stats.write.parquet(f"{staging}/stats")
     stats = spark.read.parquet(f"{staging}/stats")
     _write_partitions(
@@ -153,5 +155,12 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
 def replay_files(wh: Warehouse, raw: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
     """Load each distinct ``file_name`` of ``raw`` as its own batch, in
     ascending binary name order, and return per file ``run_id, inserted,
-    skipped, skills_inserted, jobs_total``."""
-    return load_files(wh, raw, (), load_time, group="replay").drop("file_name")
+    skipped, skills_inserted, jobs_total``.
+
+    The loads share one partition, named for the set of files: repeating the call
+    replaces it, and another set of files gets its own.
+    """
+    names = raw.select("file_name").distinct().agg(
+        F.count("*"), F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()
+    group = f"replay-{names[0]}-{(names[1] or 0) % (1 << 64):x}"
+    return load_files(wh, raw, (), load_time, group=group).drop("file_name")

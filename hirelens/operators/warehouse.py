@@ -35,10 +35,6 @@ PARTITION = "load_run"
 TABLE_SCHEMAS = {"jobs": JOBS, "job_skills": JOB_SKILLS, "skills": SKILLS,
                  "scrape_runs": SCRAPE_RUNS}
 
-# Batches up to this many jobs are broadcast when matched against the stored
-# ids, so the stored jobs table is read (one column) without being shuffled.
-BROADCAST_BATCH_ROWS = 2_000_000
-
 LOAD_RESULT = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("inserted", T.LongType()),
     T.StructField("skipped", T.LongType()), T.StructField("skills_inserted", T.LongType()),
@@ -150,8 +146,7 @@ class LoadOutcome:
 
 def load_batch(wh: Warehouse, batch: DataFrame, run_id: str,
                load_time: dt.datetime | None = None,
-               order_by: Sequence[str] = ("file_name", "pos"),
-               broadcast_rows: int = BROADCAST_BATCH_ROWS) -> LoadOutcome:
+               order_by: Sequence[str] = ("file_name", "pos")) -> LoadOutcome:
     """Insert the batch's jobs that are not stored yet, their skill links and
     new skill names, and one audit row; stored jobs are never updated.
 
@@ -174,12 +169,9 @@ def load_batch(wh: Warehouse, batch: DataFrame, run_id: str,
     n_batch = staged.count()
 
     stored_ids = wh.others("jobs", run_id).select("job_id")
-    if n_batch <= broadcast_rows:
-        batch_ids = staged.select("job_id")
-        known = stored_ids.join(F.broadcast(batch_ids), "job_id", "left_semi").distinct()
-        new = staged.join(F.broadcast(known), "job_id", "left_anti")
-    else:
-        new = staged.join(stored_ids, "job_id", "left_anti")
+    # Only the stored ids that the batch holds take part in the anti-join.
+    known = stored_ids.join(staged.select("job_id"), "job_id", "left_semi").distinct()
+    new = staged.join(known, "job_id", "left_anti")
     new.withColumn("created_at", ts).write.parquet(f"{staging}/new")
     fresh = spark.read.parquet(f"{staging}/new")
 
@@ -206,7 +198,7 @@ def load_batch(wh: Warehouse, batch: DataFrame, run_id: str,
     source, query, location = (head["source"], head["search_query"],
                                head["search_location"]) if head else ("", "", "")
     audit = spark.createDataFrame(
-        [(run_id, source or "", query or "", location or "", int(n_batch), int(inserted),
+        [(run_id, source, query, location, int(n_batch), int(inserted),
           int(skipped), load_time)], SCRAPE_RUNS)
     audit.write.mode("overwrite").parquet(wh.partition_path("scrape_runs", run_id))
     _delete(spark, staging)

@@ -70,14 +70,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool) -> int:
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
     return (df.sparkSession.read.option("header", True).option("escape", '"')
             .option("multiLine", True).csv(path).count())
 
 
 def _message(error: Exception) -> str:
-    text = str(error).strip() or type(error).__name__
-    return text.splitlines()[0][:1000]
+    return str(error).strip() or type(error).__name__
 
 
 def write_datasets(spark: SparkSession, datasets: list[tuple[str, Builder, bool]],

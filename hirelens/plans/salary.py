@@ -108,7 +108,8 @@ def role_salary_ranges(jobs: DataFrame, top_n: int = 12, min_jobs: int = 5) -> D
     bands = salary_bands(jobs, min_jobs)
     top = (bands.groupBy("role").agg(F.sum("job_count").alias("_n"))
            .orderBy(F.desc("_n"), F.asc("role")).limit(top_n).select("role"))
-    kept = bands.join(F.broadcast(top), "role", "left_semi")
+    top = top.withColumnRenamed("role", "top_role")
+    kept = bands.join(F.broadcast(top), F.col("role").eqNullSafe(F.col("top_role")), "left_semi")
     labelled = kept.withColumn("role_label", F.substring(title_case(F.col("role")), 1, 30))
     ranges = labelled.groupBy("role_label").agg(
         F.avg("avg_salary_min").alias("salary_min"),

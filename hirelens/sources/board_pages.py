@@ -22,7 +22,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.parallel import spread
 
 # The page readers run inside Python workers; shipping this module's code with
 # the task lets executors run it without the package installed.
@@ -126,20 +125,14 @@ def text(node: Node | None) -> str:
     if node is None:
         return ""
     parts: list[str] = []
-
-    def visit(cur: Node) -> None:
-        for child in cur.children:
-            if isinstance(child, str):
-                parts.append(child)
-            elif child.tag not in SKIPPED:
-                block = child.tag in BLOCK
-                if block:
-                    parts.append(" ")
-                visit(child)
-                if block:
-                    parts.append(" ")
-
-    visit(node)
+    waiting: list[Node | str] = list(reversed(node.children))
+    while waiting:  # a stack: pages with unclosed tags nest deeply
+        child = waiting.pop()
+        if isinstance(child, str):
+            parts.append(child)
+        elif child.tag not in SKIPPED:
+            around = [" "] if child.tag in BLOCK else []
+            waiting += [*around, *reversed(child.children), *around]
     return _ASCII_WS.sub(" ", "".join(parts)).strip(" ")
 
 
@@ -239,21 +232,24 @@ def _cards_job(extract: Callable[[str], list[dict]], fields: list[str]):
     return run
 
 
-def _pages(pages: DataFrame, source: str, kind: str) -> DataFrame:
-    return pages.filter((F.col("source") == source) & (F.col("kind") == kind))
+def _pages(pages: DataFrame, source: str, kind: str, partitions: int | None) -> DataFrame:
+    """The pages of one board and kind, dealt over ``partitions`` tasks where given."""
+    found = pages.filter((F.col("source") == source) & (F.col("kind") == kind))
+    return found.repartition(partitions) if partitions else found
 
 
-def extract_linkedin_cards(pages: DataFrame) -> DataFrame:
+def extract_linkedin_cards(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per titled card of stored linkedin result pages, with page fields."""
     fields = ["card_no", "title", "company", "location", "date_posted", "job_url"]
-    return (spread(_pages(pages, "linkedin", "search").select(*CARD_PASS, "html"))
+    return ((_pages(pages, "linkedin", "search", partitions).select(*CARD_PASS, "html"))
             .mapInPandas(_cards_job(linkedin_cards, fields), LINKEDIN_CARD_SCHEMA))
 
 
-def extract_indeed_cards(pages: DataFrame, view_prefix: str = INDEED_VIEW_PREFIX) -> DataFrame:
+def extract_indeed_cards(pages: DataFrame, view_prefix: str = INDEED_VIEW_PREFIX,
+                         partitions: int | None = None) -> DataFrame:
     """One row per titled card of stored indeed result pages, with page fields."""
     fields = ["card_no", "title", "company", "location", "date_posted", "job_url", "salary_raw"]
-    return (spread(_pages(pages, "indeed", "search").select(*CARD_PASS, "html"))
+    return ((_pages(pages, "indeed", "search", partitions).select(*CARD_PASS, "html"))
             .mapInPandas(_cards_job(lambda h: indeed_cards(h, view_prefix), fields),
                          INDEED_CARD_SCHEMA))
 
@@ -269,18 +265,18 @@ def _details_job(extract: Callable[[str], dict], fields: list[str]):
     return run
 
 
-def extract_linkedin_details(pages: DataFrame) -> DataFrame:
+def extract_linkedin_details(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Description and salary text of each stored linkedin detail page."""
-    return (spread(_pages(pages, "linkedin", "detail").select(
+    return ((_pages(pages, "linkedin", "detail", partitions).select(
                 "page_id", "run_id", "url", "fetched_at", "html"))
             .mapInPandas(_details_job(linkedin_detail, ["description", "salary_raw"]),
                          "page_id bigint, run_id string, url string, fetched_at timestamp, "
                          "description string, salary_raw string"))
 
 
-def extract_indeed_details(pages: DataFrame) -> DataFrame:
+def extract_indeed_details(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Description text of each stored indeed detail page."""
-    return (spread(_pages(pages, "indeed", "detail").select(
+    return ((_pages(pages, "indeed", "detail", partitions).select(
                 "page_id", "run_id", "url", "fetched_at", "html"))
             .mapInPandas(_details_job(indeed_detail, ["description"]),
                          "page_id bigint, run_id string, url string, fetched_at timestamp, "

@@ -51,7 +51,8 @@ def cleaned_csv_sink(clean: DataFrame, root: str, as_of: dt.date) -> DataFrame:
         name = BOM + field.name if i == 0 else field.name
         cols.append(value.cast("string").alias(name))
     (clean.select(*cols).write.mode("overwrite").option("header", True)
-     .option("escape", '"').option("encoding", "UTF-8").csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path))
     rows = clean.sparkSession.read.option("header", True).option("escape", '"') \
         .option("multiLine", True).csv(path).count()
     return clean.sparkSession.createDataFrame(

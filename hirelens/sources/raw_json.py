@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from hirelens.functions.ordering import running_offsets
 from hirelens.schemas import CORRUPT_COLUMN, RAW_FIELDS, RAW_POSTING, RUN_ENVELOPE
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                 "allowSingleQuotes": "false"}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# Header values and the jobs as text, so that no value's type spoils the file.
+_HEADER = ("run_id string, source string, query string, location string, scraped_at string, "
+           f"total_jobs string, jobs string, {CORRUPT_COLUMN} string")
 
 
 def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,8 +30,12 @@ def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.json").text(folder))
     path = F.col("_metadata.file_path")
-    from_partition = F.regexp_extract(path, r"file_name=([^/]+)/[^/]+$", 1)
-    base = F.regexp_extract(path, r"([^/]+)$", 1)
+    def decoded(text):
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    # A partition folder's name is escaped once more than a plain file's name.
+    from_partition = decoded(decoded(F.regexp_extract(path, r"file_name=([^/]+)/[^/]+$", 1)))
+    base = decoded(F.regexp_extract(path, r"([^/]+)$", 1))
     return files.select(
         F.when(from_partition != "", from_partition).otherwise(base).alias("file_name"),
         F.col("value").alias("body"),
@@ -35,10 +44,23 @@ def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_envelopes(run_files: DataFrame) -> DataFrame:
     """``file_name``, the parsed envelope ``env`` and ``valid`` (body is JSON)."""
-    env = F.from_json(F.col("body"), RUN_ENVELOPE, _JSON_OPTIONS)
-    parsed = run_files.select("file_name", env.alias("env"))
-    return parsed.withColumn(
-        "valid", F.col("env").isNotNull() & F.col(f"env.{CORRUPT_COLUMN}").isNull())
+    body = F.trim(F.col("body"))
+    # A body is one JSON value when it stays one inside an object and inside an array.
+    member = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")),
+                         f"body string, {CORRUPT_COLUMN} string", _JSON_OPTIONS)
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    header = F.from_json(body, _HEADER, _JSON_OPTIONS)
+    jobs = F.when(header["jobs"].startswith("["), F.from_json(header["jobs"], "array<string>", _STRICT))
+    job = RUN_ENVELOPE["jobs"].dataType.elementType
+    no_job = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in job.fields])
+    parsed = run_files.select(
+        "file_name", member.alias("member"), items.alias("items"), F.struct(
+            *[header[n].alias(n) for n in ("run_id", "source", "query", "location", "scraped_at")],
+            header["total_jobs"].try_cast("long").alias("total_jobs"),
+            F.transform(jobs, lambda j: F.coalesce(F.from_json(j, job, _STRICT), no_job)).alias("jobs"),
+        ).alias("env"))
+    one = F.col(f"member.{CORRUPT_COLUMN}").isNull() & (F.size("items") == 1)
+    return parsed.select("file_name", "env", F.coalesce(one, F.lit(False)).alias("valid"))
 
 
 def _unnest(parsed: DataFrame) -> DataFrame:
