@@ -35,6 +35,8 @@ SLICE_BITS = 16
 NEEDED_BITS = 26
 PIVOTS = 4
 
+FOLD_WORDS = 8
+
 SHINGLE = np.dtype("<u8")
 
 
@@ -93,12 +95,12 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _regions(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(row, doc_id, size, point, regions, bits); regions and bits are null where the
-    task had the same set before."""
+    """(row, doc_id, size, point, regions, bits, fold); the last three are null where
+    the task had the same set before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, points, regions, bits = [], [], [], []
+            sizes, points, regions, bits, folds = [], [], [], [], []
             for _, hashes, cuts in shingle_sets(*text_bytes(batch["text"])):
                 found = fingerprints(hashes, cuts)
                 size = np.diff(cuts)
@@ -107,6 +109,7 @@ def _regions(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                     if n == 0 or point in seen:
                         regions.append(None)
                         bits.append(None)
+                        folds.append(None)
                         continue
                     seen.add(point)
                     mine = hashes[cuts[i]:cuts[i + 1]]
@@ -114,6 +117,7 @@ def _regions(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                     order = np.argsort(common[cuts[i]:cuts[i + 1]], kind="stable")[:first]
                     regions.append(mine[order].view(np.int64))
                     bits.append(parity_bits(mine))
+                    folds.append(np.frombuffer(parity_bits(mine, 64 * FOLD_WORDS), "<i8"))
                 sizes.append(size)
                 points.append(found)
             n = batch.num_rows
@@ -121,16 +125,19 @@ def _regions(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 [batch["row"], batch["doc_id"],
                  pa.array(np.concatenate(sizes) if n else [], pa.int64()),
                  pa.array(np.concatenate(points) if n else [], pa.int64()),
-                 pa.array(regions, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                names=["row", "doc_id", "size", "point", "regions", "bits"])
+                 pa.array(regions, pa.list_(pa.int64())), pa.array(bits, pa.binary()),
+                 pa.array(folds, pa.list_(pa.int64()))],
+                names=["row", "doc_id", "size", "point", "regions", "bits", "fold"])
 
     return docs.select("row", "doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, size long, point long, regions array<long>, bits binary")
+        run, "row long, doc_id long, size long, point long, regions array<long>, bits binary, "
+             "fold array<long>")
 
 
-def parity_bits(hashes: np.ndarray) -> bytes:
-    """A bitmap of about one bit per shingle, each bit the parity of its shingles' number."""
-    size = max(64, 1 << max(len(hashes) - 1, 1).bit_length())
+def parity_bits(hashes: np.ndarray, size: int = 0) -> bytes:
+    """A bitmap of ``size`` bits, or about one per shingle; each bit is the parity of its
+    shingles' number."""
+    size = size or max(64, 1 << max(len(hashes) - 1, 1).bit_length())
     at = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(at.astype(np.uint8), bitorder="little").tobytes()
 
@@ -237,7 +244,7 @@ def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
     shared = (members.groupBy("region").agg(*(p.alias(f"pivot{i}") for i, p in enumerate(picks)))
               .where("pivot0 <> pivot1"))
     members = stored(members.join(shared, "region").distinct(), "regions")
-    sketches = (points.where(F.col("regions").isNotNull()).select("point", "size", "bits")
+    sketches = (points.where(F.col("regions").isNotNull()).select("point", "size", "bits", "fold")
                 .join(members.select("point").distinct(), "point", "left_semi").dropDuplicates(["point"]))
     sketches = stored(sketches, "sketches")
     near = members.select(
@@ -250,21 +257,33 @@ def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
     # Regions that still hold several components: compare these components' members.
     grouped = (members.select("region", "point").join(found, F.col("point") == F.col("node"), "left")
                .select("region", F.coalesce("component", "point").alias("part")).distinct())
+    parts = sketches.join(found, F.col("point") == F.col("node"), "left").select(
+        "point", "size", "fold", F.coalesce("component", "point").alias("part"))
+    sizes = parts.groupBy("part").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     several = (grouped.groupBy("region").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                .where("low <> high").select("region"))
-    open_parts = stored(grouped.join(several, "region"), "open-regions")
-    both = (open_parts.select("region", F.col("part").alias("a_part"))
-            .join(open_parts.select("region", F.col("part").alias("b_part")), "region")
-            .where("a_part < b_part").select("a_part", "b_part").distinct())
-    parts = sketches.select("point", "size").join(found, F.col("point") == F.col("node"), "left").select(
-        "point", "size", F.coalesce("component", "point").alias("part"))
+    open_parts = stored(grouped.join(several, "region").join(sizes, "part"), "open-regions")
+
+    def beside(name: str) -> DataFrame:
+        return open_parts.select("region", *(F.col(c).alias(f"{name}_{c}") for c in ("part", "least", "most")))
+
+    both = (beside("a").join(beside("b"), "region")
+            .where((F.col("a_part") < F.col("b_part"))
+                   & (100 * F.col("a_most") >= PERCENT * F.col("b_least"))
+                   & (100 * F.col("b_most") >= PERCENT * F.col("a_least")))
+            .select("a_part", "b_part").distinct())
 
     def side(name: str) -> DataFrame:
         return parts.select(F.col("part").alias(f"{name}_part"), F.col("point").alias(name),
-                            F.col("size").alias(f"{name}_n"))
+                            F.col("size").alias(f"{name}_n"), F.col("fold").alias(f"{name}_fold"))
 
+    # Of two linked sets' sizes together, at most (100 - PERCENT) / (100 + PERCENT) may differ.
+    differing = sum((F.bit_count(F.col("a_fold")[i].bitwiseXOR(F.col("b_fold")[i])) for i in range(FOLD_WORDS)),
+                    F.lit(0))
     crossing = (both.join(side("a"), "a_part").join(side("b"), "b_part")
-        .where(100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")).select("a", "b"))
+        .where((100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n"))
+               & ((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n"))))
+        .select("a", "b"))
     more = true_links(docs, crossing, sketches)
     return stored(components(links.union(more)), "point-components")
 
