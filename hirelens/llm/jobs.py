@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, packing, quality, secrets, toxicity
+from hirelens.llm import decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, packing, quality, secrets, suffix_dedup, toxicity
 from hirelens.llm.columns import in_part
 from hirelens.sources.tables import TableFolder
 
@@ -45,6 +45,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secrets.scan_secrets(TableFolder(spark, tables_dir).read("documents"), ["doc_id"])
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages of earlier documents are removed."""
+    docs = TableFolder(spark, tables_dir).read("documents")
+    return suffix_dedup.drop_repeated_passages(docs).drop("kept")
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     docs = TableFolder(spark, tables_dir).read("documents").select("doc_id", "text")
