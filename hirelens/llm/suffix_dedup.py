@@ -4,10 +4,12 @@ A passage is any string of 50 bytes.  Only the suffixes at anchors are sorted: a
 anchor is the 16-byte gram of least hash in some passage, so equal passages hold
 the same anchor at the same place, and each passage is judged at its anchor alone.
 
-Each task sorts the suffixes of its texts into runs, joins equal ones, and sends
-them front-coded: only the bytes that differ from the suffix before.  The owner
-of a set of grams merges its runs with a loser tree that keeps common-prefix
-lengths, so bytes known to be equal are never compared again.
+Texts are split into runs.  Each run first sends the hashes of its anchors to
+their owners, who tell it which of them occur elsewhere too.  It sorts the
+suffixes at those, joins equal ones, and sends them front-coded: only the bytes
+that differ from the suffix before.  The owner merges the runs with a loser tree
+that keeps common-prefix lengths, so bytes known to be equal are never compared
+again.  All three steps on texts read the same shuffle.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.words import mix, text_bytes
@@ -29,13 +32,24 @@ PASSAGE = 50
 GRAM = 16
 REACH = PASSAGE - GRAM  # how far before its anchor a passage can start
 KEY = PASSAGE + REACH + 2  # bytes from the anchor on, bytes before it backwards, least and most reach
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 RUN_BYTES = 16 << 20
 OWNER_BYTES = 16 << 20
 
-_FRONT = "owner long, front binary, places binary"
-_FRONT_SCHEMA = pa.schema([("owner", pa.int64()), ("front", pa.binary()), ("places", pa.binary())])
-_SPAN = "id long, text_key long, start long, stop long"
+PRINT_BYTES = 5
+
+
+def _packed(values: np.ndarray, width: int = 8) -> bytes:
+    """Whole numbers below 256**width, compressed byte plane by byte plane."""
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(width, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :width] = planes.T
+    return values.view("<i8").ravel()
 
 
 def _gram_hashes(raw: np.ndarray) -> np.ndarray:
@@ -104,32 +118,55 @@ def _common(keys: np.ndarray) -> np.ndarray:
     return common
 
 
-def _sorted_run(texts: list[tuple], owners: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """(owner, front-coded suffixes, their places) of one run of texts."""
-    raw = np.concatenate([t[0] for t in texts])
-    sizes = np.concatenate([np.diff(t[1]) for t in texts])
-    ids, text_keys = (np.concatenate([t[i] for t in texts]) for i in (2, 3))
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    place, hashes, low, high = anchors(raw, offsets)
-    owner = (hashes & np.uint64(0xFFFFFFFF)).astype(np.int64) % owners
-    pack = zstandard.ZstdCompressor(level=1)
-    by_owner = np.argsort(owner, kind="stable")
-    cuts = np.flatnonzero(np.diff(owner[by_owner], prepend=-1, append=-1))
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        mine = by_owner[a:b]
-        keys = _keys(raw, place[mine], low[mine], high[mine])
-        order = _order(keys)
-        keys, mine = keys[order], mine[order]
-        common = _common(keys)
-        new = np.flatnonzero(common < KEY)
-        keys, common = keys[new], common[new]
-        times = np.diff(np.append(new, len(mine)))
-        row = np.searchsorted(offsets, place[mine], side="right") - 1
-        places = np.stack([ids[row], text_keys[row], place[mine] - offsets[row]], axis=1)
-        rest = keys[np.arange(KEY) >= common[:, None]]
-        front = b"".join([len(new).to_bytes(8, "little"), times.astype("<i8").tobytes(),
-                          common.astype(np.uint8).tobytes(), rest.tobytes()])
-        yield int(owner[mine[0]]), pack.compress(front), pack.compress(places.tobytes())
+@dataclass
+class Run:
+    """The texts of one run in a fixed order, end to end."""
+
+    rows: pa.Table
+    raw: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Table) -> Run:
+        rows = texts.sort_by([("id", "ascending"), ("text_key", "ascending")])
+        return cls(rows, *text_bytes(rows["text"]))
+
+    def by_owner(self, owners: int) -> Iterator[tuple[int, np.ndarray, tuple[np.ndarray, ...]]]:
+        """(owner, fingerprints, (place, least reach, most reach)) of the run's anchors."""
+        place, hashes, low, high = anchors(self.raw, self.offsets)
+        owner = (hashes & np.uint64(0xFFFFFFFF)).astype(np.int64) % owners
+        prints = (mix(hashes) >> np.uint64(64 - 8 * PRINT_BYTES)).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        cuts = np.flatnonzero(np.diff(owner[order], prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            mine = order[a:b]
+            yield int(owner[mine[0]]), prints[mine], (place[mine], low[mine], high[mine])
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """For each run, which of its distinct fingerprints other runs have too."""
+    prints = [np.cumsum(_unpacked(p, PRINT_BYTES)) for p in table["prints"].to_pylist()]
+    _, index, count = np.unique(np.concatenate(prints), return_inverse=True, return_counts=True)
+    flags = np.split(count[index] > 1, np.cumsum([len(p) for p in prints])[:-1])
+    return pa.table({"run": table["run"], "owner": table["owner"],
+                     "flags": pa.array([np.packbits(f).tobytes() for f in flags], pa.binary())})
+
+
+def _sorted_suffixes(run: Run, place: np.ndarray, low: np.ndarray,
+                     high: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Front-coded suffixes in order, and the ids and places of all that have them."""
+    keys = _keys(run.raw, place, low, high)
+    order = _order(keys)
+    keys, place = keys[order], place[order]
+    common = _common(keys)
+    new = np.flatnonzero(common < KEY)
+    keys, common = keys[new], common[new]
+    times = np.diff(np.append(new, len(place)))
+    rest = keys[np.arange(KEY) >= common[:, None]]
+    front = b"".join([len(new).to_bytes(8, "little"), times.astype("<i8").tobytes(),
+                      common.astype(np.uint8).tobytes(), rest.tobytes()])
+    ids = run.rows["id"].to_numpy()[np.searchsorted(run.offsets, place, side="right") - 1]
+    return zstandard.ZstdCompressor(level=3).compress(front), _packed(ids), _packed(place)
 
 
 def _decoded(front: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -225,26 +262,14 @@ def _least_ids(keys: np.ndarray, shared: np.ndarray, ids: np.ndarray) -> Iterato
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """Spans of texts, around the anchors of one owner, that a smaller id holds too."""
-    runs, counts, places = [], [], []
-    for front, where in zip(table["front"].to_pylist(), table["places"].to_pylist()):
-        keys, times = _decoded(front)
-        runs.append(keys)
-        counts.append(times)
-        places.append(np.frombuffer(zstandard.ZstdDecompressor().decompress(where),
-                                    np.int64).reshape(-1, 3))
-    keys, times, places = np.concatenate(runs), np.concatenate(counts), np.concatenate(places)
-    run = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-    # A gram that occurs once can't be part of a repeated passage.
-    grams = np.ascontiguousarray(keys[:, :GRAM]).view(np.uint64)
-    _, group = np.unique(mix(mix(grams[:, 0]) + grams[:, 1]), return_inverse=True)
-    again = np.bincount(group, weights=times)[group] > 1
-    places = places[np.repeat(again, times)]
-    keys, times, run = keys[again], times[again], run[again]
-    if not len(keys):
-        return _spans(places, np.empty(0, np.int64), np.empty(0, np.int64))
-
-    cuts = np.searchsorted(run, np.arange(len(runs) + 1)).tolist()
+    """For each run, spans around the anchors of one owner that a smaller id holds too."""
+    runs, counts = zip(*map(_decoded, table["front"].to_pylist()))
+    ids = [_unpacked(data) for data in table["ids"].to_pylist()]
+    sizes = [len(i) for i in ids]
+    ids = np.concatenate(ids)
+    places = np.concatenate([_unpacked(data) for data in table["places"].to_pylist()])
+    keys, times = np.concatenate(runs), np.concatenate(counts)
+    cuts = np.cumsum([0, *map(len, runs)]).tolist()
     strings = keys.tobytes()
     merged, shared = merge_runs([
         ([strings[i * KEY:(i + 1) * KEY] for i in range(a, b)], _common(keys[a:b]).tolist())
@@ -253,93 +278,56 @@ def _repeated(table: pa.Table) -> pa.Table:
     order = np.empty(len(keys), np.int64)
     order[np.argsort(np.array(merged), kind="stable")] = np.arange(len(keys))
 
-    first = np.cumsum(times) - times
-    ids = np.minimum.reduceat(places[:, 0], first)[order]
     suffix = np.empty(len(keys), np.int64)
     suffix[order] = np.arange(len(keys))
     suffix = np.repeat(suffix, times)
-    start = np.full(len(places), -1)
-    stop = np.full(len(places), -1)
+    least_here = np.minimum.reduceat(ids, np.cumsum(times) - times)[order]
     keys = keys[order]
-    for reach, least in _least_ids(keys, np.array(shared), ids):
-        hit = (least[suffix] < places[:, 0]) & (keys[suffix, -2] <= reach) & (reach <= keys[suffix, -1])
-        start[hit] = places[hit, 2] - reach
-        stop[hit & (stop < 0)] = (places[:, 2] - reach + PASSAGE)[hit & (stop < 0)]
-    return _spans(places, start, stop)
-
-
-def _spans(places: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
-    found = stop >= 0
-    return pa.table({"id": places[found, 0], "text_key": places[found, 1],
-                     "start": start[found], "stop": stop[found]},
-                    schema=pa.schema([(c, pa.int64()) for c in ("id", "text_key", "start", "stop")]))
-
-
-def _id() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-
-
-def repeated_spans(docs: DataFrame, run_bytes: int = RUN_BYTES,
-                   owner_bytes: int = OWNER_BYTES) -> DataFrame:
-    """(id, text_key, start, stop): byte spans of texts that a smaller doc_id holds too.
-
-    Spans may overlap; together they cover all such passages.  ``text_key`` is
-    the text's xxhash64 and tells apart rows of the same doc_id.
-    """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    owners = max(1, math.ceil(total / owner_bytes))
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def sent() -> Iterator[pa.RecordBatch]:
-            for row in _sorted_run(held, owners):
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(_FRONT_SCHEMA.names, row))], schema=_FRONT_SCHEMA)
-
-        for batch in batches:
-            raw, offsets = text_bytes(batch["text"])
-            held.append((raw, offsets, batch["id"].to_numpy(), batch["text_key"].to_numpy()))
-            size += len(raw)
-            if size >= run_bytes:
-                yield from sent()
-                held, size = [], 0
-        if held:
-            yield from sent()
-
-    texts = docs.where(F.octet_length("text") >= PASSAGE).select(
-        _id().alias("id"), F.xxhash64("text").alias("text_key"), "text")
-    return texts.mapInArrow(runs, _FRONT).groupBy("owner").applyInArrow(_repeated, _SPAN)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        raw, offsets = text_bytes(batch["text"])
-        columns = ([], [], [], [])
-        for i, spans in enumerate(batch["spans"]):
-            text = raw[offsets[i]:offsets[i + 1]].tobytes()
-            kept, end, removed, runs = [], 0, 0, 0
-            if spans.is_valid:
-                starts = spans.values.field("start").to_numpy()
-                stops = spans.values.field("stop").to_numpy()
-                order = np.argsort(starts, kind="stable")
-                starts, reached = starts[order], np.maximum.accumulate(stops[order])
-                first = np.flatnonzero(np.append(True, starts[1:] > reached[:-1]))
-                runs = len(first)
-                for a, b in zip(starts[first].tolist(),
-                                reached[np.append(first[1:], len(starts)) - 1].tolist()):
-                    kept.append(text[end:a])
-                    removed += b - a
-                    end = b
-            kept.append(text[end:])
-            left = b"".join(kept)
-            for column, value in zip(columns, (removed, runs, hashlib.sha256(left).hexdigest(), left)):
-                column.append(value)
-        types = (pa.int64(), pa.int64(), pa.string(), pa.binary())
-        arrays = [*batch.columns[:-2], pa.array(np.diff(offsets)),
-                  *(pa.array(c, t) for c, t in zip(columns, types))]
-        names = [*batch.schema.names[:-2], "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+    low, high = keys[suffix, -2], keys[suffix, -1]
+    start, stop = np.full(len(ids), -1), np.full(len(ids), -1)
+    for reach, least in _least_ids(keys, np.array(shared), least_here):
+        hit = np.flatnonzero((least[suffix] < ids) & (low <= reach) & (reach <= high))
+        start[hit] = places[hit] - reach
+        hit = hit[stop[hit] < 0]
+        stop[hit] = places[hit] - reach + PASSAGE
+    out = []
+    for run, a, b in zip(table["run"].to_pylist(), np.cumsum(sizes) - sizes, np.cumsum(sizes)):
+        found = a + np.flatnonzero(stop[a:b] >= 0)
+        if len(found):
+            found = found[np.argsort(start[found])]
+            out.append((run, _packed(np.diff(start[found], prepend=0)),
+                        _packed(stop[found] - start[found])))
+    names = ("run", "starts", "lengths")
+    return pa.Table.from_pylist([dict(zip(names, row)) for row in out], schema=pa.schema(
+        [("run", pa.int64()), ("starts", pa.binary()), ("lengths", pa.binary())]))
+
+
+def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
+    """The texts of one run without the spans."""
+    run = Run.of(texts)
+    n = len(run.raw)
+    change = np.zeros(n + 1, np.int64)
+    for starts, lengths in zip(spans["starts"].to_pylist(), spans["lengths"].to_pylist()):
+        starts = np.cumsum(_unpacked(starts))
+        change += np.bincount(starts, minlength=n + 1)
+        change -= np.bincount(starts + _unpacked(lengths), minlength=n + 1)
+    gone = np.cumsum(change[:n]) > 0
+    begins = gone.copy()
+    begins[1:] &= ~gone[:-1]
+    firsts = run.offsets[:-1][np.diff(run.offsets) > 0]
+    begins[firsts] = gone[firsts]
+
+    def per_text(marks: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(marks)])[run.offsets])
+
+    removed = per_text(gone)
+    left = run.raw[~gone].tobytes()
+    ends = np.cumsum(np.diff(run.offsets) - removed).tolist()
+    kept = [left[a:b] for a, b in zip([0, *ends], ends)]
+    return pa.table({"doc_id": run.rows["doc_id"], "n_bytes": np.diff(run.offsets),
+                     "n_removed": removed.astype(np.int64), "n_spans": per_text(begins).astype(np.int64),
+                     "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
+                     "kept": pa.array(kept, pa.binary())})
 
 
 def drop_repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES,
@@ -352,10 +340,41 @@ def drop_repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES,
     that stay.  A null text counts as empty; a null doc_id counts as larger than
     any other; rows of the same doc_id remove nothing from each other.
     """
-    spans = (repeated_spans(docs, run_bytes, owner_bytes).groupBy("id", "text_key")
-             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    texts = docs.select(_id().alias("id"), F.xxhash64("text").alias("text_key"), "doc_id", "text")
-    joined = texts.join(spans, ["id", "text_key"], "left").select("doc_id", "text", "spans")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    runs, owners = (max(1, math.ceil(total / size)) for size in (run_bytes, owner_bytes))
+    largest = F.lit((1 << 63) - 1)
+    texts = docs.select(
+        "doc_id", F.coalesce(F.col("doc_id").cast("long"), largest).alias("id"),
+        F.xxhash64("text").alias("text_key"), "text")
+    texts = texts.withColumn("run", F.pmod(F.xxhash64("id", "text_key"), F.lit(runs)))
+
+    def prints(table: pa.Table) -> pa.Table:
+        rows = [{"run": table["run"][0].as_py(), "owner": owner,
+                 "prints": _packed(np.diff(np.unique(found), prepend=0), PRINT_BYTES)}
+                for owner, found, _ in Run.of(table).by_owner(owners)]
+        return pa.Table.from_pylist(rows, schema=pa.schema(
+            [("run", pa.int64()), ("owner", pa.int64()), ("prints", pa.binary())]))
+
+    def suffixes(table: pa.Table, shared: pa.Table) -> pa.Table:
+        flags = dict(zip(shared["owner"].to_pylist(), shared["flags"].to_pylist()))
+        run, rows = Run.of(table), []
+        for owner, found, places in run.by_owner(owners):
+            _, index, count = np.unique(found, return_inverse=True, return_counts=True)
+            elsewhere = np.unpackbits(np.frombuffer(flags[owner], np.uint8), count=len(count))
+            again = ((count > 1) | (elsewhere > 0))[index]
+            if again.any():
+                front, ids, where = _sorted_suffixes(run, *(p[again] for p in places))
+                rows.append({"run": table["run"][0].as_py(), "owner": owner,
+                             "front": front, "ids": ids, "places": where})
+        return pa.Table.from_pylist(rows, schema=pa.schema(
+            [("run", pa.int64()), ("owner", pa.int64()), ("front", pa.binary()),
+             ("ids", pa.binary()), ("places", pa.binary())]))
+
+    shared = (texts.groupBy("run").applyInArrow(prints, "run long, owner long, prints binary")
+              .groupBy("owner").applyInArrow(_shared, "run long, owner long, flags binary"))
+    spans = (texts.groupBy("run").cogroup(shared.groupBy("run"))
+             .applyInArrow(suffixes, "run long, owner long, front binary, ids binary, places binary")
+             .groupBy("owner").applyInArrow(_repeated, "run long, starts binary, lengths binary"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return joined.mapInArrow(_cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, "
-                                   "kept_sha256 string, kept binary")
+    return texts.groupBy("run").cogroup(spans.groupBy("run")).applyInArrow(
+        _cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
