@@ -306,12 +306,16 @@ def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
     """The texts of one run without the spans."""
     run = Run.of(texts)
     n = len(run.raw)
-    change = np.zeros(n + 1, np.int64)
-    for starts, lengths in zip(spans["starts"].to_pylist(), spans["lengths"].to_pylist()):
-        starts = np.cumsum(_unpacked(starts))
-        change += np.bincount(starts, minlength=n + 1)
-        change -= np.bincount(starts + _unpacked(lengths), minlength=n + 1)
-    gone = np.cumsum(change[:n]) > 0
+    gone = np.zeros(n, bool)
+    if len(spans):
+        starts = np.concatenate([np.cumsum(_unpacked(s)) for s in spans["starts"].to_pylist()])
+        stops = starts + np.concatenate([_unpacked(s) for s in spans["lengths"].to_pylist()])
+        order = np.argsort(starts)
+        starts, reached = starts[order], np.maximum.accumulate(stops[order])
+        first = np.flatnonzero(np.append(True, starts[1:] > reached[:-1]))
+        last = np.append(first[1:], len(starts)) - 1
+        for a, b in zip(starts[first].tolist(), reached[last].tolist()):
+            gone[a:b] = True
     begins = gone.copy()
     begins[1:] &= ~gone[:-1]
     firsts = run.offsets[:-1][np.diff(run.offsets) > 0]
