@@ -36,6 +36,7 @@ NEEDED_BITS = 26
 PIVOTS = 4
 
 FOLD_WORDS = 8
+PART_WORDS = 4
 
 SHINGLE = np.dtype("<u8")
 
@@ -236,6 +237,15 @@ def true_links(docs: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFr
     return stored(_beside(close, sets, "shingles").mapInArrow(_linked, "a long, b long").distinct(), "true-links")
 
 
+def _may_link(words: int, a_fold: str, b_fold: str, both_sizes: F.Column) -> F.Column:
+    """Whether two sets' parity bitmaps leave a link possible.
+
+    Of two linked sets' sizes together, at most (100 - PERCENT) / (100 + PERCENT) may differ.
+    """
+    differing = sum((F.bit_count(F.col(a_fold)[i].bitwiseXOR(F.col(b_fold)[i])) for i in range(words)), F.lit(0))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * both_sizes
+
+
 def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
     """(node, component) of all points that are linked with another point."""
     members = points.where(F.col("regions").isNotNull()).select(F.explode("regions").alias("region"), "point")
@@ -259,30 +269,34 @@ def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
                .select("region", F.coalesce("component", "point").alias("part")).distinct())
     parts = sketches.join(found, F.col("point") == F.col("node"), "left").select(
         "point", "size", "fold", F.coalesce("component", "point").alias("part"))
-    sizes = parts.groupBy("part").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    # Folding the bitmap's halves together gives the parities of a smaller one.
+    folded = F.array(*(F.col("fold")[i].bitwiseXOR(F.col("fold")[i + PART_WORDS]) for i in range(PART_WORDS)))
+    sizes = parts.groupBy("part").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"),
+        F.when(F.count("*") == 1, F.min(folded)).alias("fold"))
     several = (grouped.groupBy("region").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                .where("low <> high").select("region"))
     open_parts = stored(grouped.join(several, "region").join(sizes, "part"), "open-regions")
 
     def beside(name: str) -> DataFrame:
-        return open_parts.select("region", *(F.col(c).alias(f"{name}_{c}") for c in ("part", "least", "most")))
+        return open_parts.select("region", *(F.col(c).alias(f"{name}_{c}") for c in ("part", "least", "most", "fold")))
 
+    # Only a component of one point has a bitmap here; without one the members decide.
     both = (beside("a").join(beside("b"), "region")
             .where((F.col("a_part") < F.col("b_part"))
                    & (100 * F.col("a_most") >= PERCENT * F.col("b_least"))
-                   & (100 * F.col("b_most") >= PERCENT * F.col("a_least")))
+                   & (100 * F.col("b_most") >= PERCENT * F.col("a_least"))
+                   & F.coalesce(_may_link(PART_WORDS, "a_fold", "b_fold", F.col("a_most") + F.col("b_most")),
+                                F.lit(True)))
             .select("a_part", "b_part").distinct())
 
     def side(name: str) -> DataFrame:
         return parts.select(F.col("part").alias(f"{name}_part"), F.col("point").alias(name),
                             F.col("size").alias(f"{name}_n"), F.col("fold").alias(f"{name}_fold"))
 
-    # Of two linked sets' sizes together, at most (100 - PERCENT) / (100 + PERCENT) may differ.
-    differing = sum((F.bit_count(F.col("a_fold")[i].bitwiseXOR(F.col("b_fold")[i])) for i in range(FOLD_WORDS)),
-                    F.lit(0))
     crossing = (both.join(side("a"), "a_part").join(side("b"), "b_part")
         .where((100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n"))
-               & ((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n"))))
+               & _may_link(FOLD_WORDS, "a_fold", "b_fold", F.col("a_n") + F.col("b_n")))
         .select("a", "b"))
     more = true_links(docs, crossing, sketches)
     return stored(components(links.union(more)), "point-components")
