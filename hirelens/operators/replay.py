@@ -46,8 +46,10 @@ def _write_partitions(df: DataFrame, path: str) -> None:
      .partitionBy(PARTITION).parquet(path))
 
 
-def _stored(wh: Warehouse, table: str, files: DataFrame) -> DataFrame:
+def _stored(wh: Warehouse, table: str, files: DataFrame, group: str | None) -> DataFrame:
     """Rows of ``table`` written by loads other than the call's own."""
+    if group:
+        return wh.others(table, group)
     own = files.select(PARTITION).distinct()
     return wh.read(table, with_partition=True).join(own, PARTITION, "left_anti")
 
@@ -91,7 +93,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     batches.write.parquet(f"{staging}/batches")
     batches = spark.read.parquet(f"{staging}/batches")
 
-    stored = _stored(wh, "jobs", files).select("job_id")
+    stored = _stored(wh, "jobs", files, group).select("job_id")
     before = stored.count() if running_total else 0
     # Only the stored ids that the batches hold take part in the anti-join.
     known = stored.join(batches.select("job_id"), "job_id", "left_semi").distinct()
@@ -109,7 +111,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     _write_partitions(links.select("job_id", "skill_name", PARTITION), wh.path("job_skills"))
     first_seen = (links.groupBy("skill_name")
                   .agg(F.min_by(F.col(PARTITION), F.col(ORDER)).alias(PARTITION))
-                  .join(_stored(wh, "skills", files).select("skill_name"), "skill_name",
+                  .join(_stored(wh, "skills", files, group).select("skill_name"), "skill_name",
                         "left_anti"))
     _write_partitions(first_seen.select("skill_name", F.lit(None).cast("string").alias("category"),
                                         ts.alias("created_at"), PARTITION), wh.path("skills"))

@@ -21,6 +21,7 @@ warehouse at a time.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -56,7 +57,9 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def partition_path(self, table: str, run_id: str) -> str:
-        return f"{self.path(table)}/{PARTITION}={run_id}"
+        # Spark reads these signs in a partition's folder name as %XX.
+        escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", run_id)
+        return f"{self.path(table)}/{PARTITION}={escaped}"
 
     def read(self, table: str, with_partition: bool = False) -> DataFrame:
         df = (self.spark.read.schema(_with_partition(TABLE_SCHEMAS[table]))
@@ -160,7 +163,7 @@ def load_batch(wh: Warehouse, batch: DataFrame, run_id: str,
         return LoadOutcome(run_id, row["inserted"], row["skipped"], row["skills_inserted"])
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ts = F.lit(load_time).cast("timestamp")
-    staging = f"{wh.root.rstrip('/')}/_staging/{run_id}-{uuid.uuid4().hex[:8]}"
+    staging = f"{wh.root.rstrip('/')}/_staging/load-{uuid.uuid4().hex[:8]}"
 
     # Materialise the batch once: cleaning is the expensive part and every
     # step below reads it.

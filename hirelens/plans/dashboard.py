@@ -6,8 +6,8 @@ UTF-8 byte-order mark (spreadsheet and BI tools read the file as UTF-8 then).
 Array columns are written as JSON text.  A dataset that fails is reported in
 the manifest with its error and the others are still written.
 
-Reports are small (one row per skill, city, week or company) and are written
-as a single file; the row-level ``jobs_clean`` export keeps its partitions.
+Reports of a bounded number of rows are written as a single file; those that
+grow with the jobs, roles, cities or search terms keep their partitions.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from hirelens.plans import overview as O
 from hirelens.plans import salary as SAL
 from hirelens.plans import skills as SK
+from hirelens.sources.csv_snapshot import write_counted
 
 BOM = "\ufeff"
 MANIFEST = T.StructType([
@@ -35,9 +36,9 @@ EXPORT_DATASETS: list[tuple[str, Builder, bool]] = [
     ("jobs_clean", lambda jobs, links: O.jobs_clean(jobs, links), False),
     ("skills_frequency", lambda jobs, links: SK.top_skills(jobs, links, n=50), True),
     ("skill_cooccurrence", lambda jobs, links: SK.skill_cooccurrence(jobs, links, top_n=20), True),
-    ("salary_bands", lambda jobs, links: SAL.salary_bands(jobs, min_jobs=3), True),
-    ("location_heatmap", lambda jobs, links: O.location_heatmap(jobs), True),
-    ("jobs_over_time", lambda jobs, links: O.jobs_over_time(jobs), True),
+    ("salary_bands", lambda jobs, links: SAL.salary_bands(jobs, min_jobs=3), False),
+    ("location_heatmap", lambda jobs, links: O.location_heatmap(jobs), False),
+    ("jobs_over_time", lambda jobs, links: O.jobs_over_time(jobs), False),
     ("top_companies", lambda jobs, links: O.top_hiring_companies(jobs, n=30), True),
     ("overview_kpis", lambda jobs, links: O.overview_stats(jobs), True),
 ]
@@ -69,11 +70,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool) -> int:
     out = _csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8").csv(path))
-    return (df.sparkSession.read.option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path).count())
+    return write_counted(out, path)
 
 
 def _message(error: Exception) -> str:

@@ -177,10 +177,11 @@ FROM warehouse_jobs GROUP BY experience_level ORDER BY job_count DESC, experienc
 
 def jobs_this_week(jobs: DataFrame, as_of: dt.date) -> DataFrame:
     """Jobs whose UTC scrape date lies in the seven days ending ``as_of``."""
-    day = F.to_date("scraped_at")
     end = F.lit(as_of).cast("date")
-    return jobs.agg(F.count_if(day.between(F.date_sub(end, 6), end)).alias("jobs")).select(
-        end.alias("as_of"), F.col("jobs").cast("long").alias("jobs"))
+    # Bounds on the raw timestamp let the scan skip older row groups.
+    week = jobs.where((F.col("scraped_at") >= F.date_sub(end, 6).cast("timestamp"))
+                      & (F.col("scraped_at") < F.date_add(end, 1).cast("timestamp")))
+    return week.agg(F.count(F.lit(1)).alias("jobs")).select(end.alias("as_of"), "jobs")
 
 
 # The seven days ending 30 June 2024.

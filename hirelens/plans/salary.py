@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.ordering import running_offsets
 from hirelens.functions.rules import LEVEL_ORDER
 from hirelens.functions.salary import rupee_label
 from hirelens.functions.text import ilike_contains, title_case
@@ -123,30 +124,48 @@ def role_salary_ranges(jobs: DataFrame, top_n: int = 12, min_jobs: int = 5) -> D
 def salary_box_by_experience(jobs: DataFrame) -> DataFrame:
     """Box-plot statistics of ``salary_min`` per experience level: interpolated
     quartiles, whiskers at the furthest values within 1.5 IQR (never inside the
-    box) and the number of values beyond them.  Levels in seniority order."""
+    box) and the number of values beyond them.  Levels in seniority order.
+
+    There are only six levels, so no task gathers a level's values: jobs are
+    counted per distinct value, and quartiles are found by rank."""
     order = F.array_position(F.array(*[F.lit(x) for x in LEVEL_ORDER]), F.col("experience_level"))
-    rows = (_salaried(jobs).filter(F.col("experience_level").isin(LEVEL_ORDER))
-            .select("experience_level", F.col("salary_min").cast("double").alias("v")))
-    stats = rows.groupBy("experience_level").agg(
-        F.count(F.lit(1)).alias("job_count"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    stats = stats.select("experience_level", "job_count", F.col("_q")[0].alias("q1"),
-                         F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    v, n = F.col("v"), F.col("n")
+    counts = (_salaried(jobs).filter(F.col("experience_level").isin(LEVEL_ORDER))
+              .groupBy("experience_level", F.col("salary_min").cast("double").alias("v"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("_key", F.struct("experience_level", "v")))
+    ranked = running_offsets(counts, "_key", "n", out_col="_before")
+    levels = ranked.groupBy("experience_level").agg(F.sum("n").alias("job_count"),
+                                                    F.min("_before").alias("_start"))
+    first = F.col("_before") - F.col("_start")
+
+    def at_rank(rank):
+        return F.min(F.when((first <= rank) & (rank < first + n), v))
+
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    place = {q: (F.col("job_count") - 1) * share for q, share in quartiles.items()}
+    stats = (ranked.join(F.broadcast(levels), "experience_level")
+             .groupBy("experience_level", "job_count")
+             .agg(*[at_rank(F.floor(place[q])).alias(f"{q}_low") for q in quartiles],
+                  *[at_rank(F.ceil(place[q])).alias(f"{q}_high") for q in quartiles]))
+    stats = stats.select("experience_level", "job_count", *[
+        F.when(F.col(f"{q}_low") == F.col(f"{q}_high"), F.col(f"{q}_low"))
+        .otherwise((F.ceil(place[q]) - place[q]) * F.col(f"{q}_low")
+                   + (place[q] - F.floor(place[q])) * F.col(f"{q}_high")).alias(q) for q in quartiles])
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select("experience_level", "q1", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
     # One row per level (at most six), so the fences broadcast.  A value is an
     # outlier exactly when it lies beyond a fence, so one pass gives both.
-    v = F.col("v")
-    bounds = (rows.join(F.broadcast(fences), "experience_level").groupBy("experience_level")
+    bounds = (ranked.join(F.broadcast(fences), "experience_level").groupBy("experience_level")
               .agg(F.least(F.min(F.when(v >= F.col("_lo"), v)), F.min("q1")).alias("whisker_low"),
                    F.greatest(F.max(F.when(v <= F.col("_hi"), v)), F.max("q3"))
                    .alias("whisker_high"),
-                   F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers")))
+                   F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), n).otherwise(0))
+                   .alias("outliers")))
     return (stats.join(bounds, "experience_level")
             .select("experience_level", order.cast("int").alias("level_order"), "job_count",
-                    "q1", "median", "q3", "whisker_low", "whisker_high",
-                    F.col("outliers").cast("long").alias("outliers"))
+                    "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
             .orderBy("level_order"))
 
 

@@ -175,19 +175,19 @@ def select_jobs(jobs: DataFrame, date_from=None, date_to=None, keyword: str | No
                 currencies: Iterable[str] | None = None) -> DataFrame:
     """Jobs passing the dashboard slicers; an absent slicer does not filter and
     NULL fails any given one."""
-    day = F.to_date("scraped_at")
+    # Dates become bounds on the raw timestamp, which the scan can use.
     cond = F.lit(True)
     if date_from is not None:
-        cond = cond & (day >= F.lit(date_from).cast("date"))
+        cond = cond & (F.col("scraped_at") >= F.lit(date_from).cast("date").cast("timestamp"))
     if date_to is not None:
-        cond = cond & (day <= F.lit(date_to).cast("date"))
+        cond = cond & (F.col("scraped_at") < F.date_add(F.lit(date_to).cast("date"), 1).cast("timestamp"))
     if keyword:
         cond = cond & ilike_contains(F.col("title_normalized"), keyword)
     if cities is not None:
         cond = cond & F.col("city").isin(list(cities))
     if currencies is not None:
         cond = cond & F.col("salary_currency").isin(list(currencies))
-    return jobs.filter(F.coalesce(cond, F.lit(False)))
+    return jobs.filter(cond)
 
 
 def sliced_skill_demand(jobs: DataFrame, links: DataFrame, **slicers) -> DataFrame:

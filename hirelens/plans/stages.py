@@ -47,7 +47,7 @@ def clean_snapshot_load(wh: Warehouse, postings: DataFrame, snapshot_root: str,
     """
     spark = wh.spark
     load_time = load_time or _now()
-    staging = f"{wh.root.rstrip('/')}/_staging/clean-{run_id}-{uuid.uuid4().hex[:8]}"
+    staging = f"{wh.root.rstrip('/')}/_staging/clean-{uuid.uuid4().hex[:8]}"
     C.clean_postings(rj.raw_conform(postings)).write.parquet(staging)
     cleaned = spark.read.parquet(staging)
     csv.cleaned_csv_sink(cleaned, snapshot_root, as_of)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,15 @@ def decode_skills(text) -> F.Column:
         .otherwise(F.array().cast("array<string>"))
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as UTF-8 CSV with a header, text unchanged; returns the rows written."""
+    written = Observation()
+    (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path))
+    return written.get["rows"]
+
+
 def cleaned_csv_sink(clean: DataFrame, root: str, as_of: dt.date) -> DataFrame:
     """Write the snapshot for ``as_of`` (a same-day rerun replaces it) and
     return ``snapshot_date, rows``."""
@@ -50,11 +59,7 @@ def cleaned_csv_sink(clean: DataFrame, root: str, as_of: dt.date) -> DataFrame:
         value = skills_text(F.col(field.name)) if field.name == "skills" else F.col(field.name)
         name = BOM + field.name if i == 0 else field.name
         cols.append(value.cast("string").alias(name))
-    (clean.select(*cols).write.mode("overwrite").option("header", True)
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path))
-    rows = clean.sparkSession.read.option("header", True).option("escape", '"') \
-        .option("multiLine", True).csv(path).count()
+    rows = write_counted(clean.select(*cols), path)
     return clean.sparkSession.createDataFrame(
         [(as_of, rows)], "snapshot_date date, rows bigint")
 

@@ -9,6 +9,9 @@ into the first, so one parser serves both.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,7 @@ _HEADER = ("run_id string, source string, query string, location string, scraped
 
 def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.json`` file under ``folder`` as one ``(file_name, body,
-    arrived_at)`` row.  Files written by :func:`raw_json_sink` sit in a
-    ``file_name=<name>`` folder and take that name."""
+    arrived_at)`` row.  A file in a ``file_name=<name>`` folder takes that name."""
     files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.json").text(folder))
     path = F.col("_metadata.file_path")
@@ -150,14 +152,28 @@ def run_envelopes(postings: DataFrame) -> DataFrame:
 
 
 def write_envelopes(envelopes: DataFrame, folder: str) -> None:
-    """Write each envelope as one UTF-8 JSON file under ``file_name=<name>``.
+    """Write each envelope as one UTF-8 JSON file ``<folder>/<file_name>``.
 
-    Only the ``file_name=<name>`` folders of these envelopes are replaced
-    (a rewritten run file); other files in ``folder`` are left alone.
+    A run file of the same name is replaced; other files in ``folder`` are left
+    alone.  Spark writes the files side by side, and each then takes its name.
     """
-    (envelopes.repartition("file_name").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", False).partitionBy("file_name").json(folder))
+    spark = envelopes.sparkSession
+    staging = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
+    (envelopes.repartition("file_name").write.option("ignoreNullFields", False)
+     .partitionBy("file_name").json(staging))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    names = hadoop.FileContext.getFileContext(conf)
+    written = hadoop.Path(staging)
+    files = written.getFileSystem(conf).listFiles(written, True)
+    while files.hasNext():
+        part = files.next().getPath()
+        key, _, name = part.getParent().getName().partition("=")
+        if key == "file_name":
+            names.rename(part, hadoop.Path(f"{folder.rstrip('/')}/{unquote(name)}"), replace)
+    written.getFileSystem(conf).delete(written, True)
 
 
 def raw_json_sink(postings: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from hirelens.functions.tagging import extract_skills
 from hirelens.operators.coerce import coerce_job_rows
 from hirelens.operators.clean import clean_postings
+from hirelens.operators.warehouse import Warehouse, load_batch
+from hirelens.schemas import RAW_POSTING
 from hirelens.sources import csv_snapshot
 from hirelens.sources.board_pages import parse, text
 from hirelens.sources.raw_json import parse_envelopes, read_run_folder, scan_run_files
@@ -69,3 +71,11 @@ def test_file_names_with_spaces(spark, tmp_path):
 
 def test_deeply_nested_page():
     assert text(parse("<b>" * 5000 + "deep")) == "deep"
+
+
+def test_run_ids_with_signs(spark, work_dir):
+    wh = Warehouse.create(spark, work_dir)
+    raw = spark.createDataFrame([("f", 0, "linkedin", "Data Analyst", "c", "x", "", "", "SQL", "", "q", "l",
+                                  "2024-05-06T07:08:09")], RAW_POSTING)
+    load_batch(wh, coerce_job_rows(clean_postings(raw)), "a/b:c%20d")
+    assert wh.own("jobs", "a/b:c%20d").count() == 1

@@ -1,8 +1,10 @@
+import datetime as dt
 import os
 
 import pytest
 
 from hirelens.operators import clean as C
+from hirelens.plans import overview as O
 from hirelens.plans import skills as SK
 
 
@@ -71,7 +73,7 @@ def test_skills_by_roles_pivot(warehouse):
 @pytest.mark.parametrize("distinct", [1, 7, 99, 5000])
 def test_approx_distinct_counts(spark, distinct):
     from pyspark.sql import functions as F
-    from hirelens.plans import overview as O
+
     ids = spark.range(0, 20000)
     # '' is one of the values; NULL rows do not count.
     company = (F.when(F.col("id") % distinct == 0, F.lit(""))
@@ -118,7 +120,6 @@ def plan_text(df):
 
 
 def test_cleaning_and_reports_stay_in_the_jvm(spark, data_dir):
-    from hirelens.plans import overview as O
     folder = os.path.join(data_dir, "sf0.01")
     raw = spark.read.parquet(f"{folder}/raw_postings.parquet")
     jobs = spark.read.parquet(f"{folder}/warehouse_jobs.parquet")
@@ -135,8 +136,15 @@ def test_cleaning_and_reports_stay_in_the_jvm(spark, data_dir):
         assert not any(node in text for node in PYTHON_NODES), text[:500]
 
 
+def test_date_limits_reach_the_scan(spark, data_dir):
+    jobs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "warehouse_jobs.parquet"))
+    for df in (O.jobs_this_week(jobs, dt.date(2024, 6, 30)),
+               SK.select_jobs(jobs, "2024-01-01", "2024-09-30")):
+        pushed = [line for line in plan_text(df).splitlines() if "PushedFilters" in line]
+        assert pushed and all("GreaterThanOrEqual(scraped_at" in x and "LessThan(scraped_at" in x for x in pushed)
+
+
 def test_reports_do_not_read_descriptions(spark, data_dir):
-    from hirelens.plans import overview as O
     folder = os.path.join(data_dir, "sf0.01")
     jobs = spark.read.parquet(f"{folder}/warehouse_jobs.parquet")
     links = spark.read.parquet(f"{folder}/warehouse_job_skills.parquet")

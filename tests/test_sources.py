@@ -87,7 +87,10 @@ def test_raw_conform_keeps_rows_and_fills_missing(spark, data_dir):
 
 def test_raw_json_sink_round_trip(spark, data_dir, work_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "odd", "raw_postings.parquet"))
+    rj.raw_json_sink(raw, work_dir)
     summary = rj.raw_json_sink(raw, work_dir)
+    names = {r.file_name for r in raw.select("file_name").distinct().collect()}
+    assert {n for n in os.listdir(work_dir.removeprefix("file:")) if n[0] != "."} == names
     back, quarantine = rj.raw_dir_scan(rj.read_run_folder(spark, work_dir))
     assert quarantine.count() == 0
     assert sorted(map(tuple, back.drop("arrival").collect())) == \
