@@ -1,10 +1,12 @@
 """Packs documents into training sequences next to their lexical neighbours.
 
-Documents are tokenised, dealt to shards of bounded size by a key that similar
-documents tend to share, and indexed in each shard by BM25 over token ids.  A
-seed document queries its shard's index, and its unused neighbours fill the
-window greedily.  A document cut at the end of a window seeds the next one.  Term
-statistics cover all documents.
+Documents are tokenised, dealt to shards of bounded size by topic, and indexed in
+each shard by BM25 over token ids.  Topics are the leaves of a tree that halves
+the documents again and again by the terms in which they differ most, so
+documents that share many telling terms mostly share a shard.  A seed document
+queries its shard's index with all its terms, and its unused neighbours fill the
+window greedily.  A document cut at the end of a window seeds the next one.  The
+index's term statistics cover all documents.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from hirelens.llm.words import mix
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 SHARD_TOKENS = 3_000_000
-QUERY_TERMS = 12
+TOPIC_AXES = 64
+LEAF_DOCUMENTS = 8
+COMMON_SHARE = 8
 K1, B = 1.2, 0.75
 CACHE_PIECES = 1_000_000
 
@@ -101,23 +105,80 @@ def _tokenizer(path: str) -> PieceTokenizer:
     return _TOKENIZERS[path]
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, ids, n_tokens, topic) of each document, with an end id after its text.
+class TopicTree:
+    """Numbers documents so that those with many telling terms in common get close numbers.
 
-    topic is the least hash of its longer words' tokens, which similar documents
-    tend to share.
+    A document is the sum of a random vector for each of its terms, longer for
+    rare terms.  Every node of the tree halves its documents along the direction
+    in which they spread most.
     """
+
+    def __init__(self, idf: np.ndarray):
+        self.idf = idf
+        self.table: np.ndarray | None = None
+        self.axes, self.cuts = np.zeros((0, TOPIC_AXES), np.float32), np.zeros(0, np.float32)
+
+    def vector(self, ids: np.ndarray) -> np.ndarray:
+        if self.table is None:
+            codes = mix(mix(np.arange(1, len(self.idf) + 1, dtype=np.uint64)))
+            signs = codes[:, None] >> np.arange(TOPIC_AXES, dtype=np.uint64) & np.uint64(1)
+            self.table = (signs.astype(np.float32) * 2 - 1) * self.idf[:, None]
+        terms, n = np.unique(ids, return_counts=True)
+        total = (n / (n + K1)).astype(np.float32) @ self.table[np.minimum(terms, len(self.idf) - 1)]
+        return total / max(float(np.linalg.norm(total)), 1e-9)
+
+    def grow(self, vectors: np.ndarray) -> None:
+        depth = max(0, (len(vectors) // LEAF_DOCUMENTS).bit_length() - 1)
+        self.axes = np.zeros(((1 << depth) - 1, TOPIC_AXES), np.float32)
+        self.cuts = np.zeros(len(self.axes), np.float32)
+        parts = [vectors]
+        for node in range(len(self.axes)):  # node i has the children 2i+1 and 2i+2
+            part, parts[node] = parts[node], vectors[:0]
+            along = np.zeros(len(part))
+            if len(part) > 1:
+                self.axes[node] = np.linalg.eigh(np.cov(part, rowvar=False))[1][:, -1]
+                along = part @ self.axes[node]
+                self.cuts[node] = np.median(along)
+            parts += [part[along <= self.cuts[node]], part[along > self.cuts[node]]]
+
+    def topics(self, vectors: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(vectors), dtype=np.int64)
+        for _ in range(len(self.axes).bit_length()):
+            node = 2 * node + 1 + ((vectors * self.axes[node]).sum(axis=1) > self.cuts[node])
+        return node
+
+
+def topic_tree(docs: DataFrame, tokenizer_path: str) -> TopicTree:
+    """A tree grown on one document in a hundred, and some more of a small table."""
+    n_docs = docs.count()
+    wanted = min(200_000, 2000 + n_docs // 100)
+    some = docs.sample(min(1.0, wanted / max(n_docs, 1)), seed=1)
+    some = stored(tokenized(some, tokenizer_path, TopicTree(np.ones(1, np.float32))), "topic-sample")
+    tree = TopicTree(inverse_frequency(some, some.count()))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = [tree.vector(_wide(x)).tobytes() for x in batch["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(vectors, pa.binary())], names=["vector"])
+
+    rows = some.select("ids").mapInArrow(place, "vector binary").collect()
+    vectors = np.frombuffer(b"".join(bytes(r["vector"]) for r in rows), np.float32).reshape(-1, TOPIC_AXES)
+    grown = TopicTree(tree.idf)
+    grown.grow(vectors)
+    return grown
+
+
+def tokenized(docs: DataFrame, tokenizer_path: str, tree: TopicTree) -> DataFrame:
+    """(doc_id, ids, n_tokens, topic) of each document, with an end id after its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(tokenizer_path), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 ids = [x + end for x in tokenizer.encode([t or "" for t in part["text"].to_pylist()])]
-                topics = []
-                for x in ids:
-                    x = np.frombuffer(x, "<u4").astype(np.uint64)
-                    pairs = x[1:] * np.uint64(1 << 32) + x[:-1]
-                    topics.append(int(mix(pairs).min() >> np.uint64(1)) if len(pairs) else 0)
+                topics = np.zeros(len(ids), dtype=np.int64)
+                if len(tree.axes):
+                    topics = tree.topics(np.array([tree.vector(np.frombuffer(x, "<u4")) for x in ids]))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([_narrow(x) for x in ids], pa.binary()),
                      pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(topics, pa.int64())],
@@ -149,36 +210,56 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["id", "n"])
 
 
+def inverse_frequency(tokens: DataFrame, n_docs: int) -> np.ndarray:
+    """BM25's weight of each token id by the number of documents that hold it."""
+    held = tokens.select("ids").mapInArrow(_holders, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = held.collect()  # one row per vocabulary entry
+    idf = np.full(max([r["id"] for r in rows], default=0) + 2, math.log(2 * n_docs + 2), dtype=np.float32)
+    for r in rows:
+        idf[r["id"]] = math.log(1 + (n_docs - r["n"] + 0.5) / (r["n"] + 0.5))
+    return idf
+
+
 class ShardIndex:
-    """BM25 postings of one shard's documents."""
+    """BM25 index of one shard's documents.
+
+    Terms that many of them hold have a dense row of weights, the others a list
+    of postings.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float):
-        self.idf, self.free = idf, np.ones(len(docs), dtype=bool)
+        self.free = np.ones(len(docs), dtype=bool)
         terms, owners, weights = [], [], []
-        self.terms: list[np.ndarray] = []
         for i, ids in enumerate(docs):
             distinct, n = np.unique(ids, return_counts=True)
             terms.append(distinct)
             owners.append(np.full(len(distinct), i, dtype=np.int32))
-            weights.append((n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / mean))).astype(np.float32))
-            rare = np.argsort(-idf[distinct], kind="stable")[:QUERY_TERMS]
-            self.terms.append(distinct[rare])
-        terms = np.concatenate(terms)
-        order = np.argsort(terms, kind="stable")
+            weights.append((idf[distinct] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / mean))).astype(np.float32))
+        self.terms = terms
+        every = np.concatenate(terms)
+        order = np.argsort(every, kind="stable")
         self.owners, self.weights = np.concatenate(owners)[order], np.concatenate(weights)[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+        self.starts = np.searchsorted(every[order], np.arange(len(idf) + 1))
+        common = np.flatnonzero(np.diff(self.starts) * COMMON_SHARE > len(docs))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(docs)), dtype=np.float32)
+        for row, term in enumerate(common.tolist()):
+            a, b = self.starts[term], self.starts[term + 1]
+            self.dense[row, self.owners[a:b]] = self.weights[a:b]
 
     def neighbours(self, seed: int) -> Iterator[int]:
-        """Unused documents that share the seed's rarest terms, best first."""
-        found, scores = [], []
-        for term in self.terms[seed].tolist():
-            a, b = self.starts[term], self.starts[term + 1]
-            free = self.free[self.owners[a:b]]
-            found.append(self.owners[a:b][free])
-            scores.append(self.weights[a:b][free] * self.idf[term])
-        owners, index = np.unique(np.concatenate(found), return_inverse=True)
-        total = np.bincount(index, np.concatenate(scores), minlength=len(owners))
-        yield from owners[np.argsort(-total, kind="stable")].tolist()
+        """Unused documents that share a term with the seed, best first."""
+        rows = self.row[self.terms[seed]]
+        asked = np.zeros(len(self.dense), dtype=np.float32)
+        asked[rows[rows >= 0]] = 1
+        total = asked @ self.dense
+        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.terms[seed][rows < 0].tolist()]
+        if spans:
+            total = total + np.bincount(np.concatenate([self.owners[s] for s in spans]),
+                                        np.concatenate([self.weights[s] for s in spans]), minlength=len(total))
+        found = np.flatnonzero(self.free & (total > 0))
+        yield from found[np.argsort(-total[found], kind="stable")].tolist()
 
 
 def reading_order(docs: list[np.ndarray], idf: np.ndarray, mean: float, window: int) -> list[int]:
@@ -229,14 +310,10 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = SEQUENCE_TOKENS,
     sequences whose lengths are powers of two, which need no padding.  A null or
     empty text is its end id alone.
     """
-    tokens = stored(tokenized(docs, tokenizer_path), "tokens")
+    tokens = stored(tokenized(docs, tokenizer_path, topic_tree(docs, tokenizer_path)), "tokens")
     size = tokens.agg(F.count("*").alias("n"), F.sum("n_tokens").alias("total")).first()
     n_docs, total = size["n"], size["total"] or 0
-    held = tokens.select("ids").mapInArrow(_holders, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    rows = held.collect()  # one row per vocabulary entry
-    idf = np.zeros(max([r["id"] for r in rows], default=0) + 1, dtype=np.float32)
-    for r in rows:
-        idf[r["id"]] = math.log(1 + (n_docs - r["n"] + 0.5) / (r["n"] + 0.5))
+    idf = inverse_frequency(tokens, n_docs)
     mean = total / max(n_docs, 1)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from hirelens.llm.packing import PieceTokenizer, pack, window_ends
+from hirelens.llm.packing import PieceTokenizer, ShardIndex, pack, window_ends
 from tests.llm.rows import doc, prose, table
 
 
@@ -70,6 +70,29 @@ def test_similar_documents_share_sequences(spark, vocabulary):
     assert sum(map(len, groups.values())) / len(groups) < 2.5
 
 
+def test_similar_documents_share_sequences_across_many_shards(spark, vocabulary):
+    rng = random.Random(12)
+    words = sorted(w[1:] for w in tokenizer(vocabulary).get_vocab() if w[0] == "Ġ" and w[1:].isascii() and w[1:].isalpha())
+    rng.shuffle(words)
+    rows = [doc(i, " ".join(rng.choices(words[i % 32 * 200:][:200], k=400))) for i in range(320)]
+    groups, lengths = defaultdict(set), defaultdict(int)
+    for p in pack(table(spark, rows), vocabulary, shard_tokens=16_000).collect():
+        groups[p.sequence_id].add(p.doc_id % 32)
+        lengths[p.sequence_id] += p.length
+    assert len({sequence >> 32 for sequence in groups}) > 4
+    full = [len(groups[sequence]) for sequence, n in lengths.items() if n == 2048]
+    assert sum(full) / len(full) < 3
+
+
+def test_neighbours_are_ranked_by_all_shared_terms():
+    rare, shared = np.arange(100, 120), np.arange(20)
+    docs = [np.concatenate([rare, shared]), np.concatenate([shared, np.arange(200, 220)]),
+            np.arange(300, 340), np.concatenate([shared[:3], np.arange(400, 437)])]
+    idf = np.ones(500, dtype=np.float32)
+    idf[rare] = 2
+    assert list(ShardIndex(docs, idf, 40.0).neighbours(0))[1:] == [1, 3]
+
+
 def test_odd_tables(spark, vocabulary):
     assert pack(table(spark, []), vocabulary).count() == 0
     found = pack(table(spark, [doc(None, None), doc(3, "a"), doc(3, "a")]), vocabulary).collect()
