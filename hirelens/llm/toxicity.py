@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,7 +29,6 @@ LEXICON_SIZE = 5_000
 STEM_LETTERS = range(3, 11)
 WORD_LETTERS = range(3, 25)
 WHOLE = "$"
-FUZZY_LETTERS = 5
 MIN_WEIGHT = 2.0
 QUOTED = 0.3
 QUOTE_WINDOW = 80
@@ -59,49 +58,73 @@ def log_odds(toxic: float, clean: float, all_toxic: int, all_clean: int) -> floa
     return math.log((toxic + 0.5) / (all_toxic + 1)) - math.log((clean + 0.5) / (all_clean + 1))
 
 
+def trie_of(entries: Iterable[str]) -> dict:
+    """A trie of dicts; key ``None`` of a node holds its term."""
+    trie: dict = {}
+    for term in entries:
+        node = trie
+        for letter in term:
+            node = node.setdefault(letter, {})
+        node[None] = term
+    return trie
+
+
 @dataclass
 class Lexicon:
-    """Weighted terms as a trie of dicts; key ``None`` of a node holds its term."""
+    """Weighted terms, and what a misspelling of each tells once that is learned."""
 
     exact: dict[str, float]
     fuzzy: dict[str, float] = field(default_factory=dict)
-    trie: dict = field(default_factory=dict)
 
     def __post_init__(self):
-        for term in self.exact:
-            node = self.trie
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[None] = term
-
-    def near(self, word: str) -> tuple[str, int] | None:
-        """The heaviest term that ``word`` begins with or equals, and its edits (0 or 1).
+        self.trie = trie_of(self.exact)
+        self.loose = trie_of(t for t, w in self.fuzzy.items() if w > 0) if self.fuzzy else self.trie
+
+    def held(self, word: str) -> str | None:
+        """The heaviest term that ``word`` begins with or equals."""
+        node, found = self.trie, []
+        for letter in word + WHOLE:
+            node = node.get(letter)
+            if node is None:
+                break
+            if None in node:
+                found.append(node[None])
+        return max(found, key=lambda t: (self.exact[t], t), default=None)
+
+    def misspelled(self, word: str) -> set[str]:
+        """Terms that ``word`` begins with or equals after one edit at any place.
 
         Runs the automaton's states (trie node, letters read, edits left) over
         the trie.  A whole-word term must use up the word.
         """
         word += WHOLE
-        best: tuple[int, float, str] | None = None
-        states = [(self.trie, 0, 1)]
+        found, states = set(), [(self.loose, 0, 1)]
         while states:
             node, at, left = states.pop()
-            term = node.get(None)
-            if term is not None and (left or len(term) >= FUZZY_LETTERS + term.endswith(WHOLE)):
-                found = (left, self.exact[term], term)
-                best = max(best, found) if best else found
+            if not left and None in node:
+                found.add(node[None])
             letter = word[at] if at < len(word) else None
-            if letter in node and letter is not None:
+            if letter is not None and letter in node:
                 states.append((node[letter], at + 1, left))
-            if left and at:  # the first letter is always right
+            if left:
+                inside = letter is not None and letter != WHOLE
                 for other, child in node.items():
                     if other is None or other == WHOLE:
                         continue
                     states.append((child, at, 0))
-                    if letter is not None and letter != WHOLE and other != letter:
+                    if inside and other != letter:
                         states.append((child, at + 1, 0))
-                if letter is not None and letter != WHOLE:
+                if inside:
                     states.append((node, at + 1, 0))
-        return (best[2], 1 - best[0]) if best else None
+        return found
+
+    def near(self, word: str) -> tuple[str, int] | None:
+        """The heaviest term in ``word`` and its edits: 0, or 1 if no term is spelled right."""
+        term = self.held(word)
+        if term is not None:
+            return term, 0
+        found = self.misspelled(word)
+        return (max(found, key=lambda t: (self.fuzzy.get(t, self.exact[t]), t)), 1) if found else None
 
     def weight(self, hit: tuple[str, int] | None) -> float:
         if hit is None:
@@ -133,7 +156,7 @@ class Finder:
                 for value, i in zip(hashes[new].tolist(), at[new].tolist()):
                     word = plain(whole[words.start[i]:words.end[i]].decode("utf-8", "replace"))
                     hit = self.lexicon.near(word) if word else None
-                    if hit and (hit[1] == 0 or self.lexicon.fuzzy.get(hit[0], 1.0) > 0):
+                    if hit:
                         self.hits[value] = hit
                 self.known = np.sort(np.concatenate([self.known, hashes[new]]))
             marked = np.fromiter(self.hits, np.uint64, len(self.hits))
@@ -260,7 +283,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
             .orderBy(F.desc(F.col("toxic") * odds), "term").limit(4 * LEXICON_SIZE).collect())
     chosen = choose_terms({r["term"]: (r["toxic"], r["clean"]) for r in rows}, toxic, clean)
     model = ToxicityModel(Lexicon(chosen), np.zeros(4))
-    model.lexicon.fuzzy = _fuzzy_weights(learn, model.lexicon, toxic, clean)
+    model.lexicon = Lexicon(chosen, _fuzzy_weights(learn, model.lexicon, toxic, clean))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(model.lexicon)
@@ -279,13 +302,24 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
 
 def _fuzzy_weights(docs: DataFrame, lexicon: Lexicon, toxic: int, clean: int) -> dict[str, float]:
     """For each term, what a word one edit away tells.  Words that clean documents use
-    lower it; a term never seen misspelled keeps most of its own weight."""
+    lower it; a term that has none of them nearby keeps most of its own weight."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder, counts = Finder(lexicon), Counter()
+        counts: Counter = Counter()
+        near: dict[str, set[str]] = {}
         for batch in batches:
+            raw, offsets = text_bytes(batch["text"])
             labels = batch["toxic"].to_pylist()
-            near = {(row, hit[0]) for row, _, _, hit in finder.find(*text_bytes(batch["text"])) if hit[1]}
-            counts.update((term, labels[row]) for row, term in near)
+            for a, b in chunks(offsets):
+                words = hash_words(raw, offsets[a:b + 1], NOT_WORD)
+                if not len(words.hash):
+                    continue
+                index, strings = distinct(words, raw[:offsets[b]], offsets[a])
+                strings = [plain(w) for w in strings]
+                for word in set(strings) - near.keys():
+                    near[word] = lexicon.misspelled(word) if word and lexicon.held(word) is None else set()
+                for row in range(b - a):
+                    held = set(index[words.first[row]:words.first[row + 1]].tolist())
+                    counts.update((t, labels[a + row]) for t in set().union(*(near[strings[i]] for i in held)))
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.int32()),
              pa.array(list(counts.values()), pa.int64())], names=["term", "toxic", "n"])
@@ -296,10 +330,10 @@ def _fuzzy_weights(docs: DataFrame, lexicon: Lexicon, toxic: int, clean: int) ->
         seen[r["term"]][r["toxic"]] += r["n"]
     weights = {}
     for term, (in_clean, in_toxic) in seen.items():
-        if in_clean + in_toxic == 0:
-            weights[term] = 0.7 * lexicon.exact[term]
+        found = log_odds(in_toxic, in_clean, toxic, clean)
+        if in_clean == 0:
+            weights[term] = max(found, 0.7 * lexicon.exact[term])
         else:
-            found = log_odds(in_toxic, in_clean, toxic, clean)
             weights[term] = found if found >= MIN_WEIGHT else 0.0
     return weights
 

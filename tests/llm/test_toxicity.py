@@ -49,15 +49,27 @@ def distance(a, b):
 
 def test_automaton_equals_edit_distance():
     rng = random.Random(6)
-    terms = ["".join(rng.choices("ab", k=rng.randint(5, 7))) for _ in range(12)]
+    terms = ["".join(rng.choices("ab", k=rng.randint(3, 7))) for _ in range(12)]
     lexicon = Lexicon({t + "$": 1.0 for t in terms})
     for _ in range(2000):
-        word = "".join(rng.choices("abc", k=rng.randint(4, 8)))
-        least = min((distance(word, t) for t in terms if t[0] == word[0]), default=9)
+        word = "".join(rng.choices("abc", k=rng.randint(2, 8)))
+        least = min(distance(word, t) for t in terms)
         hit = lexicon.near(word)
         assert (hit[1] if hit else None) == (least if least < 2 else None), (word, terms, hit)
 
 
+def test_short_terms_and_first_letters_may_be_misspelled(spark):
+    rng = random.Random(7)
+    rows, labels = labelled(rng, 400)
+    rows = [(i, text.replace("grumpolt", "zulk"), *rest) for i, text, *rest in rows]
+    model = fit(table(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    clean = prose(rng, 80)
+    cases = [clean, f"{clean} zolk zulkk {clean} zuk", f"{clean} bexnarg {clean} tratskul exnarg"]
+    found = [r.score for r in score(table(spark, [doc(i, t) for i, t in enumerate(cases)]).coalesce(1),
+                                    model, ["doc_id"]).orderBy("doc_id").collect()]
+    assert found[0] < REJECT <= min(found[1:])
+
+
 def test_nothing_to_learn_from(spark):
     docs = table(spark, [doc(1, "text"), doc(2, None)])
     assert fit(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int")) is None
