@@ -37,6 +37,7 @@ CLASSES = (
 ASSIGN = re.compile(rb"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
                     rb"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
+JOINTS = b"+/_.=-"
 
 # Long strings that are no secrets.
 ALLOWED = re.compile(
@@ -96,19 +97,36 @@ def entropy_spans(run: bytes, limit: float, window: int = WINDOW) -> list[tuple[
     return [(a, b) for a, b in spans]
 
 
-def high_entropy(candidate: bytes) -> list[tuple[int, int]]:
-    """Spans of high entropy in a candidate, by the first character class that finds any."""
+def uncovered(candidate: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges of at least a window outside ``spans``, without the signs that join them to a span."""
+    out, at = [], 0
+    for start, end in [*sorted(spans), (len(candidate), len(candidate))]:
+        a, b = at, start
+        while a and a < b and candidate[a] in JOINTS:
+            a += 1
+        while b < len(candidate) and a < b and candidate[b - 1] in JOINTS:
+            b -= 1
+        if b - a >= WINDOW:
+            out.append((a, b))
+        at = max(at, end)
+    return out
+
+
+def high_entropy(candidate: bytes, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of high entropy in a candidate outside its ``known`` spans.
+
+    Each character class searches what the classes before it left.
+    """
     if ALLOWED.fullmatch(candidate):
         return []
+    found: list[tuple[int, int]] = []
     for _, letters, limit in CLASSES:
-        found = []
-        for run in letters.finditer(candidate):
-            text = run.group()
-            if len(text) >= WINDOW and not ALLOWED.fullmatch(text):
-                found += [(run.start() + a, run.start() + b) for a, b in entropy_spans(text, limit)]
-        if found:
-            return found
-    return []
+        for start, end in uncovered(candidate, known + found):
+            for run in letters.finditer(candidate, start, end):
+                text = run.group()
+                if len(text) >= WINDOW and not ALLOWED.fullmatch(text):
+                    found += [(run.start() + a, run.start() + b) for a, b in entropy_spans(text, limit)]
+    return found
 
 
 def find_spans(raw: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int, int, int]]]:
@@ -132,11 +150,10 @@ def find_spans(raw: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int, int
                            if len(m.group()) >= ACCESS_LETTERS]
     for a, b in long_runs(raw, offsets, _TOKEN, WINDOW):
         row = row_of(a)
-        known = [(x, y) for x, y, _ in found[row]]
-        for x, y in high_entropy(raw[a:b].tobytes()):
-            x, y = x + a - base[row], y + a - base[row]
-            if not any(x < end and start < y for start, end in known):
-                found[row].append((x, y, 3))
+        shift = a - base[row]
+        known = [(max(x - shift, 0), min(y - shift, b - a)) for x, y, _ in found[row]
+                 if x - shift < b - a and y > shift]
+        found[row] += [(x + shift, y + shift, 3) for x, y in high_entropy(raw[a:b].tobytes(), known)]
     return [sorted(spans, key=lambda s: (s[0], s[2])) for spans in found]
 
 
