@@ -1,6 +1,7 @@
 """Finds benchmark items that occur in documents.
 
-Every item is compared with document windows of its own length in words.  SimHash
+Every item is compared with document windows of its own length in words; a
+shorter document is one window.  SimHash
 fingerprints of the windows are looked up in a multi-index: the fingerprint is
 cut into blocks, and two fingerprints within the radius agree in some block up
 to a few bits, so no near fingerprint is missed.  Candidates are then verified
@@ -101,9 +102,7 @@ class ItemBlock:
         mine = np.flatnonzero(self.k == k)
         for length in np.unique(self.length[mine]).tolist():
             items = mine[self.length[mine] == length]
-            n = length - k + 1
-            if len(hashes) < n:
-                continue
+            n = min(length - k + 1, len(hashes))
             # Starts of windows that hold a known shingle.
             starts = np.unique(np.clip((hits[:, None] - np.arange(n)).ravel(), 0, len(hashes) - n))
             for part in np.array_split(starts, max(1, len(starts) // 4096)):

@@ -21,3 +21,13 @@ def test_passages_are_found_whatever_surrounds_them(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 4, 5, 6]
     assert contaminated(table(spark, rows), benchmark.limit(0)).count() == 0
     assert contaminated(table(spark, []), benchmark).count() == 0
+
+
+def test_an_item_without_its_last_words_is_found(spark):
+    rng = random.Random(9)
+    item = prose(rng, 40)
+    benchmark = spark.createDataFrame([(1, item), (2, prose(rng, 60))], "item_id long, text string")
+    docs = table(spark, [doc(1, " ".join(item.split()[:38])), doc(2, " ".join(item.split()[:25])), doc(3, "w1 w2")])
+    found = contaminated(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, round(r.similarity, 4)) for r in found] == [(1, 1, round(34 / 36, 4))]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [2, 3]
