@@ -25,7 +25,6 @@ from hirelens.llm.words import CHUNK_BYTES, NOT_LETTER, chunks, distinct, hash_w
 
 ORDER = 4
 FIT_DOCUMENTS = 20_000
-FIT_GRAMS = 400_000
 DISCOUNT = 0.75
 UNKNOWN = "und"
 
@@ -185,13 +184,12 @@ def _sorted_table(values: dict[str, np.ndarray], n: int,
     return hashes[order], np.log(np.array(list(values.values()))[order]).astype(np.float32)
 
 
-def fit(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS,
-        fit_grams: int = FIT_GRAMS) -> LanguageModels | None:
+def fit(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageModels | None:
     """Models of the languages that ``docs`` (text, lang) name, or None if they name none.
 
     At most about ``fit_documents`` documents are counted, spread evenly over the
-    languages, and the ``fit_grams`` most frequent n-grams are kept.  A tenth of
-    the documents sets the temperature and the limit instead.
+    languages, with all their n-grams.  A tenth of the documents sets the temperature
+    and the limit instead.
     """
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -205,7 +203,7 @@ def fit(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS,
                     .where("part < 1"), "language-sample")
     counted = (sample.where("part >= 0.1").mapInArrow(_count_grams, "lang string, gram string, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    rows = counted.orderBy(F.desc("n"), "lang", "gram").limit(fit_grams).collect()
+    rows = counted.collect()
     if not rows:
         return None
     models = build_models([(r["lang"], r["gram"], r["n"]) for r in rows])

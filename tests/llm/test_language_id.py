@@ -25,6 +25,21 @@ def test_held_out_documents_get_their_language(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_a_rare_language_keeps_its_model_beside_large_ones(spark):
+    rng = random.Random(5)
+    letters = {"aa": range(0x4E00, 0x6E00), "bb": range(0xAC00, 0xCC00), "zz": range(0x3400, 0x3600)}
+
+    def random_text(lang, size):
+        return "".join(map(chr, rng.choices(letters[lang], k=size)))
+
+    rows = [doc(i, random_text(lang, 9000), lang) for i, lang in enumerate(["aa", "bb"] * 30)]
+    rows += [doc(100 + i, random_text("zz", 300), "zz") for i in range(8)]
+    models = fit(table(spark, rows))
+    assert models.languages == ["aa", "bb", "zz"]
+    found = identify(table(spark, [doc(1, random_text("zz", 300))]), models, ["doc_id"]).first()
+    assert found.lang_pred == "zz"
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     docs = table(spark, [doc(1, "some text", None)])
     assert fit(docs) is None
