@@ -162,5 +162,5 @@ def replay_files(wh: Warehouse, raw: DataFrame, load_time: dt.datetime | None =
     """
     names = raw.select("file_name").distinct().agg(
         F.count("*"), F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()
-    group = f"replay-{names[0]}-{(names[1] or 0) % (1 << 64):x}"
+    group = f"replay-{names[0]}-{int(names[1] or 0) % (1 << 64):x}"
     return load_files(wh, raw, (), load_time, group=group).drop("file_name")

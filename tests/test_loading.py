@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import clean as C
 from hirelens.operators.coerce import coerce_job_rows
-from hirelens.operators.replay import load_files
+from hirelens.operators.replay import load_files, replay_files
 from hirelens.operators.warehouse import Warehouse, constraint_audit, load_batch, skills_of_load
 from hirelens.plans.skills import links_of_postings
 from hirelens.schemas import RAW_POSTING
@@ -131,6 +131,19 @@ def test_file_replay_equals_sequential_loads(spark, work_dir):
     assert sum(c[1] for c in counts) == C.clean_postings(raw).count()
 
 
+def test_replays_of_other_files_keep_each_other(spark, work_dir):
+    wh = Warehouse.create(spark, work_dir)
+    later = [("b.json", 0, *sample_rows()[0][2:]),
+             ("b.json", 1, "indeed", "Data Architect", "Nordlys", "Pune", "", "", "SQL", "", "", "", "")]
+    first = replay_files(wh, sample(spark), LOAD_TIME).collect()
+    second = replay_files(wh, spark.createDataFrame(later, RAW_POSTING), LOAD_TIME).collect()
+    assert [(r["run_id"], r["inserted"], r["skipped"], r["jobs_total"]) for r in first + second] == [
+        ("a", 2, 0, 2), ("b", 1, 1, 3)]
+    before = snapshot(wh)
+    assert replay_files(wh, sample(spark), LOAD_TIME).count() == 1
+    assert snapshot(wh) == before
+
+
 def test_file_order_decides_the_inserting_file(spark, work_dir):
     raw = files_sample(spark)
     arrival = spark.createDataFrame([("a.json", 2), ("b.json", 1), ("c.json", 3)],
