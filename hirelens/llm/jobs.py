@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, packing, quality, secrets, suffix_dedup, toxicity
+from hirelens.llm import bpe_tree, decontaminate, exact_dedup, hash_ring, jaccard_join, language_id, packing, prefix_trie, quality, secrets, suffix_dedup, toxicity, zone_clusters
 from hirelens.llm.columns import in_part
 from hirelens.sources.tables import TableFolder
 
@@ -78,3 +78,26 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = tables.read("documents")
     model = quality.fit(docs, tables.read("labels").where(~in_part("doc_id", 4, 3)))
     return quality.score(docs, model)
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens in a word-based BPE vocabulary, and the text they give, as digests.
+
+    The vocabulary file is in the folder that TOKENIZER_DIR names.
+    """
+    coded = bpe_tree.encode(TableFolder(spark, tables_dir).read("documents"),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ["doc_id"])
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every beginning that conversations share, once each has branched off an earlier one."""
+    turns = prefix_trie.turn_sequences(TableFolder(spark, tables_dir).read("conversations"))
+    return prefix_trie.prefix_nodes(prefix_trie.branch_off(turns))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding, after ten rounds of exact k-means."""
+    return zone_clusters.cluster(TableFolder(spark, tables_dir).read("embeddings"))
