@@ -18,7 +18,8 @@ COERCED_COLUMNS = [
 ]
 
 
-def _money(col: Column) -> Column:
+def money(col: Column) -> Column:
+    """An amount as the warehouse keeps it; NULL for NaN or more than 13 integer digits."""
     return F.when(F.isnan(col), None).otherwise(col.try_cast(MONEY))
 
 
@@ -26,6 +27,11 @@ def _time(load_time: dt.datetime | None) -> Column:
     return F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
 
 
+def scrape_time(text: Column) -> Column:
+    """A scrape's ISO text as a UTC timestamp; NULL where it isn't one."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), text.try_cast("timestamp"))
+
+
 def coerce_job_rows(clean: DataFrame, load_time: dt.datetime | None = None,
                     keep: tuple[str, ...] = ("file_name", "pos")) -> DataFrame:
     """Decimal salaries (NULL for NaN or over 13 integer digits), strict
@@ -37,13 +43,13 @@ def coerce_job_rows(clean: DataFrame, load_time: dt.datetime | None = None,
         "job_id", "source", "title", "title_normalized", "company", "location", "city",
         F.try_to_date(F.substring("date_posted", 1, 10), "yyyy-MM-dd").alias("date_posted"),
         "job_url", "salary_raw",
-        _money(F.col("salary_min")).alias("salary_min"),
-        _money(F.col("salary_max")).alias("salary_max"),
+        money(F.col("salary_min")).alias("salary_min"),
+        money(F.col("salary_max")).alias("salary_max"),
         "salary_currency", "salary_period", "experience_level",
         F.substring("description", 1, DESCRIPTION_MAX_CHARS).alias("description"),
         "search_query", "search_location",
         F.when(scraped.isNull() | (scraped == ""), _time(load_time))
-        .when(scraped.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), scraped.try_cast("timestamp")).alias("scraped_at"),
+        .otherwise(scrape_time(scraped)).alias("scraped_at"),
         "skills",
         *[c for c in keep if c in clean.columns])
     return out

@@ -14,7 +14,8 @@ the caller names a ``group``, which keeps the partition count bounded by
 calls rather than by files.  Rows stored under the call's own partitions are
 left out of the "already stored" side, so a call stopped midway and repeated
 with the same files (and group) recomputes the same rows and ends in the same
-state.  Audit rows are written last.
+state.  One commit makes all of a call's loads visible; if another load was
+committed meanwhile, the new jobs are worked out again.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.ordering import running_offsets
 from hirelens.operators import clean as C
 from hirelens.operators.coerce import coerce_job_rows
+from hirelens.operators.commits import State
 from hirelens.operators.warehouse import PARTITION, Warehouse, _delete
 from hirelens.schemas import JOB_COLUMN_NAMES
 
@@ -46,10 +49,10 @@ def _write_partitions(df: DataFrame, path: str) -> None:
      .partitionBy(PARTITION).parquet(path))
 
 
-def _stored(wh: Warehouse, table: str, files: DataFrame) -> DataFrame:
-    """Rows of ``table`` written by loads other than the call's own."""
-    own = files.select(PARTITION).distinct()
-    return wh.read(table, with_partition=True).join(own, PARTITION, "left_anti")
+def _stored(wh: Warehouse, table: str, state: State, own: list[str]) -> DataFrame:
+    """Rows of ``table`` in ``state`` that loads other than the call's ``own`` have written."""
+    others = replace(state, loads=tuple(x for x in state.loads if x not in set(own)))
+    return wh.read(table, state=others)
 
 
 def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
@@ -91,52 +94,57 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     batches.write.parquet(f"{staging}/batches")
     batches = spark.read.parquet(f"{staging}/batches")
 
-    stored = _stored(wh, "jobs", files).select("job_id")
-    before = stored.count() if running_total else 0
-    # Only the stored ids that the batches hold take part in the anti-join.
-    known = stored.join(batches.select("job_id"), "job_id", "left_semi").distinct()
-    unseen = batches.join(known, "job_id", "left_anti")
-    first = C.keep_first(unseen, ["job_id"], [ORDER])
-    inserted = (coerce_job_rows(C.derive_fields(first), load_time,
-                                keep=("file_name", "run_id", PARTITION, ORDER))
-                .withColumn("created_at", ts))
-    inserted.write.parquet(f"{staging}/inserted")
-    inserted = spark.read.parquet(f"{staging}/inserted")
-
-    _write_partitions(inserted.select(*JOB_COLUMN_NAMES, PARTITION), wh.path("jobs"))
-    links = inserted.select("job_id", F.explode(F.array_distinct("skills")).alias("skill_name"),
-                            PARTITION, ORDER)
-    _write_partitions(links.select("job_id", "skill_name", PARTITION), wh.path("job_skills"))
-    first_seen = (links.groupBy("skill_name")
-                  .agg(F.min_by(F.col(PARTITION), F.col(ORDER)).alias(PARTITION))
-                  .join(_stored(wh, "skills", files).select("skill_name"), "skill_name",
-                        "left_anti"))
-    _write_partitions(first_seen.select("skill_name", F.lit(None).cast("string").alias("category"),
-                                        ts.alias("created_at"), PARTITION), wh.path("skills"))
-
-    totals = batches.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.min_by(F.struct("source", "search_query", "search_location"), F.col("pos")).alias("h"))
-    new = inserted.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("inserted"),
-        F.sum(F.size(F.array_distinct("skills"))).alias("skills_inserted"))
-    stats = (files.join(totals, "file_name", "left").join(new, "file_name", "left")
-             .select("file_name", "run_id", PARTITION, ORDER,
-                     F.coalesce("total", F.lit(0)).cast("long").alias("total"),
-                     F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
-                     F.coalesce("skills_inserted", F.lit(0)).cast("long").alias("skills_inserted"),
-                     *[F.when(F.col("total").isNull(), "").otherwise(F.col(f"h.{field}")).alias(name)
-                       for field, name in (("source", "source"), ("search_query", "query"),
-                                           ("search_location", "location"))]))
-    stats.write.parquet(f"{staging}/stats")
-    stats = spark.read.parquet(f"{staging}/stats")
-    _write_partitions(
-        stats.select("run_id", "source", "query", "location",
-                     F.col("total").cast("int").alias("total_scraped"),
-                     F.col("inserted").cast("int").alias("inserted"),
-                     (F.col("total") - F.col("inserted")).cast("int").alias("skipped"),
-                     ts.alias("ran_at"), PARTITION),
-        wh.path("scrape_runs"))
+    own = [r[0] for r in files.select(PARTITION).distinct().collect()]
+    while True:
+        state = wh.state()
+        stored = _stored(wh, "jobs", state, own).select("job_id")
+        before = stored.count() if running_total else 0
+        # Only the stored ids that the batches hold take part in the anti-join.
+        known = stored.join(batches.select("job_id"), "job_id", "left_semi").distinct()
+        unseen = batches.join(known, "job_id", "left_anti")
+        first = C.keep_first(unseen, ["job_id"], [ORDER])
+        inserted = (coerce_job_rows(C.derive_fields(first), load_time,
+                                    keep=("file_name", "run_id", PARTITION, ORDER))
+                    .withColumn("created_at", ts))
+        inserted.write.parquet(f"{staging}/inserted-{state.number}")
+        inserted = spark.read.parquet(f"{staging}/inserted-{state.number}")
+
+        _write_partitions(inserted.select(*JOB_COLUMN_NAMES, PARTITION), wh.path("jobs", state))
+        links = inserted.select("job_id", F.explode(F.array_distinct("skills")).alias("skill_name"),
+                                PARTITION, ORDER)
+        _write_partitions(links.select("job_id", "skill_name", PARTITION), wh.path("job_skills", state))
+        first_seen = (links.groupBy("skill_name")
+                      .agg(F.min_by(F.col(PARTITION), F.col(ORDER)).alias(PARTITION))
+                      .join(_stored(wh, "skills", state, own).select("skill_name"), "skill_name",
+                            "left_anti"))
+        _write_partitions(first_seen.select("skill_name", F.lit(None).cast("string").alias("category"),
+                                            ts.alias("created_at"), PARTITION), wh.path("skills", state))
+
+        totals = batches.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("total"),
+            F.min_by(F.struct("source", "search_query", "search_location"), F.col("pos")).alias("h"))
+        new = inserted.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("inserted"),
+            F.sum(F.size(F.array_distinct("skills"))).alias("skills_inserted"))
+        stats = (files.join(totals, "file_name", "left").join(new, "file_name", "left")
+                 .select("file_name", "run_id", PARTITION, ORDER,
+                         F.coalesce("total", F.lit(0)).cast("long").alias("total"),
+                         F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
+                         F.coalesce("skills_inserted", F.lit(0)).cast("long").alias("skills_inserted"),
+                         *[F.when(F.col("total").isNull(), "").otherwise(F.col(f"h.{field}")).alias(name)
+                           for field, name in (("source", "source"), ("search_query", "query"),
+                                               ("search_location", "location"))]))
+        stats.write.parquet(f"{staging}/stats-{state.number}")
+        stats = spark.read.parquet(f"{staging}/stats-{state.number}")
+        _write_partitions(
+            stats.select("run_id", "source", "query", "location",
+                         F.col("total").cast("int").alias("total_scraped"),
+                         F.col("inserted").cast("int").alias("inserted"),
+                         (F.col("total") - F.col("inserted")).cast("int").alias("skipped"),
+                         ts.alias("ran_at"), PARTITION),
+            wh.path("scrape_runs", state))
+        if wh.commits.add(state.with_loads(own)):
+            break
 
     counts = ["file_name", "run_id", "inserted",
               (F.col("total") - F.col("inserted")).alias("skipped"), "skills_inserted"]
@@ -147,7 +155,7 @@ def load_files(wh: Warehouse, raw: DataFrame, order_by: Sequence[str] = (),
     else:
         result = stats.select(*counts, ORDER)
     result.write.parquet(f"{staging}/result")
-    for part in ("files", "batches", "inserted", "stats"):
+    for part in ("files", "batches", f"inserted-{state.number}", f"stats-{state.number}"):
         _delete(spark, f"{staging}/{part}")
     return spark.read.parquet(f"{staging}/result").orderBy(ORDER).drop(ORDER)
 

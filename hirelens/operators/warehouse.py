@@ -8,14 +8,18 @@ warehouse):
     job_skills/load_run=<run>/   one row per (job_id, skill_name) link
     skills/load_run=<run>/       skill names in first-seen order of loads
     scrape_runs/load_run=<run>/  one audit row per completed load
-
-A load writes only its own partitions and writes the audit row last, so the
-audit row is the commit marker.  A load stopped midway is rerun with the same
-run id: it recomputes the same new rows (jobs stored by its own partition are
-excluded from the "already stored" side) and replaces its partitions, ending
-with the same tables and counts as an uninterrupted load.  A completed load
-rerun returns its recorded counts and changes nothing.  One writer per
-warehouse at a time.
+    _commits/                    which loads readers see, change by change
+
+A load writes only its own partitions, which nobody reads before the load is
+committed.  A load stopped midway is rerun with the same run id: it computes the
+same new rows and replaces its partitions, ending with the same tables and counts
+as an uninterrupted load.  A completed load rerun returns its recorded counts and
+changes nothing.
+
+Loads may overlap.  One that finds another committed since it began leaves out the
+jobs that the other has stored meanwhile, and commits after it.  A rewrite of all
+jobs (:mod:`hirelens.operators.rewrite`) puts the tables in a folder of their own
+and switches to it with one commit.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.operators.commits import CommitLog, State
 from hirelens.schemas import JOB_COLUMN_NAMES, JOB_SKILLS, JOBS, SCRAPE_RUNS, SKILLS
 
 PARTITION = "load_run"
@@ -53,17 +58,33 @@ class Warehouse:
     spark: SparkSession
     root: str
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    @property
+    def commits(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.root.rstrip('/')}/_commits")
+
+    def state(self) -> State:
+        """What readers see now."""
+        return self.commits.latest() or State()
+
+    def path(self, table: str, state: State | None = None) -> str:
+        folder = (state or self.state()).folder
+        return "/".join(part for part in (self.root.rstrip("/"), folder, table) if part)
 
-    def partition_path(self, table: str, run_id: str) -> str:
+    def partition_path(self, table: str, run_id: str, state: State | None = None) -> str:
         # Spark reads these signs in a partition's folder name as %XX.
         escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", run_id)
-        return f"{self.path(table)}/{PARTITION}={escaped}"
-
-    def read(self, table: str, with_partition: bool = False) -> DataFrame:
-        df = (self.spark.read.schema(_with_partition(TABLE_SCHEMAS[table]))
-              .parquet(self.path(table)))
+        return f"{self.path(table, state)}/{PARTITION}={escaped}"
+
+    def written(self, table: str, state: State | None = None) -> DataFrame:
+        """All rows in the folder of ``table``, those of unfinished loads too."""
+        return (self.spark.read.schema(_with_partition(TABLE_SCHEMAS[table]))
+                .parquet(self.path(table, state)))
+
+    def read(self, table: str, with_partition: bool = False, state: State | None = None) -> DataFrame:
+        """The rows of ``table`` in ``state``, by default the latest one."""
+        state = state or self.state()
+        df = self.written(table, state).filter(
+            F.col(PARTITION).isNull() | F.col(PARTITION).isin(list(state.loads)))
         return df if with_partition else df.drop(PARTITION)
 
     def jobs(self) -> DataFrame:
@@ -92,6 +113,7 @@ class Warehouse:
             rows = seed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
             rows.write.mode("errorifexists").parquet(f"{wh.path(table)}/{PARTITION}="
                                                      "__HIVE_DEFAULT_PARTITION__")
+        wh.commits.add(State())
         return wh
 
     @classmethod
@@ -99,16 +121,11 @@ class Warehouse:
         """The warehouse at ``root``, created empty if it does not exist yet."""
         wh = cls(spark, root)
         jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(wh.path("scrape_runs"))
+        hpath = jvm.org.apache.hadoop.fs.Path(wh.path("scrape_runs", State()))
         if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
             return wh
         return cls.create(spark, root)
 
-    def others(self, table: str, run_id: str) -> DataFrame:
-        """Rows of ``table`` written by any load except ``run_id``."""
-        df = self.read(table, with_partition=True)
-        return df.filter(F.col(PARTITION).isNull() | (F.col(PARTITION) != run_id))
-
     def own(self, table: str, run_id: str) -> DataFrame:
         return (self.read(table, with_partition=True)
                 .filter(F.col(PARTITION) == run_id).drop(PARTITION))
@@ -171,41 +188,58 @@ def load_batch(wh: Warehouse, batch: DataFrame, run_id: str,
     staged = spark.read.parquet(f"{staging}/batch")
     n_batch = staged.count()
 
-    stored_ids = wh.others("jobs", run_id).select("job_id")
-    # Only the stored ids that the batch holds take part in the anti-join.
-    known = stored_ids.join(staged.select("job_id"), "job_id", "left_semi").distinct()
-    new = staged.join(known, "job_id", "left_anti")
-    new.withColumn("created_at", ts).write.parquet(f"{staging}/new")
-    fresh = spark.read.parquet(f"{staging}/new")
-
-    (fresh.select(*JOB_COLUMN_NAMES).write.mode("overwrite")
-     .parquet(wh.partition_path("jobs", run_id)))
-    links = (fresh.select("job_id", F.explode(F.array_distinct("skills")).alias("skill_name"))
-             .filter(F.col("skill_name").isNotNull()))
-    links.write.mode("overwrite").parquet(wh.partition_path("job_skills", run_id))
-    names = spark.read.parquet(wh.partition_path("job_skills", run_id)).select(
-        "skill_name").distinct()
-    known_names = wh.others("skills", run_id).select("skill_name")
-    new_names = names.join(known_names, "skill_name", "left_anti")
-    (new_names.select("skill_name", F.lit(None).cast("string").alias("category"),
-                      ts.alias("created_at"))
-     .write.mode("overwrite").parquet(wh.partition_path("skills", run_id)))
-
-    inserted = wh.own("jobs", run_id).count()
-    skills_inserted = wh.own("job_skills", run_id).count()
-    skipped = n_batch - inserted
-
     first = F.min_by(F.struct("source", "search_query", "search_location"),
                      F.struct(*order_by))
     head = staged.agg(first.alias("f")).collect()[0]["f"]
     source, query, location = (head["source"], head["search_query"],
                                head["search_location"]) if head else ("", "", "")
-    audit = spark.createDataFrame(
-        [(run_id, source, query, location, int(n_batch), int(inserted),
-          int(skipped), load_time)], SCRAPE_RUNS)
-    audit.write.mode("overwrite").parquet(wh.partition_path("scrape_runs", run_id))
+
+    new = staged.withColumn("created_at", ts)
+    seen: State | None = None
+    while True:
+        # The jobs stored since the last look: at first all, then those of other loads.
+        state = wh.state()
+        stored_ids = _added(wh, "jobs", seen, state).select("job_id")
+        # Only the stored ids that the batch holds take part in the anti-join.
+        known = stored_ids.join(new.select("job_id"), "job_id", "left_semi").distinct()
+        step = f"{staging}/new-{state.number}"
+        new.join(known, "job_id", "left_anti").write.parquet(step)
+        new, seen = spark.read.parquet(step), state
+        inserted, skills_inserted = _write_load(wh, state, new, run_id, ts)
+        audit = spark.createDataFrame(
+            [(run_id, source, query, location, int(n_batch), int(inserted),
+              int(n_batch - inserted), load_time)], SCRAPE_RUNS)
+        audit.write.mode("overwrite").parquet(wh.partition_path("scrape_runs", run_id, state))
+        if wh.commits.add(state.with_loads([run_id])):
+            break
     _delete(spark, staging)
-    return LoadOutcome(run_id, inserted, skipped, skills_inserted)
+    return LoadOutcome(run_id, inserted, n_batch - inserted, skills_inserted)
+
+
+def _added(wh: Warehouse, table: str, before: State | None, now: State) -> DataFrame:
+    """Rows of ``table`` that loads have added between two states; all without the first."""
+    if before is None:
+        return wh.read(table, state=now)
+    return wh.written(table, now).filter(
+        F.col(PARTITION).isin([x for x in now.loads if x not in before.loads]))
+
+
+def _write_load(wh: Warehouse, state: State, new: DataFrame, run_id: str, ts: Column) -> tuple[int, int]:
+    """Write the load's jobs, links and new skill names to its partitions; return the
+    numbers of jobs and links."""
+    spark = wh.spark
+    (new.select(*JOB_COLUMN_NAMES).write.mode("overwrite")
+     .parquet(wh.partition_path("jobs", run_id, state)))
+    links = (new.select("job_id", F.explode(F.array_distinct("skills")).alias("skill_name"))
+             .filter(F.col("skill_name").isNotNull()))
+    written_links = wh.partition_path("job_skills", run_id, state)
+    links.write.mode("overwrite").parquet(written_links)
+    names = spark.read.parquet(written_links).select("skill_name").distinct()
+    new_names = names.join(wh.read("skills", state=state).select("skill_name"), "skill_name", "left_anti")
+    (new_names.select("skill_name", F.lit(None).cast("string").alias("category"),
+                      ts.alias("created_at"))
+     .write.mode("overwrite").parquet(wh.partition_path("skills", run_id, state)))
+    return new.count(), spark.read.parquet(written_links).count()
 
 
 def skills_of_load(wh: Warehouse, run_id: str) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import clean as C
+from hirelens.operators import rewrite
 from hirelens.operators.coerce import COERCED_COLUMNS
 from hirelens.operators.coerce import coerce_job_rows as coerce
 from hirelens.operators.replay import replay_files
@@ -98,6 +99,17 @@ def replay_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_files(wh, TableFolder(spark, tables_dir).raw_postings())
 
 
+def reapply_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored jobs derived anew by today's rules, and which of them changed."""
+    return rewrite.reapply_rules(seeded_warehouse(spark, tables_dir))
+
+
+def load_searches_at_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The postings of each search loaded at the same time into one warehouse."""
+    return stages.load_searches(seeded_warehouse(spark, tables_dir),
+                                TableFolder(spark, tables_dir).raw_postings(), LOAD_RUN_ID)
+
+
 def cleaned_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = C.clean_postings(TableFolder(spark, tables_dir).raw_postings())
     return csv.cleaned_csv_sink(clean, new_work_dir(spark, "snapshots"), _now().date())

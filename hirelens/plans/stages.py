@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ FILE_RESULT = T.StructType([
     T.StructField("total_scraped", T.LongType()), T.StructField("inserted", T.LongType()),
     T.StructField("skipped", T.LongType()), T.StructField("skills_inserted", T.LongType()),
 ])
+SEARCH_RESULT = T.StructType([
+    T.StructField("search_query", T.StringType()), T.StructField("run_id", T.StringType()),
+    T.StructField("batch_rows", T.LongType()), T.StructField("inserted", T.LongType()),
+    T.StructField("skipped", T.LongType()), T.StructField("skills_inserted", T.LongType()),
+])
 
 
 def _now() -> dt.datetime:
@@ -79,6 +85,29 @@ def clean_and_load_runs(run_files: DataFrame, wh: Warehouse, snapshot_root: str,
           outcome.skills_inserted)], RUNS_RESULT)
 
 
+def load_searches(wh: Warehouse, raw: DataFrame, run_id: str, at_once: int = 4,
+                  load_time: dt.datetime | None = None) -> DataFrame:
+    """Load each search's postings as a load of its own, several at a time.
+
+    A search is a distinct ``search_query`` of ``raw``; its load's run id is ``run_id``
+    and the search's number in their order.  Returns ``search_query, run_id, batch_rows,
+    inserted, skipped, skills_inserted`` per load.  A stopped call is repeated with the
+    same ``run_id``.
+    """
+    found = raw.select("search_query").distinct().orderBy("search_query").collect()
+    load_time = load_time or _now()
+
+    def one(number: int, query: str | None) -> tuple:
+        rows = raw.where(F.col("search_query").eqNullSafe(F.lit(query).cast("string")))
+        batch = coerce_job_rows(C.clean_postings(rows), load_time)
+        out = load_batch(wh, batch, f"{run_id}-{number:03d}", load_time)
+        return (query, out.run_id, out.inserted + out.skipped, out.inserted, out.skipped, out.skills_inserted)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        results = list(pool.map(one, range(len(found)), [r["search_query"] for r in found]))
+    return wh.spark.createDataFrame(results, SEARCH_RESULT)
+
+
 def clean_and_load_file(run_files: DataFrame, file_name: str, wh: Warehouse, snapshot_root: str,
                         run_id: str, as_of: dt.date | None = None) -> DataFrame:
     """The clean-and-load stage for one named run file; an unreadable or empty

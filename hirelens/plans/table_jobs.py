@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import clean as C
+from hirelens.plans import estimates, market
 from hirelens.plans import overview as O
 from hirelens.plans import salary as SAL
 from hirelens.plans import skills as SK
@@ -282,3 +283,21 @@ def posting_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which skills are most in demand, computed from the raw postings end to
     end: clean, deduplicate, extract skills, then count jobs per skill."""
     return SK.posting_skill_demand(C.clean_postings(_raw(spark, tables_dir)))
+
+
+# ---- the job market ---------------------------------------------------------
+
+def skill_salary_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.skill_salary_premium(*_wh(spark, tables_dir))
+
+
+def posting_lifespans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.posting_lifespans(_raw(spark, tables_dir))
+
+
+def merge_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.merge_openings(*_wh(spark, tables_dir))
+
+
+def estimate_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.estimate_salaries(*_wh(spark, tables_dir))
