@@ -217,6 +217,11 @@ def assemble_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bp.assemble_postings(_pages(spark, tables_dir))
 
 
+def scrape_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which scrape runs were blocked or lost fields."""
+    return bp.scrape_health(_pages(spark, tables_dir))
+
+
 def scrape_pages_to_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.scrape_pages_to_runs(_pages(spark, tables_dir), new_work_dir(spark, "run-files"))
 

@@ -19,7 +19,6 @@ from hirelens.operators import clean as C
 from hirelens.operators.coerce import coerce_job_rows
 from hirelens.operators.warehouse import LoadOutcome, Warehouse, _delete, load_batch
 from hirelens.sources import csv_snapshot as csv
-from hirelens.schemas import RAW_POSTING
 from hirelens.sources import raw_json as rj
 
 RUNS_RESULT = T.StructType([
@@ -70,15 +69,11 @@ def clean_and_load_runs(run_files: DataFrame, wh: Warehouse, snapshot_root: str,
     Without valid postings (no files, or none readable) an empty batch is
     loaded: the audit row shows zeros."""
     spark = wh.spark
-    files = run_files.count()
-    if files:
-        postings, quarantine = rj.raw_dir_scan(run_files)
-        quarantined = quarantine.count()
-    else:
-        # No run files: an empty batch is loaded and audited, nothing else is read.
-        postings = spark.createDataFrame([], RAW_POSTING).withColumn("arrival", F.lit(None))
-        quarantined = 0
-    total, outcome = clean_snapshot_load(wh, postings.drop("arrival"), snapshot_root, run_id,
+    counts = rj.parse_envelopes(run_files).agg(
+        F.count("*").alias("files"), F.count_if(~F.col("valid")).alias("quarantined")).first()
+    files, quarantined = counts["files"], counts["quarantined"]
+    postings = rj.scan_run_files(run_files)
+    total, outcome = clean_snapshot_load(wh, postings, snapshot_root, run_id,
                                          as_of or _now().date())
     return spark.createDataFrame(
         [(run_id, files - quarantined, quarantined, total, outcome.inserted, outcome.skipped,

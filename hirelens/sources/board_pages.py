@@ -120,8 +120,9 @@ def first(node: Node | None, pred: Callable[[Node], bool]) -> Node | None:
     return next((n for n in walk(node) if pred(n)), None)
 
 
-def text(node: Node | None) -> str:
-    """Visible text of an element, whitespace collapsed."""
+def text(node: Node | None, apart: bool = False) -> str:
+    """Visible text of an element, whitespace collapsed; ``apart`` puts a space around
+    what block elements and line breaks hold."""
     if node is None:
         return ""
     parts: list[str] = []
@@ -131,7 +132,7 @@ def text(node: Node | None) -> str:
         if isinstance(child, str):
             parts.append(child)
         elif child.tag not in SKIPPED:
-            around = [" "] if child.tag in BLOCK else []
+            around = [" "] if apart and child.tag in BLOCK else []
             waiting += [*around, *reversed(child.children), *around]
     return _ASCII_WS.sub(" ", "".join(parts)).strip(" ")
 
@@ -142,34 +143,36 @@ def attr(node: Node | None, name: str) -> str:
 
 # ---- per-page extractors ---------------------------------------------------
 
+def _is_list(node: Node) -> bool:
+    return node.has("ul", "jobs-search__results-list")
+
+
+def _linkedin_rows(root: Node) -> list[dict]:
+    """Every card of a linkedin result page, untitled ones too."""
+    cards = [li for ul in walk(root) if _is_list(ul)
+             for li in ul.children if isinstance(li, Node) and li.tag == "li"]
+    return [{
+        "card_no": card_no,
+        "title": text(first(li, lambda n: n.has("h3", "base-search-card__title"))),
+        "company": text(first(li, lambda n: n.has("h4", "base-search-card__subtitle"))),
+        "location": text(first(li, lambda n: n.has("span", "job-search-card__location"))),
+        "date_posted": attr(first(li, lambda n: n.has("time", "job-search-card__listdate")), "datetime"),
+        "job_url": attr(first(li, lambda n: n.has("a", "base-card__full-link")), "href"),
+    } for card_no, li in enumerate(cards)]
+
+
 def linkedin_cards(html: str) -> list[dict]:
-    root = parse(html)
-    out = []
-    card_no = 0
-    for ul in walk(root):
-        if not ul.has("ul", "jobs-search__results-list"):
-            continue
-        for li in ul.children:
-            if not isinstance(li, Node) or li.tag != "li":
-                continue
-            row = {
-                "card_no": card_no,
-                "title": text(first(li, lambda n: n.has("h3", "base-search-card__title"))),
-                "company": text(first(li, lambda n: n.has("h4", "base-search-card__subtitle"))),
-                "location": text(first(li, lambda n: n.has("span", "job-search-card__location"))),
-                "date_posted": attr(first(li, lambda n: n.has("time", "job-search-card__listdate")),
-                                    "datetime"),
-                "job_url": attr(first(li, lambda n: n.has("a", "base-card__full-link")), "href"),
-            }
-            card_no += 1
-            if row["title"]:
-                out.append(row)
-    return out
+    """The titled cards of a linkedin result page."""
+    return [row for row in _linkedin_rows(parse(html)) if row["title"]]
 
 
-def indeed_cards(html: str, view_prefix: str = INDEED_VIEW_PREFIX) -> list[dict]:
-    root = parse(html)
-    if first(root, lambda n: n.attrs.get("id") == "mosaic-provider-jobcards") is None:
+def _is_card_box(node: Node) -> bool:
+    return node.attrs.get("id") == "mosaic-provider-jobcards"
+
+
+def _indeed_rows(root: Node, view_prefix: str) -> list[dict]:
+    """Every card of an indeed result page, untitled ones too."""
+    if first(root, _is_card_box) is None:
         return []
     out = []
     cards = [n for n in walk(root) if n.has("div", "job_seen_beacon")]
@@ -181,7 +184,7 @@ def indeed_cards(html: str, view_prefix: str = INDEED_VIEW_PREFIX) -> list[dict]
         anchor = first(heading, lambda n: n.tag == "a")
         salary = first(card, lambda n: n.has("div", "salary-snippet-container")
                        or n.has("div", "metadata", "salary-snippet"))
-        row = {
+        out.append({
             "card_no": card_no,
             "title": title,
             "company": text(first(card, lambda n: n.has("span", "companyName"))),
@@ -189,12 +192,15 @@ def indeed_cards(html: str, view_prefix: str = INDEED_VIEW_PREFIX) -> list[dict]
             "salary_raw": text(salary),
             "date_posted": text(first(card, lambda n: n.has("span", "date"))),
             "job_url": (view_prefix + attr(anchor, "id").replace("job_", "")) if anchor else "",
-        }
-        if row["title"]:
-            out.append(row)
+        })
     return out
 
 
+def indeed_cards(html: str, view_prefix: str = INDEED_VIEW_PREFIX) -> list[dict]:
+    """The titled cards of an indeed result page."""
+    return [row for row in _indeed_rows(parse(html), view_prefix) if row["title"]]
+
+
 def linkedin_detail(html: str) -> dict:
     root = parse(html)
     block = first(root, lambda n: n.has("div", "show-more-less-html__markup"))
@@ -202,12 +208,13 @@ def linkedin_detail(html: str) -> dict:
         return {"description": "", "salary_raw": ""}
     salary = first(root, lambda n: n.has("span", "compensation__salary")
                    or n.has("div", "salary-main-rail__salary-info"))
-    return {"description": text(block), "salary_raw": text(salary)}
+    return {"description": text(block, apart=True), "salary_raw": text(salary, apart=True)}
 
 
 def indeed_detail(html: str) -> dict:
     root = parse(html)
-    return {"description": text(first(root, lambda n: n.attrs.get("id") == "jobDescriptionText"))}
+    block = first(root, lambda n: n.attrs.get("id") == "jobDescriptionText")
+    return {"description": text(block, apart=True)}
 
 
 # ---- Spark jobs ----------------------------------------------------------------
@@ -320,3 +327,52 @@ def assemble_postings(pages: DataFrame, view_prefix: str = INDEED_VIEW_PREFIX,
     both = li.unionByName(ind)
     out = both.withColumn("scraped_at", iso_text(F.col("fetched_at"))).select(*ASSEMBLED)
     return out.orderBy("run_id", "page_no", "card_no") if ordered else out
+
+
+LOST = ["company", "location", "date_posted", "job_url"]   # what a card may have lost
+HEALTH = {"company": "no_company", "location": "no_location", "date_posted": "no_date", "job_url": "no_link"}
+
+
+def _look_at_results(view_prefix: str):
+    """A row for each result page and one for each of its cards."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for page in pdf.itertuples(index=False):
+                root = parse(page.html)
+                linkedin = page.source == "linkedin"
+                blocked = first(root, _is_list if linkedin else _is_card_box) is None
+                rows.append((page.source, page.run_id, int(blocked), 0, 0, *[0] * len(LOST), ""))
+                for card in _linkedin_rows(root) if linkedin else _indeed_rows(root, view_prefix):
+                    titled = bool(card["title"])
+                    rows.append((page.source, page.run_id, 0, 1, int(not titled),
+                                 *[int(titled and not card[c]) for c in LOST], card["job_url"] if titled else ""))
+            yield pd.DataFrame(rows, columns=["source", "run_id", "blocked_pages", "cards", "untitled",
+                                              *HEALTH.values(), "url"])
+    return run
+
+
+def scrape_health(pages: DataFrame, view_prefix: str = INDEED_VIEW_PREFIX) -> DataFrame:
+    """What each scrape run lost, per board: blocked result pages, cards without a title
+    or other fields, and links whose detail page or description is missing.
+
+    Many blocked pages mean that the board shuts the scraper out; a field that all
+    cards lack means that its markup has changed.
+    """
+    counts = pages.groupBy("source", "run_id").agg(
+        F.count_if(F.col("kind") == "search").alias("search_pages"),
+        F.count_if(F.col("kind") == "detail").alias("detail_pages"))
+    numbers = ["blocked_pages", "cards", "untitled", *HEALTH.values()]
+    schema = "source string, run_id string, " + ", ".join(f"{n} long" for n in numbers) + ", url string"
+    seen = (pages.where("kind = 'search' AND source IN ('linkedin', 'indeed')").select("source", "run_id", "html")
+            .mapInPandas(_look_at_results(view_prefix), schema))
+    details = (_latest_detail(extract_linkedin_details(pages)).select("run_id", "url", "description")
+               .withColumn("source", F.lit("linkedin"))
+               .unionByName(_latest_detail(extract_indeed_details(pages)).select("run_id", "url", "description")
+                            .withColumn("source", F.lit("indeed"))))
+    linked = F.col("url") != ""
+    found = seen.join(details, ["source", "run_id", "url"], "left").groupBy("source", "run_id").agg(
+        *[F.sum(n).alias(n) for n in numbers],
+        F.count_if(linked & F.col("description").isNull()).alias("no_detail"),
+        F.count_if(linked & (F.col("description") == "")).alias("no_description"))
+    return counts.join(found, ["source", "run_id"], "left").na.fill(0)

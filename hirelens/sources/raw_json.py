@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.ordering import running_offsets
@@ -26,13 +26,15 @@ _HEADER = ("run_id string, source string, query string, location string, scraped
            f"total_jobs string, jobs string, {CORRUPT_COLUMN} string")
 
 
-def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.json`` file under ``folder`` as one ``(file_name, body,
-    arrived_at)`` row.  A file in a ``file_name=<name>`` folder takes that name."""
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.json").text(folder))
+def landed_files(files: DataFrame) -> DataFrame:
+    """``(file_name, body, arrived_at)`` of whole text files that Spark reads or streams.
+
+    A file in a ``file_name=<name>`` folder takes that name; ``arrived_at`` is its
+    modification time.
+    """
     path = F.col("_metadata.file_path")
-    def decoded(text):
+
+    def decoded(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     # A partition folder's name is escaped once more than a plain file's name.
@@ -44,6 +46,12 @@ def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("arrived_at"))
 
 
+def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.json`` file under ``folder`` as one ``(file_name, body, arrived_at)`` row."""
+    return landed_files(spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+                        .option("pathGlobFilter", "*.json").text(folder))
+
+
 def parse_envelopes(run_files: DataFrame) -> DataFrame:
     """``file_name``, the parsed envelope ``env`` and ``valid`` (body is JSON)."""
     body = F.trim(F.col("body"))

@@ -2,9 +2,8 @@
 
 Run files land in a folder (any layout below it, for example the
 ``file_name=<name>/`` folders :func:`hirelens.sources.raw_json.raw_json_sink`
-writes).  Structured Streaming picks new files up in order of modification
-time, which is their arrival time, at most ``files_per_trigger`` per
-micro-batch.  Each micro-batch:
+writes).  Each micro-batch takes all files that have landed since the last one;
+their modification time is their arrival time.  It:
 
 1. parses the files (invalid JSON goes to quarantine),
 2. loads every valid file as its own load, in arrival order then name
@@ -37,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.operators.replay import load_files
 from hirelens.operators.warehouse import PARTITION, Warehouse
-from hirelens.sources.raw_json import parse_envelopes, scan_run_files
+from hirelens.sources.raw_json import landed_files, parse_envelopes, scan_run_files
 
 RESULT = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("inserted", T.LongType()),
@@ -46,27 +45,23 @@ RESULT = T.StructType([
 SEED_BATCH = -1
 
 
-def run_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 16,
+def run_file_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None,
                     glob: str | None = None) -> DataFrame:
     """Streaming ``(file_name, body, arrived_at)`` rows, one per landed file.
 
-    ``file_name`` is the ``file_name=<name>`` folder a file sits in, else its
-    own name; ``arrived_at`` is its modification time.
+    Without ``files_per_trigger`` a micro-batch has all files that have landed, so files
+    that arrived at the same time always meet in one, which loads them by name.  A
+    limit splits a backlog, and may part such files in any order.
     """
     reader = (spark.readStream.format("text").option("wholetext", True)
               .option("recursiveFileLookup", True)
-              .option("maxFilesPerTrigger", files_per_trigger)
               # Every landed file counts, however old its time stamp.
               .option("maxFileAge", "36500d"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(landing)
-    path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, r"file_name=([^/]+)/[^/]+$", 1)
-    name = F.when(folder != "", folder).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return files.select(decoded.alias("file_name"), F.col("value").alias("body"),
-                        F.col("_metadata.file_modification_time").alias("arrived_at"))
+    return landed_files(reader.load(landing))
 
 
 @dataclass
@@ -152,7 +147,7 @@ def process_batch(wh: Warehouse, folders: StreamFolders, files: DataFrame, batch
 
 
 def start_ingest(spark: SparkSession, landing: str, wh: Warehouse, state_root: str,
-                 files_per_trigger: int = 16, available_now: bool = True,
+                 files_per_trigger: int | None = None, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start the clean-and-load stream from ``landing`` into ``wh``.
 

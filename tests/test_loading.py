@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -6,8 +7,10 @@ from hirelens.operators import clean as C
 from hirelens.operators.coerce import coerce_job_rows
 from hirelens.operators.replay import load_files, replay_files
 from hirelens.operators.warehouse import Warehouse, constraint_audit, load_batch, skills_of_load
+from hirelens.plans import sql, stages
 from hirelens.plans.skills import links_of_postings
-from hirelens.schemas import RAW_POSTING
+from hirelens.schemas import RAW_POSTING, RUN_FILE
+from hirelens.sources import csv_snapshot as csv
 from tests.samples import sample, sample_rows
 
 LOAD_TIME = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -181,8 +184,6 @@ def test_constraint_audit_reports_each_broken_rule(spark):
 
 
 def test_clean_and_load_without_valid_postings(spark, work_dir):
-    from hirelens.plans import stages
-    from hirelens.schemas import RUN_FILE
     when = dt.datetime(2024, 5, 1)
     # Made-up run files: one cut off mid-write, one without jobs.
     bad = spark.createDataFrame([("a.json", '{"jobs": [', when), ("b.json", '{"run_id": "x"}', when)],
@@ -197,3 +198,25 @@ def test_clean_and_load_without_valid_postings(spark, work_dir):
         audit = wh.runs().collect()
         assert [(r["run_id"], r["total_scraped"], r["source"]) for r in audit] == [("r1", 0, "")]
         assert wh.jobs().count() == 0
+
+
+def test_one_file_its_snapshot_and_sql_over_the_result(spark, work_dir):
+    jobs = [{"source": "indeed", "title": t, "company": "Acme", "location": "Pune", "description": "SQL",
+             "search_query": None} for t in ("Data Analyst", "Data Engineer")]
+    files = spark.createDataFrame([("a.json", json.dumps({"jobs": jobs}), LOAD_TIME),
+                                   ("b.json", json.dumps({"jobs": jobs[:1] * 3}), LOAD_TIME)], RUN_FILE)
+    day = dt.date(2024, 5, 2)
+    wh = Warehouse.create(spark, work_dir + "/wh")
+    row = stages.clean_and_load_file(files, "a.json", wh, work_dir + "/snap", "r1", day).first()
+    assert tuple(row) == ("r1", "a.json", 2, 2, 0, 2)
+    audit = wh.runs().first()
+    assert (audit["source"], audit["query"], audit["total_scraped"]) == ("indeed", None, 2)
+    # The snapshot alone restores the same jobs.
+    other = Warehouse.create(spark, work_dir + "/other")
+    row = stages.reload_snapshot(spark, csv.snapshot_path(work_dir + "/snap", day), other, "r1", LOAD_TIME).first()
+    assert tuple(row) == ("r1", 2, 0, 2)
+    assert table_rows(other, "jobs", ["job_id", "title", "city"]) == table_rows(wh, "jobs", ["job_id", "title", "city"])
+    sql.register_views(wh.jobs(), wh.job_skills(), wh.skills(), wh.runs())
+    asked = "SELECT j.title, d.job_count FROM jobs j, v_skill_demand d WHERE j.title = :title"
+    assert [tuple(r) for r in sql.warehouse_sql(spark, asked, {"title": "Data Engineer"}).collect()] == [
+        ("Data Engineer", 2)]

@@ -190,6 +190,31 @@ def test_indeed_extraction(spark):
         "description": "Build ETL"}
 
 
+def test_only_descriptions_are_parted_at_line_breaks():
+    card = ('<ul class="jobs-search__results-list"><li><h3 class="base-search-card__title">Data<br>Analyst</h3>'
+            '<h4 class="base-search-card__subtitle"><p>Ac</p><p>me</p></h4></li></ul>')
+    row, = bp.linkedin_cards(card)
+    assert (row["title"], row["company"]) == ("DataAnalyst", "Acme")
+    row, = bp.indeed_cards('<div id="mosaic-provider-jobcards"><div class="job_seen_beacon"><span title="x">Data'
+                           '<br>Engineer</span></div></div>')
+    assert row["title"] == "DataEngineer"
+    assert bp.indeed_detail('<div id="jobDescriptionText">SQL<br>daily</div>') == {"description": "SQL daily"}
+
+
+def test_scrape_health_counts_what_was_lost(spark):
+    t = dt.datetime(2024, 5, 3)
+    more = spark.createDataFrame([
+        (5, "indeed", "detail", "https://view.test/?jk=abc123", "<p>no description</p>", "r2", None, "", "", t),
+        (6, "linkedin", "search", "u", "", "r3", 0, None, None, t), (7, "other", "detail", "u", "", "r1", None, "", "", t)],
+        BOARD_PAGE)
+    pages = pages_frame(spark).union(more)
+    got = {(r["source"], r["run_id"]): tuple(r)[2:] for r in bp.scrape_health(pages, "https://view.test/?jk=").collect()}
+    # search and detail pages, blocked; cards, untitled; no company, location, date, link; no detail, description
+    assert got == {("linkedin", "r1"): (1, 1, 0, 3, 1, 1, 1, 1, 1, 0, 0),
+                   ("indeed", "r2"): (2, 1, 1, 2, 0, 1, 1, 1, 1, 0, 1),
+                   ("linkedin", "r3"): (1, 0, 1, 0, 0, 0, 0, 0, 0, 0, 0), ("other", "r1"): (0, 1, *[0] * 9)}
+
+
 def test_assemble_attaches_details(spark):
     rows = bp.assemble_postings(pages_frame(spark), "https://view.test/?jk=").collect()
     by_title = {r["title"]: r for r in rows}

@@ -108,6 +108,19 @@ def test_stream_equals_loads_in_arrival_order(spark, work_dir):
         == rows(O.location_heatmap(wh.jobs()), ["city", "job_count", "avg_salary"])
 
 
+def test_files_of_one_moment_load_by_name(spark, work_dir):
+    local = work_dir.removeprefix("file:")
+    landing, state = os.path.join(local, "landing"), work_dir + "/state"
+    wh = Warehouse.create(spark, work_dir + "/wh")
+    moment = dt.datetime(2024, 3, 4, 11)
+    land(landing, [(f"{name}_1.json", {"jobs": [A]}, moment) for name in ("c", "a", "b%3Ax")])
+    S.start_ingest(spark, landing, wh, state).awaitTermination()
+    land(landing, [("0_1.json", {"jobs": [A, B]}, moment)])  # the same moment, but after the restart
+    S.start_ingest(spark, landing, wh, state).awaitTermination()
+    got = {r["file_name"]: (r["inserted"], r["skipped"]) for r in S.ingest_results(spark, state).collect()}
+    assert got == {"a_1.json": (1, 0), "b:x_1.json": (0, 1), "c_1.json": (0, 1), "0_1.json": (1, 1)}
+
+
 def test_repeated_micro_batch_changes_nothing(spark, work_dir):
     table = spark.createDataFrame([(n, body(c), t) for n, c, t in FILES[:3]], RUN_FILE)
     wh = Warehouse.create(spark, work_dir + "/wh")
