@@ -6,16 +6,42 @@ recomputation, and values such as row numbers stay fixed once written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.session import new_work_dir
 
 
+_MADE: list[list[str]] = []
+
+
+@contextmanager
+def tables_made() -> Iterator[list[str]]:
+    """Lists the tables that :func:`stored` writes meanwhile."""
+    _MADE.append(made := [])
+    try:
+        yield made
+    finally:
+        _MADE.remove(made)
+
+
+def remove_made(spark: SparkSession, made: list[str]) -> None:
+    """Delete tables listed by :func:`tables_made`, once nothing reads them any more."""
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    made.clear()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
+    for made in _MADE:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
