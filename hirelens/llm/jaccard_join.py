@@ -1,6 +1,6 @@
 """Exact self-join of documents whose word shingles have Jaccard similarity 0.8 or more.
 
-Jaccard distance is a metric, and the join works with pivots:
+The join works with pivots:
 
 1. Documents with equal shingle sets are one point.
 2. Every point enters regions, one for each of its rarest shingles.  Two points
@@ -9,8 +9,9 @@ Jaccard distance is a metric, and the join works with pivots:
    region are never compared.
 3. Each region has several pivots.  Points within the distance of a pivot are
    linked to it, which settles most regions without comparing all members.
-4. Where a region still holds several components, their members are compared
-   again, except those that the triangle inequality keeps apart.
+4. Where a region still holds several components, each is boxed in: the sizes of its
+   sets, and the bits that all or any of them have.  Members are compared with other
+   components only as far as the boxes leave a link possible.
 
 Distances are first bounded from below by comparing small parity bitmaps, which
 never rules out a true link, and then computed from the shingles themselves.
@@ -36,7 +37,6 @@ NEEDED_BITS = 26
 PIVOTS = 4
 
 FOLD_WORDS = 8
-PART_WORDS = 4
 
 SHINGLE = np.dtype("<u8")
 
@@ -237,12 +237,17 @@ def true_links(docs: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFr
     return stored(_beside(close, sets, "shingles").mapInArrow(_linked, "a long, b long").distinct(), "true-links")
 
 
-def _may_link(words: int, a_fold: str, b_fold: str, both_sizes: F.Column) -> F.Column:
-    """Whether two sets' parity bitmaps leave a link possible.
+def _may_link(a: str, b: str, both_sizes: F.Column) -> F.Column:
+    """Whether parity bitmaps leave a link possible between two sides, each one or more sets.
 
-    Of two linked sets' sizes together, at most (100 - PERCENT) / (100 + PERCENT) may differ.
+    ``{side}_every`` has the bits that all sets of a side have, ``{side}_any`` those that any
+    has.  Bits that every set of one side and none of the other has tell shingles apart, and
+    of two linked sets' sizes together, at most (100 - PERCENT) / (100 + PERCENT) may differ.
     """
-    differing = sum((F.bit_count(F.col(a_fold)[i].bitwiseXOR(F.col(b_fold)[i])) for i in range(words)), F.lit(0))
+    differing = F.lit(0)
+    for x, y in ((a, b), (b, a)):
+        for i in range(FOLD_WORDS):
+            differing += F.bit_count(F.col(f"{x}_every")[i].bitwiseAND(F.bitwise_not(F.col(f"{y}_any")[i])))
     return (100 + PERCENT) * differing <= (100 - PERCENT) * both_sizes
 
 
@@ -269,35 +274,34 @@ def point_links(docs: DataFrame, points: DataFrame) -> DataFrame:
                .select("region", F.coalesce("component", "point").alias("part")).distinct())
     parts = sketches.join(found, F.col("point") == F.col("node"), "left").select(
         "point", "size", "fold", F.coalesce("component", "point").alias("part"))
-    # Folding the bitmap's halves together gives the parities of a smaller one.
-    folded = F.array(*(F.col("fold")[i].bitwiseXOR(F.col("fold")[i + PART_WORDS]) for i in range(PART_WORDS)))
-    sizes = parts.groupBy("part").agg(
+    boxes = stored(parts.groupBy("part").agg(
         F.min("size").alias("least"), F.max("size").alias("most"),
-        F.when(F.count("*") == 1, F.min(folded)).alias("fold"))
+        F.array(*(F.bit_and(F.col("fold")[i]) for i in range(FOLD_WORDS))).alias("every"),
+        F.array(*(F.bit_or(F.col("fold")[i]) for i in range(FOLD_WORDS))).alias("any")), "component-boxes")
     several = (grouped.groupBy("region").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                .where("low <> high").select("region"))
-    open_parts = stored(grouped.join(several, "region").join(sizes, "part"), "open-regions")
+    open_parts = stored(grouped.join(several, "region").join(boxes, "part"), "open-regions")
 
-    def beside(name: str) -> DataFrame:
-        return open_parts.select("region", *(F.col(c).alias(f"{name}_{c}") for c in ("part", "least", "most", "fold")))
+    def named(df: DataFrame, name: str, *shared: str) -> DataFrame:
+        return df.select(*shared, *(F.col(c).alias(f"{name}_{c}") for c in df.columns if c not in shared))
 
-    # Only a component of one point has a bitmap here; without one the members decide.
-    both = (beside("a").join(beside("b"), "region")
+    both = (named(open_parts, "a", "region").join(named(open_parts, "b", "region"), "region")
             .where((F.col("a_part") < F.col("b_part"))
                    & (100 * F.col("a_most") >= PERCENT * F.col("b_least"))
                    & (100 * F.col("b_most") >= PERCENT * F.col("a_least"))
-                   & F.coalesce(_may_link(PART_WORDS, "a_fold", "b_fold", F.col("a_most") + F.col("b_most")),
-                                F.lit(True)))
+                   & _may_link("a", "b", F.col("a_most") + F.col("b_most")))
             .select("a_part", "b_part").distinct())
-
-    def side(name: str) -> DataFrame:
-        return parts.select(F.col("part").alias(f"{name}_part"), F.col("point").alias(name),
-                            F.col("size").alias(f"{name}_n"), F.col("fold").alias(f"{name}_fold"))
-
-    crossing = (both.join(side("a"), "a_part").join(side("b"), "b_part")
-        .where((100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n"))
-               & _may_link(FOLD_WORDS, "a_fold", "b_fold", F.col("a_n") + F.col("b_n")))
-        .select("a", "b"))
+    members = parts.select("part", "point", "size", F.col("fold").alias("every"), F.col("fold").alias("any"))
+    # First the members of one component that the other's box lets through, then the pairs.
+    entering = (both.join(named(boxes, "b"), "b_part").join(named(members, "a"), "a_part")
+                .where((100 * F.col("a_size") >= PERCENT * F.col("b_least"))
+                       & (100 * F.col("b_most") >= PERCENT * F.col("a_size"))
+                       & _may_link("a", "b", F.col("a_size") + F.col("b_most")))
+                .select("b_part", "a_point", "a_size", "a_every", "a_any"))
+    crossing = (entering.join(named(members, "b"), "b_part")
+                .where((100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
+                       & _may_link("a", "b", F.col("a_size") + F.col("b_size")))
+                .select(F.col("a_point").alias("a"), F.col("b_point").alias("b")))
     more = true_links(docs, crossing, sketches)
     return stored(components(links.union(more)), "point-components")
 
