@@ -32,7 +32,7 @@ from hirelens.functions.ordering import running_offsets
 from hirelens.operators import clean as C
 from hirelens.operators.coerce import coerce_job_rows
 from hirelens.operators.commits import State
-from hirelens.operators.warehouse import PARTITION, Warehouse, _delete
+from hirelens.operators.warehouse import ID_FILTERS, PARTITION, Warehouse, _delete
 from hirelens.schemas import JOB_COLUMN_NAMES
 
 ORDER = "_order"
@@ -45,7 +45,7 @@ def default_run_id(file_name: F.Column) -> F.Column:
 
 def _write_partitions(df: DataFrame, path: str) -> None:
     """Replace exactly the ``load_run`` partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**ID_FILTERS)
      .partitionBy(PARTITION).parquet(path))
 
 

@@ -19,7 +19,7 @@ from hirelens.functions import rules as R
 from hirelens.operators import clean as C
 from hirelens.operators.coerce import money
 from hirelens.operators.commits import State
-from hirelens.operators.warehouse import PARTITION, Warehouse
+from hirelens.operators.warehouse import ID_FILTERS, PARTITION, Warehouse
 from hirelens.schemas import JOB_COLUMN_NAMES
 
 Rules = Sequence[tuple[str, str]]
@@ -62,7 +62,8 @@ def rederive(jobs: DataFrame, links: DataFrame, skill_rules: Rules = R.SKILL_RUL
 
 def _append(df: DataFrame, path: str) -> None:
     """Add rows to a table by load; large loads are spread over several files."""
-    (df.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path))
+    (df.hint("rebalance", PARTITION).write.mode("append").options(**ID_FILTERS)
+     .partitionBy(PARTITION).parquet(path))
 
 
 def reapply_rules(wh: Warehouse, skill_rules: Rules = R.SKILL_RULES,

@@ -41,6 +41,12 @@ PARTITION = "load_run"
 TABLE_SCHEMAS = {"jobs": JOBS, "job_skills": JOB_SKILLS, "skills": SKILLS,
                  "scrape_runs": SCRAPE_RUNS}
 
+# Every jobs file carries a filter of its ids.  A load of up to SMALL_BATCH jobs passes its
+# ids to the scan of the stored ones, which then skips the files that hold none of them.
+ID_FILTERS = {"parquet.bloom.filter.enabled#job_id": "true", "parquet.bloom.filter.fpp#job_id": "0.0001",
+              "parquet.bloom.filter.adaptive.enabled": "true"}
+SMALL_BATCH = 1_000
+
 LOAD_RESULT = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("inserted", T.LongType()),
     T.StructField("skipped", T.LongType()), T.StructField("skills_inserted", T.LongType()),
@@ -111,7 +117,7 @@ class Warehouse:
             if seed is None:
                 seed = spark.createDataFrame([], schema)
             rows = seed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            rows.write.mode("errorifexists").parquet(f"{wh.path(table)}/{PARTITION}="
+            rows.write.mode("errorifexists").options(**ID_FILTERS).parquet(f"{wh.path(table)}/{PARTITION}="
                                                      "__HIVE_DEFAULT_PARTITION__")
         wh.commits.add(State())
         return wh
@@ -199,7 +205,7 @@ def load_batch(wh: Warehouse, batch: DataFrame, run_id: str,
     while True:
         # The jobs stored since the last look: at first all, then those of other loads.
         state = wh.state()
-        stored_ids = _added(wh, "jobs", seen, state).select("job_id")
+        stored_ids = holding(_added(wh, "jobs", seen, state), new, n_batch)
         # Only the stored ids that the batch holds take part in the anti-join.
         known = stored_ids.join(new.select("job_id"), "job_id", "left_semi").distinct()
         step = f"{staging}/new-{state.number}"
@@ -216,6 +222,14 @@ def load_batch(wh: Warehouse, batch: DataFrame, run_id: str,
     return LoadOutcome(run_id, inserted, n_batch - inserted, skills_inserted)
 
 
+def holding(stored: DataFrame, batch: DataFrame, size: int) -> DataFrame:
+    """The ``job_id`` of the stored jobs, for a small batch only of those that it holds."""
+    stored = stored.select("job_id")
+    if size > SMALL_BATCH:
+        return stored
+    return stored.where(F.col("job_id").isin([r["job_id"] for r in batch.select("job_id").collect()]))
+
+
 def _added(wh: Warehouse, table: str, before: State | None, now: State) -> DataFrame:
     """Rows of ``table`` that loads have added between two states; all without the first."""
     if before is None:
@@ -228,7 +242,7 @@ def _write_load(wh: Warehouse, state: State, new: DataFrame, run_id: str, ts: Co
     """Write the load's jobs, links and new skill names to its partitions; return the
     numbers of jobs and links."""
     spark = wh.spark
-    (new.select(*JOB_COLUMN_NAMES).write.mode("overwrite")
+    (new.select(*JOB_COLUMN_NAMES).write.mode("overwrite").options(**ID_FILTERS)
      .parquet(wh.partition_path("jobs", run_id, state)))
     links = (new.select("job_id", F.explode(F.array_distinct("skills")).alias("skill_name"))
              .filter(F.col("skill_name").isNotNull()))

@@ -10,7 +10,7 @@ from hirelens.operators import clean as C
 from hirelens.operators import commits
 from hirelens.operators.coerce import coerce_job_rows
 from hirelens.operators.rewrite import reapply_rules
-from hirelens.operators.warehouse import Warehouse, load_batch
+from hirelens.operators.warehouse import Warehouse, holding, load_batch
 from hirelens.plans.stages import load_searches
 from hirelens.schemas import JOB_SKILLS, JOBS, RAW_POSTING
 from tests.samples import sample
@@ -148,3 +148,17 @@ def test_cut_descriptions_keep_their_links_and_level(spark, work_dir):
     assert (out["a"]["skills"], out["a"]["experience_level"]) == (["Java", "SQL"], "Management")
     assert (out["b"]["skills"], out["b"]["experience_level"]) == (["SQL"], "Not specified")
     assert out["c"]["skills"] == [] and all(r["changed"] for r in out.values())
+
+
+def test_a_small_batch_reads_only_the_loads_that_hold_its_jobs(spark, work_dir):
+    wh = Warehouse.create(spark, work_dir)
+    for load, numbers in enumerate((range(40), range(40, 70), range(70, 75))):
+        rows = [posting(n, "a", "SQL") for n in numbers]
+        load_batch(wh, batch_of(spark.createDataFrame(rows, RAW_POSTING)), f"r{load}", LOAD_TIME)
+    batch = batch_of(spark.createDataFrame([posting(71, "b", "SQL"), posting(99, "b", "SQL")], RAW_POSTING))
+    found = holding(wh.read("jobs"), batch, 2)
+    assert found.count() == 1
+    scanned = holding(wh.read("jobs"), batch, 2)
+    plan = scanned._jdf.queryExecution().executedPlan()
+    scanned._jdf.queryExecution().toRdd().count()
+    assert plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value() == 5
