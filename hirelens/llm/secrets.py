@@ -148,12 +148,23 @@ def find_spans(raw: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int, int
         if b"AKIA" in text:
             found[row] += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)
                            if len(m.group()) >= ACCESS_LETTERS]
+    # Candidates and the spans of each kind both come in order, so each is passed once.
+    row, by_kind, passed = -1, [], []
     for a, b in long_runs(raw, offsets, _TOKEN, WINDOW):
-        row = row_of(a)
-        shift = a - base[row]
-        known = [(max(x - shift, 0), min(y - shift, b - a)) for x, y, _ in found[row]
-                 if x - shift < b - a and y > shift]
-        found[row] += [(x + shift, y + shift, 3) for x, y in high_entropy(raw[a:b].tobytes(), known)]
+        if row_of(a) != row:
+            row = row_of(a)
+            by_kind = [[s for s in found[row] if s[2] == kind] for kind in range(3)]
+            passed = [0, 0, 0]
+        start, end = a - base[row], b - base[row]
+        known = []
+        for kind, spans in enumerate(by_kind):
+            while passed[kind] < len(spans) and spans[passed[kind]][1] <= start:
+                passed[kind] += 1
+            at = passed[kind]
+            while at < len(spans) and spans[at][0] < end:
+                known.append((max(spans[at][0], start) - start, min(spans[at][1], end) - start))
+                at += 1
+        found[row] += [(x + start, y + start, 3) for x, y in high_entropy(raw[a:b].tobytes(), known)]
     return [sorted(spans, key=lambda s: (s[0], s[2])) for spans in found]
 
 
