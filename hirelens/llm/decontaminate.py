@@ -53,26 +53,41 @@ def simhash(votes: np.ndarray) -> np.ndarray:
     return ((votes > 0).astype(np.uint64) << _BITS).sum(axis=-1, dtype=np.uint64)
 
 
+def item_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[Counter]]:
+    """(number of words, words per shingle, shingles) of each item."""
+    words = hash_words(*text_bytes(texts), NOT_WORD)
+    length = np.diff(words.first)
+    by_item = np.minimum(length, SHINGLE_WORDS)
+    by_k = {k: grams(words, k) for k in set(by_item.tolist()) if k}
+    return length, by_item, [
+        Counter(by_k[k][words.first[i]:words.first[i + 1] - k + 1].tolist() if k else [])
+        for i, k in enumerate(by_item.tolist())]
+
+
+def shingle_weights(benchmark: DataFrame) -> dict[int, float]:
+    """Weights of the shingles that several items of the whole benchmark hold; all others weigh 1.
+
+    A shingle that many items share tells less.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s for item in item_shingles(batch.column("text"))[2] for s in item]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.uint64).view(np.int64))], names=["shingle"])
+
+    held = benchmark.select("text").mapInArrow(run, "shingle long").groupBy("shingle").count().where("count > 1")
+    return {r["shingle"] % (1 << 64): 1 / (1 + math.log(r["count"])) for r in held.collect()}
+
+
 class ItemBlock:
     """Fingerprints, shingles and multi-index of some benchmark items."""
 
-    def __init__(self, ids: list, texts: list[str]):
-        raw, offsets = text_bytes(pa.array(texts, pa.string()))
-        words = hash_words(raw, offsets, NOT_WORD)
-        self.ids, self.length = ids, np.diff(words.first)
-        self.k = np.minimum(self.length, SHINGLE_WORDS)
-        self.shingles: list[Counter] = []
-        holders: Counter = Counter()
-        by_k = {k: grams(words, k) for k in set(self.k.tolist()) if k}
-        for i, k in enumerate(self.k.tolist()):
-            found = by_k[k][words.first[i]:words.first[i + 1] - k + 1].tolist() if k else []
-            self.shingles.append(Counter(found))
-            holders.update(self.shingles[-1].keys())
-        # A shingle that many items share tells less.
-        self.weight = {s: 1 / (1 + math.log(n)) for s, n in holders.items()}
+    def __init__(self, ids: list, texts: list[str], weight: dict[int, float]):
+        self.ids, self.weight = ids, weight
+        self.length, self.k, self.shingles = item_shingles(pa.array(texts, pa.string()))
         self.prints = np.array([self.fingerprint(list(c.elements())) for c in self.shingles], dtype=np.uint64)
         self.known = {k: np.unique(np.array([s for i in np.flatnonzero(self.k == k).tolist()
-                                             for s in self.shingles[i]], dtype=np.uint64)) for k in by_k}
+                                             for s in self.shingles[i]], dtype=np.uint64))
+                      for k in set(self.k.tolist()) if k}
         # near[block][value]: items whose block differs from the value in few bits.
         parts = self.prints[None, :] >> (np.arange(BLOCKS, dtype=np.uint64) * np.uint64(8))[:, None] & np.uint64(255)
         values = np.arange(256, dtype=np.uint64)
@@ -150,21 +165,22 @@ def item_blocks(benchmark: DataFrame, size: int = BLOCK_ITEMS) -> Iterator[ItemB
     """The benchmark's items (item_id, text) in blocks of about ``size``."""
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     parts = -(-items.count() // size)
+    weight = shingle_weights(items) if parts else {}
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         if rows:
-            yield ItemBlock([r["item_id"] for r in rows], [r["text"] for r in rows])
+            yield ItemBlock([r["item_id"] for r in rows], [r["text"] for r in rows], weight)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """(doc_id, item_id, similarity) for every benchmark item found in a document.
 
     Similarity is the best of the document's windows, 0.8 or more.  Null texts and
     texts without words hold no item and are held by none.  Repeated rows are
-    reported each.
+    reported each.  Results don't depend on ``block_items``, the items searched for at once.
     """
     found = []
-    for block in item_blocks(benchmark):
+    for block in item_blocks(benchmark, block_items):
         def hits(texts: pa.Array, block: ItemBlock = block) -> list[pa.Array]:
             rows = [[{"item": block.ids[i], "similarity": s} for i, s in sorted(r.items())] for r in block.find(texts)]
             return [pa.array(rows, pa.list_(pa.struct([("item", pa.int64()), ("similarity", pa.float64())])))]

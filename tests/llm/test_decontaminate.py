@@ -31,3 +31,18 @@ def test_an_item_without_its_last_words_is_found(spark):
     found = contaminated(docs, benchmark).collect()
     assert [(r.doc_id, r.item_id, round(r.similarity, 4)) for r in found] == [(1, 1, round(34 / 36, 4))]
     assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [2, 3]
+
+
+def test_similarity_is_the_same_for_any_block_size(spark):
+    rng = random.Random(12)
+    opening = prose(rng, 12)
+    items = [f"{opening} {prose(rng, 25)}" for _ in range(12)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    changed = []
+    for item in items:
+        words = item.split()
+        words[rng.randrange(20, 30)] = "other"
+        changed.append(" ".join(words))
+    docs = table(spark, [doc(i, f"{prose(rng, 30)} {t}") for i, t in enumerate(items + changed)])
+    found = [sorted(map(tuple, contaminated(docs, benchmark, size).collect())) for size in (3, 4096)]
+    assert found[0] == found[1] and len(found[0]) >= len(items)
