@@ -119,6 +119,25 @@ def posting_lifespans(raw: DataFrame) -> DataFrame:
         "job_id", "first_seen", "last_seen", "runs_seen", "runs_missed", "first_salary", "last_salary")
 
 
+def posting_dates(raw: DataFrame) -> DataFrame:
+    """``job_id, posted_on, exact``: when each posting went online, as far as its scrapes tell.
+
+    Boards give a date, or a time before the scrape.  '30+ days ago' and unknown wordings
+    only say that the posting is no younger, so they give a date that isn't exact.  The
+    earliest date of all scrapes counts.
+    """
+    told = F.regexp_replace(F.lower(normalize_whitespace(F.col("date_posted"))), "^posted ?", "")
+    date = F.try_to_date(F.substring(told, 1, 10), "yyyy-MM-dd")
+    scraped = scrape_time(F.col("scraped_at")).cast("date")
+    days = F.regexp_extract(told, r"^([0-9]{1,4})(\+ days| days?) ago$", 1).try_cast("int")
+    exact = date.isNotNull() | told.isin("just posted", "today") | told.rlike("^[0-9]{1,4} days? ago$")
+    posted = F.coalesce(date, F.date_sub(scraped, F.coalesce(days, F.lit(0))))
+    rows = C.prepare_keys(raw.withColumn("posted", F.when(
+        posted.isNotNull(), F.struct(posted.alias("on"), (~exact).alias("bound")))))
+    return rows.groupBy("job_id").agg(F.min("posted").alias("posted")).select(
+        "job_id", F.col("posted.on").alias("posted_on"), (~F.col("posted.bound")).alias("exact"))
+
+
 def merge_openings(jobs: DataFrame, links: DataFrame) -> DataFrame:
     """Jobs with the same role, company and city as one opening, whatever the board.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import clean as C
-from hirelens.plans import estimates, market
+from hirelens.plans import estimates, market, new_skills, seekers
 from hirelens.plans import overview as O
 from hirelens.plans import salary as SAL
 from hirelens.plans import skills as SK
@@ -301,3 +301,19 @@ def merge_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estimate_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.estimate_salaries(*_wh(spark, tables_dir))
+
+
+def posting_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.posting_dates(_raw(spark, tables_dir))
+
+
+def match_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seekers.match_roles(_jobs(spark, tables_dir))
+
+
+def learning_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seekers.learning_path(*_wh(spark, tables_dir))
+
+
+def unlisted_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return new_skills.unlisted_skills(_jobs(spark, tables_dir))
