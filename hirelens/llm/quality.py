@@ -2,9 +2,12 @@
 
 One classifier sees the text's make-up (repetition, signs, case, word lengths),
 the other the page's metadata (source, language, recorded length).  Over several
-rounds each labels the unlabelled documents it is surest of for the other.  Both
-are then calibrated on labelled documents kept aside, and a logistic model of the
-two calibrated views scores every document.
+rounds each labels all documents it is sure of for the other, which learns from
+them beside the given labels.  Both are then calibrated on labelled documents kept
+aside, and a logistic model of the two calibrated views scores every document.
+
+No document leaves its task to be learned from: tasks add up what their documents
+contribute to a step of the regression, and only these sums are collected.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from hirelens.llm.toxicity import fit_logistic
 from hirelens.llm.words import chunks, hash_words, text_bytes
 
 FIT_DOCUMENTS = 12_000
-ROUNDS = 5
-PSEUDO_LABELS = 200
+ROUNDS = 4
+STEPS = 3
+RIDGE = 0.1
 SURE = 0.95
 SOURCE_CELLS = 64
 META_COLUMNS = ("source", "lang", "n_chars")
@@ -71,15 +75,20 @@ def content_view(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
-    """Cells of the source and language, the recorded length and a constant."""
-    n = batch.num_rows
-    out = np.zeros((n, 2 * SOURCE_CELLS + 3))
-    for at, name in ((0, "source"), (SOURCE_CELLS, "lang")):
-        cells = [zlib.crc32((v or "").encode()) % SOURCE_CELLS for v in batch[name].to_pylist()]
-        out[np.arange(n), at + np.array(cells, dtype=np.int64)] = 1
+def metadata_facts(batch: pa.RecordBatch) -> np.ndarray:
+    """The cells of the source and language, and the logarithm of the recorded length."""
+    cells = [[zlib.crc32((v or "").encode()) % SOURCE_CELLS for v in batch[name].to_pylist()]
+             for name in ("source", "lang")]
     length = np.log1p(np.maximum(np.array([v or 0 for v in batch["n_chars"].to_pylist()], dtype=float), 0))
-    out[:, -3], out[:, -2], out[:, -1] = length / 10, (length / 10) ** 2, 1
+    return np.column_stack([*np.array(cells, dtype=float).reshape(2, -1), length / 10])
+
+
+def metadata_view(facts: np.ndarray) -> np.ndarray:
+    """Features of :func:`metadata_facts`: one for each cell, the length, its square and a constant."""
+    out = np.zeros((len(facts), 2 * SOURCE_CELLS + 3))
+    for i in (0, 1):
+        out[np.arange(len(facts)), i * SOURCE_CELLS + facts[:, i].astype(np.int64)] = 1
+    out[:, -3], out[:, -2], out[:, -1] = facts[:, 2], facts[:, 2] ** 2, 1
     return out
 
 
@@ -105,60 +114,99 @@ class QualityModel:
         return [*each, probability(both, self.combined)]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[np.ndarray]:
-    """Weights of both views; ``labels`` is 0, 1 or -1 for unlabelled rows.
+def measured(docs: DataFrame) -> DataFrame:
+    """A stored table of doc_id and both views' facts, a few dozen bytes for each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            facts = np.hstack([content_view(batch["text"]), metadata_facts(batch)]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([row.tobytes() for row in facts], pa.binary())], names=["doc_id", "facts"])
+
+    return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *META_COLUMNS)
+                  .mapInArrow(run, "doc_id long, facts binary"), "quality-facts")
+
+
+def both_views(facts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Both views' features from the ``facts`` of :func:`measured`."""
+    rows = np.frombuffer(b"".join(facts.to_pylist()), np.float32).reshape(len(facts), -1).astype(float)
+    return [rows[:, :-3], metadata_view(rows[:, -3:])]
 
-    In each round a view hands the other its surest pseudo-labels, as many of
-    either label as the labelled rows' shares ask for.
+
+def step_sums(x: np.ndarray, label: int, weights: np.ndarray) -> np.ndarray:
+    """What documents of one label add to a Newton step: their number, gradient and curvature."""
+    p = probability(x, weights)
+    return np.concatenate([[len(x)], x.T @ (p - label), ((x * (p * (1 - p))[:, None]).T @ x).ravel()])
+
+
+def pseudo_label_sums(facts: DataFrame, teachers: list[np.ndarray],
+                      weights: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """:func:`step_sums` by view and label over all documents whose label the other view is sure of."""
+    ends = np.cumsum([1 + len(w) + len(w) ** 2 for w in weights for _ in (0, 1)])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(ends[-1])
+        for batch in batches:
+            views = both_views(batch["facts"])
+            parts = []
+            for i, x in enumerate(views):
+                good = probability(views[1 - i], teachers[1 - i])
+                parts += [step_sums(x[good <= 1 - SURE], 0, weights[i]), step_sums(x[good >= SURE], 1, weights[i])]
+            total += np.concatenate(parts)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "value"])
+
+    rows = (facts.select("facts").mapInArrow(add_up, "at long, value double")
+            .groupBy("at").agg(F.sum("value").alias("value")).toArrow())  # at most one row for each sum
+    total = np.zeros(ends[-1])
+    total[rows["at"].to_numpy()] = rows["value"].to_numpy()
+    parts = np.split(total, ends[:-1])
+    return [parts[:2], parts[2:]]
+
+
+def co_train(facts: DataFrame, views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[np.ndarray]:
+    """Weights of both views, from labelled documents and all that ``facts`` holds.
+
+    In each round a view learns from every document that the other is sure of.
+    Together such documents of one label weigh no more than those given with it.
     """
-    given = [labels.copy(), labels.copy()]
-    share = labels[labels >= 0].mean()
-    weights = [np.zeros(x.shape[1]) for x in views]
-    for step in range(rounds + 1):
-        for i, x in enumerate(views):
-            known = given[i] >= 0
-            weights[i] = fit_logistic(x[known], given[i][known].astype(float))
-        if step == rounds:
-            break
-        for i, x in enumerate(views):
-            score, other = probability(x, weights[i]), given[1 - i]
-            for label, part, sure in ((1, share, score), (0, 1 - share, 1 - score)):
-                free = np.flatnonzero((other < 0) & (sure >= SURE))
-                best = free[np.argsort(-sure[free], kind="stable")[:int(PSEUDO_LABELS * part) + 1]]
-                other[best] = label
+    weights = [fit_logistic(x, labels.astype(float), RIDGE) for x in views]
+    given = [int((labels == label).sum()) for label in (0, 1)]
+    for _ in range(rounds):
+        teachers = [w.copy() for w in weights]
+        for _ in range(STEPS):
+            told = pseudo_label_sums(facts, teachers, weights)
+            for i, x in enumerate(views):
+                w = weights[i]
+                penalty = np.append(np.full(len(w) - 1, RIDGE), 1e-3)
+                total = np.zeros(1 + len(w) + len(w) ** 2)
+                for label in (0, 1):
+                    total += step_sums(x[labels == label], label, w)
+                    total += told[i][label] * min(1.0, given[label] / max(told[i][label][0], 1))
+                gradient, curvature = total[1:len(w) + 1], total[len(w) + 1:].reshape(len(w), -1)
+                weights[i] = w - np.linalg.solve(curvature + np.diag(penalty), gradient + penalty * w)
     return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> QualityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS,
+        rounds: int = ROUNDS) -> QualityModel | None:
     """A model from documents and labels (doc_id, quality 0 or 1), or None without both labels.
 
-    At most about ``fit_documents`` labelled and as many unlabelled documents are
-    used.  A quarter of the labelled ones calibrates the views.
+    At most about ``fit_documents`` labelled documents are used; a quarter of them
+    calibrates the views.  All documents take part in the exchange of pseudo-labels,
+    repeated rows as often as they occur.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
              .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = fit_documents / max(known.count(), 1)
-    everyone = docs.select("doc_id", "text", *META_COLUMNS)
-    labelled = everyone.join(F.broadcast(known.where(chance < share)), "doc_id")
-    pool = (everyone.where(F.pmod(F.xxhash64("doc_id", F.lit("pool")), F.lit(1_000_000)) / 1_000_000
-                           < fit_documents / max(docs.count(), 1)).withColumn("quality", F.lit(-1)))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(content_view(batch["text"]).tolist(), pa.list_(pa.float64())),
-                 pa.array(metadata_view(batch).tolist(), pa.list_(pa.float64())), batch["quality"]],
-                names=["content", "metadata", "quality"])
-
-    rows = stored(labelled.unionByName(pool).select("text", *META_COLUMNS, "quality").mapInArrow(
-        measure, "content array<double>, metadata array<double>, quality int"), "quality-sample").toArrow()
+    facts = measured(docs)
+    rows = facts.join(F.broadcast(known.where(chance < share)), "doc_id").orderBy("doc_id", "facts").toArrow()
     y = rows["quality"].to_numpy()
-    if len(set(y.tolist()) - {-1}) < 2:
+    aside = np.arange(len(y)) % 4 == 0
+    if len(set(y[~aside].tolist())) < 2:
         return None
-    views = [np.array(rows[c].combine_chunks().flatten()).reshape(len(y), -1) for c in ("content", "metadata")]
-    aside = (np.arange(len(y)) % 4 == 0) & (y >= 0)
-    weights = co_train([x[~aside] for x in views], y[~aside])
+    views = both_views(rows["facts"])
+    weights = co_train(facts, [x[~aside] for x in views], y[~aside], rounds)
     each = [logit(probability(x[aside], w)) for x, w in zip(views, weights)]
     combined = fit_logistic(np.column_stack([*each, np.ones(int(aside.sum()))]), y[aside].astype(float))
     return QualityModel(weights, combined)
@@ -175,7 +223,8 @@ def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             half = [np.full(batch.num_rows, 0.5)] * 3
-            made = half if model is None else model.scores([content_view(batch["text"]), metadata_view(batch)])
+            made = half if model is None else model.scores(
+                [content_view(batch["text"]), metadata_view(metadata_facts(batch))])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, made)], names=names)
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *META_COLUMNS)
