@@ -25,7 +25,6 @@ from hirelens.llm.stored import stored
 from hirelens.llm.words import NOT_LETTER, chunks, distinct, hash_words, text_bytes
 
 FIT_DOCUMENTS = 12_000
-LEXICON_SIZE = 5_000
 STEM_LETTERS = range(3, 11)
 WORD_LETTERS = range(3, 25)
 WHOLE = "$"
@@ -280,7 +279,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
     odds = (F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1)))
     least = max(2, round(0.002 * toxic))
     rows = (counted.where((F.col("toxic") >= least) & (odds >= MIN_WEIGHT))
-            .orderBy(F.desc(F.col("toxic") * odds), "term").limit(4 * LEXICON_SIZE).collect())
+            .collect())  # so many toxic documents hold each that only some hundred times a text's terms can pass
     chosen = choose_terms({r["term"]: (r["toxic"], r["clean"]) for r in rows}, toxic, clean)
     model = ToxicityModel(Lexicon(chosen), np.zeros(4))
     model.lexicon = Lexicon(chosen, _fuzzy_weights(learn, model.lexicon, toxic, clean))
