@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import math
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -37,7 +36,6 @@ CACHE_PIECES = 1_000_000
 
 # How a byte-level BPE vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACES = re.compile(r" \s|\s |^ | $")
 
 _TOKENIZERS: dict[str, "PieceTokenizer"] = {}
 
@@ -79,23 +77,32 @@ class PieceTokenizer:
             ids = self.coder.encode_ordinary(text)
         return array("I", ids).tobytes()
 
+    def _joined(self, text: str) -> bytes | None:
+        """Ids by pieces, or None where a space stands at an end or beside other white space."""
+        first, *parts = text.split(" ")
+        if parts and (not first or first[-1].isspace()):
+            return None
+        found, cache = [self._ids(first)], self.cache
+        for part in parts:
+            ids = cache.get(part)
+            if ids is None:
+                ends_in_space = part[-1:].isspace()
+                if not part or part[0].isspace() or (ends_in_space and part is not parts[-1]):
+                    return None
+                ids = self._ids(" " + part)
+                if not ends_in_space:
+                    cache[part] = ids
+            found.append(ids)
+        return b"".join(found)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        out, cache = [], self.cache
+        out = []
         for text in texts:
-            if _SPACES.search(text):
-                out.append(self._ids(text))
-                continue
-            if len(cache) > CACHE_PIECES:
-                cache.clear()
-            first, *parts = text.split(" ")
-            found = [self._ids(first)]
-            for part in parts:
-                ids = cache.get(part)
-                if ids is None:
-                    ids = cache[part] = self._ids(" " + part)
-                found.append(ids)
-            out.append(b"".join(found))
+            if len(self.cache) > CACHE_PIECES:
+                self.cache.clear()
+            ids = self._joined(text)
+            out.append(self._ids(text) if ids is None else ids)
         return out
 
 
