@@ -164,8 +164,7 @@ def scrape_pages_to_runs(pages: DataFrame, folder: str,
     # The names written, from the result pages alone (no page parsing again).
     names = header.select(F.concat(F.col("h.source"), F.lit("_"), F.col("run_id"),
                                    F.lit(".json")).alias("file_name"))
-    written = rj.parse_envelopes(rj.read_run_folder(pages.sparkSession, folder).join(
-        names, "file_name", "left_semi"))
+    written = rj.written_headers(pages.sparkSession, folder, names)
     return written.select("file_name", "env.run_id", "env.source", "env.total_jobs")
 
 

@@ -10,6 +10,7 @@ into the first, so one parser serves both.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,9 @@ _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _HEADER = ("run_id string, source string, query string, location string, scraped_at string, "
            f"total_jobs string, jobs string, {CORRUPT_COLUMN} string")
 
+WRITTEN_HEADER = "run_id string, source string, query string, location string, total_jobs long"
+RENAMES_AT_ONCE = 16
+
 
 def landed_files(files: DataFrame) -> DataFrame:
     """``(file_name, body, arrived_at)`` of whole text files that Spark reads or streams.
@@ -166,8 +170,11 @@ def write_envelopes(envelopes: DataFrame, folder: str) -> None:
     alone.  Spark writes the files side by side, and each then takes its name.
     """
     spark = envelopes.sparkSession
-    staging = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex[:12]}"
+    folder = folder.rstrip("/")
+    staging = f"{folder}/_writing-{uuid.uuid4().hex[:12]}"
+    # Nobody reads the staging folder before the job ends, so tasks put their files there themselves.
     (envelopes.repartition("file_name").write.option("ignoreNullFields", False)
+     .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
      .partitionBy("file_name").json(staging))
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -175,13 +182,30 @@ def write_envelopes(envelopes: DataFrame, folder: str) -> None:
     replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
     names = hadoop.FileContext.getFileContext(conf)
     written = hadoop.Path(staging)
-    files = written.getFileSystem(conf).listFiles(written, True)
-    while files.hasNext():
-        part = files.next().getPath()
-        key, _, name = part.getParent().getName().partition("=")
-        if key == "file_name":
-            names.rename(part, hadoop.Path(f"{folder.rstrip('/')}/{unquote(name)}"), replace)
-    written.getFileSystem(conf).delete(written, True)
+    files = written.getFileSystem(conf)
+    parts = hadoop.FileUtil.stat2Paths(files.globStatus(hadoop.Path(written, "file_name=*/part-*")))
+
+    def take_name(number: int) -> None:
+        part = parts[number]
+        name = unquote(part.getParent().getName().partition("=")[2])
+        target = hadoop.Path(f"{folder}/{name}")
+        # A plain rename is much quicker than a replacing one, but some file systems refuse
+        # it where the name is taken.
+        if not files.rename(part, target):
+            names.rename(part, target, replace)
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(take_name, range(len(parts))))
+    files.delete(written, True)
+
+
+def written_headers(spark: SparkSession, folder: str, names: DataFrame) -> DataFrame:
+    """``file_name`` and the header ``env`` of the run files in ``folder`` that ``names`` lists.
+
+    Only for files written by :func:`write_envelopes`, whose jobs needn't be parsed again.
+    """
+    files = read_run_folder(spark, folder).join(names, "file_name", "left_semi")
+    return files.select("file_name", F.from_json("body", WRITTEN_HEADER).alias("env"))
 
 
 def raw_json_sink(postings: DataFrame, folder: str) -> DataFrame:
@@ -192,9 +216,5 @@ def raw_json_sink(postings: DataFrame, folder: str) -> DataFrame:
     # The names written, taken from the input rather than the envelopes, so
     # the gathering is not computed twice.
     names = postings.select("file_name").distinct()
-    written = read_run_folder(envelopes.sparkSession, folder).join(
-        names, "file_name", "left_semi")
-    header = parse_envelopes(written).select(
-        "file_name", "env.run_id", "env.source", F.col("env.query").alias("query"),
-        F.col("env.location").alias("location"), "env.total_jobs")
-    return header
+    return written_headers(envelopes.sparkSession, folder, names).select(
+        "file_name", "env.run_id", "env.source", "env.query", "env.location", "env.total_jobs")

@@ -2,6 +2,7 @@ import datetime as dt
 import glob
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -248,3 +249,18 @@ def test_jdbc_read_predicates_select_each_row_once(spark):
     hits = [ids.filter(p).collect() for p in job_id_predicates()]
     matched = sorted((r["job_id"] or "<null>") for part in hits for r in part)
     assert matched == sorted((r["job_id"] or "<null>") for r in ids.collect())
+
+
+def test_naming_many_run_files_takes_little_longer_than_writing_them(spark, work_dir):
+    runs = spark.range(400).select(F.format_string("linkedin_%04d.json", "id").alias("file_name"),
+                                   F.col("id").cast("string").alias("run_id"))
+
+    def seconds(write):
+        start = time.perf_counter()
+        write()
+        return time.perf_counter() - start
+
+    plain = seconds(lambda: runs.repartition("file_name").write.partitionBy("file_name").json(f"{work_dir}/plain"))
+    named = seconds(lambda: rj.write_envelopes(runs, f"{work_dir}/named"))
+    assert rj.read_run_folder(spark, f"{work_dir}/named").count() == 400
+    assert named < 3 * plain + 2
