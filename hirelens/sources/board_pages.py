@@ -3,7 +3,7 @@
 Result pages yield one row per card, detail pages one row per page.  Spark
 filters the pages by board and kind (pushed to the Parquet scan), and each
 task parses its own pages with a small standard-library HTML reader inside
-``mapInPandas``; assembling cards with their detail pages is a join.
+``mapInArrow``, a few pages at a time; assembling cards with their detail pages is a join.
 
 Element text follows what a browser shows: entities decoded, ``script`` and
 ``style`` skipped, block elements and ``<br>`` separating text, each run of
@@ -17,7 +17,7 @@ import sys
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,13 +40,13 @@ _ASCII_WS = re.compile(r"[ \t\n\r\f\v]+")
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    # Without a link to its parent, a page's tree is freed as soon as the page is read.
+    __slots__ = ("tag", "attrs", "children")
 
-    def __init__(self, tag: str, attrs: dict[str, str], parent: Node | None):
+    def __init__(self, tag: str, attrs: dict[str, str]):
         self.tag = tag
         self.attrs = attrs
         self.children: list[Node | str] = []
-        self.parent = parent
 
     def classes(self) -> set[str]:
         return set(self.attrs.get("class", "").split())
@@ -60,7 +60,7 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
+        self.root = Node("#root", {})
         self.open = [self.root]
 
     def _close_to(self, tag: str, stop: set[str]) -> None:
@@ -77,13 +77,13 @@ class _TreeBuilder(HTMLParser):
             self._close_to("li", {"ul", "ol"})
         if tag in BLOCK and self.open[-1].tag == "p":
             self.open.pop()
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.open[-1])
+        node = Node(tag, {k: (v or "") for k, v in attrs})
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.open[-1])
+        node = Node(tag, {k: (v or "") for k, v in attrs})
         self.open[-1].children.append(node)
 
     def handle_endtag(self, tag):
@@ -228,14 +228,30 @@ LINKEDIN_CARD_SCHEMA = ("page_id bigint, run_id string, page_no int, source stri
 INDEED_CARD_SCHEMA = LINKEDIN_CARD_SCHEMA + ", salary_raw string"
 
 
+# A batch may hold thousands of pages.  Their texts, cards and descriptions become Python
+# objects for so many of them only, whatever the size of a batch.
+PAGES_AT_ONCE = 100
+
+
+def _few_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
+
+def _beside_pages(pages: pa.RecordBatch, of_page: list[int], rows: list[dict], fields: list[str]) -> pa.RecordBatch:
+    """``rows`` with the other columns of the page that each is from."""
+    kept = [c for c in pages.schema.names if c != "html"]
+    at = pa.array(of_page, pa.int64())
+    found = [pa.array([row[f] for row in rows], pa.int32() if f == "card_no" else pa.string()) for f in fields]
+    return pa.RecordBatch.from_arrays([*(pages[c].take(at) for c in kept), *found], names=[*kept, *fields])
+
+
 def _cards_job(extract: Callable[[str], list[dict]], fields: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                for card in extract(rec.html):
-                    rows.append({**{c: getattr(rec, c) for c in CARD_PASS}, **card})
-            yield pd.DataFrame(rows, columns=CARD_PASS + fields)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pages in _few_pages(batches):
+            cards = [(i, card) for i, html in enumerate(pages["html"].to_pylist()) for card in extract(html)]
+            yield _beside_pages(pages, [i for i, _ in cards], [card for _, card in cards], fields)
     return run
 
 
@@ -249,7 +265,7 @@ def extract_linkedin_cards(pages: DataFrame, partitions: int | None = None) -> D
     """One row per titled card of stored linkedin result pages, with page fields."""
     fields = ["card_no", "title", "company", "location", "date_posted", "job_url"]
     return ((_pages(pages, "linkedin", "search", partitions).select(*CARD_PASS, "html"))
-            .mapInPandas(_cards_job(linkedin_cards, fields), LINKEDIN_CARD_SCHEMA))
+            .mapInArrow(_cards_job(linkedin_cards, fields), LINKEDIN_CARD_SCHEMA))
 
 
 def extract_indeed_cards(pages: DataFrame, view_prefix: str = INDEED_VIEW_PREFIX,
@@ -257,18 +273,15 @@ def extract_indeed_cards(pages: DataFrame, view_prefix: str = INDEED_VIEW_PREFIX
     """One row per titled card of stored indeed result pages, with page fields."""
     fields = ["card_no", "title", "company", "location", "date_posted", "job_url", "salary_raw"]
     return ((_pages(pages, "indeed", "search", partitions).select(*CARD_PASS, "html"))
-            .mapInPandas(_cards_job(lambda h: indeed_cards(h, view_prefix), fields),
+            .mapInArrow(_cards_job(lambda h: indeed_cards(h, view_prefix), fields),
                          INDEED_CARD_SCHEMA))
 
 
 def _details_job(extract: Callable[[str], dict], fields: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            parsed = [extract(h) for h in pdf["html"]]
-            out = pdf[["page_id", "run_id", "url", "fetched_at"]].copy()
-            for f in fields:
-                out[f] = [p[f] for p in parsed]
-            yield out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pages in _few_pages(batches):
+            found = [extract(html) for html in pages["html"].to_pylist()]
+            yield _beside_pages(pages, list(range(len(found))), found, fields)
     return run
 
 
@@ -276,7 +289,7 @@ def extract_linkedin_details(pages: DataFrame, partitions: int | None = None) ->
     """Description and salary text of each stored linkedin detail page."""
     return ((_pages(pages, "linkedin", "detail", partitions).select(
                 "page_id", "run_id", "url", "fetched_at", "html"))
-            .mapInPandas(_details_job(linkedin_detail, ["description", "salary_raw"]),
+            .mapInArrow(_details_job(linkedin_detail, ["description", "salary_raw"]),
                          "page_id bigint, run_id string, url string, fetched_at timestamp, "
                          "description string, salary_raw string"))
 
@@ -285,7 +298,7 @@ def extract_indeed_details(pages: DataFrame, partitions: int | None = None) -> D
     """Description text of each stored indeed detail page."""
     return ((_pages(pages, "indeed", "detail", partitions).select(
                 "page_id", "run_id", "url", "fetched_at", "html"))
-            .mapInPandas(_details_job(indeed_detail, ["description"]),
+            .mapInArrow(_details_job(indeed_detail, ["description"]),
                          "page_id bigint, run_id string, url string, fetched_at timestamp, "
                          "description string"))
 
@@ -335,20 +348,22 @@ HEALTH = {"company": "no_company", "location": "no_location", "date_posted": "no
 
 def _look_at_results(view_prefix: str):
     """A row for each result page and one for each of its cards."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pages in _few_pages(batches):
             rows = []
-            for page in pdf.itertuples(index=False):
-                root = parse(page.html)
-                linkedin = page.source == "linkedin"
+            for source, run_id, html in zip(*(pages[c].to_pylist() for c in ("source", "run_id", "html"))):
+                root = parse(html)
+                linkedin = source == "linkedin"
                 blocked = first(root, _is_list if linkedin else _is_card_box) is None
-                rows.append((page.source, page.run_id, int(blocked), 0, 0, *[0] * len(LOST), ""))
+                rows.append((source, run_id, int(blocked), 0, 0, *[0] * len(LOST), ""))
                 for card in _linkedin_rows(root) if linkedin else _indeed_rows(root, view_prefix):
                     titled = bool(card["title"])
-                    rows.append((page.source, page.run_id, 0, 1, int(not titled),
+                    rows.append((source, run_id, 0, 1, int(not titled),
                                  *[int(titled and not card[c]) for c in LOST], card["job_url"] if titled else ""))
-            yield pd.DataFrame(rows, columns=["source", "run_id", "blocked_pages", "cards", "untitled",
-                                              *HEALTH.values(), "url"])
+            names = ["source", "run_id", "blocked_pages", "cards", "untitled", *HEALTH.values(), "url"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, pa.string() if name in ("source", "run_id", "url") else pa.int64())
+                 for name, column in zip(names, zip(*rows))], names=names)
     return run
 
 
@@ -365,7 +380,7 @@ def scrape_health(pages: DataFrame, view_prefix: str = INDEED_VIEW_PREFIX) -> Da
     numbers = ["blocked_pages", "cards", "untitled", *HEALTH.values()]
     schema = "source string, run_id string, " + ", ".join(f"{n} long" for n in numbers) + ", url string"
     seen = (pages.where("kind = 'search' AND source IN ('linkedin', 'indeed')").select("source", "run_id", "html")
-            .mapInPandas(_look_at_results(view_prefix), schema))
+            .mapInArrow(_look_at_results(view_prefix), schema))
     details = (_latest_detail(extract_linkedin_details(pages)).select("run_id", "url", "description")
                .withColumn("source", F.lit("linkedin"))
                .unionByName(_latest_detail(extract_indeed_details(pages)).select("run_id", "url", "description")

@@ -4,6 +4,7 @@ import json
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +265,10 @@ def test_naming_many_run_files_takes_little_longer_than_writing_them(spark, work
     named = seconds(lambda: rj.write_envelopes(runs, f"{work_dir}/named"))
     assert rj.read_run_folder(spark, f"{work_dir}/named").count() == 400
     assert named < 3 * plain + 2
+
+
+def test_pages_of_a_large_batch_are_read_a_few_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "html": ["<p>text"] * 1000})
+    read = list(bp._details_job(bp.indeed_detail, ["description"])(iter([pages])))
+    assert [i for batch in read for i in batch["page_id"].to_pylist()] == list(range(1000))
+    assert max(batch.num_rows for batch in read) <= bp.PAGES_AT_ONCE
