@@ -113,10 +113,18 @@ def _literal_gate(low: Column, alternatives: Sequence[str]) -> Column | None:
 # marks and joiners, as in emoji bullets, are not.
 WORD = r"\p{L}\p{N}_"
 _BOUNDARY = f"(?:(?<=[{WORD}])(?![{WORD}])|(?<![{WORD}])(?=[{WORD}]))"
+_OPENING = re.compile(r"^\\b([a-z0-9]+)(?![a-z0-9?*+{])")
+_CLOSING = re.compile(r"(?<![\\a-z0-9])([a-z0-9]+)\\b")
 
 
 def word_boundaries(pattern: str) -> str:
-    """The pattern with each ``\\b`` as a boundary of these word characters."""
+    """The alternative with each ``\\b`` as a boundary of these word characters.
+
+    Before a word it is looked for only where the word has been found, which spares a test
+    at every character of the text.
+    """
+    pattern = _OPENING.sub(lambda m: f"{m[1]}(?<![{WORD}]{m[1]})", pattern)
+    pattern = _CLOSING.sub(lambda m: f"{m[1]}(?![{WORD}])", pattern)
     return pattern.replace(r"\b", _BOUNDARY)
 
 

@@ -36,3 +36,17 @@ def test_word_runs_match_regex_on_tables(spark, data_dir, scale):
     for text in ("description", "title"):
         diff = both(raw.select(text), text).filter(~F.col("fast").eqNullSafe(F.col("plain")))
         assert diff.count() == 0
+
+
+def test_boundaries_sought_after_the_word_find_the_same(spark):
+    """Also beside letters outside the basic plane, such as mathematical ones."""
+    patterns = [r"\bmachine\s+learning\b", r"\bscikit.?learn\b", r"\bci/?cd\b", r"\bc\+\+", r"\bstatistic",
+                r"\bpower\s*bi\b", r"spark\s+ml\b", r"\br?sql\b"]
+    words = ["machine learning", "scikit-learn", "ci/cd", "c++", "statistics", "power bi", "spark ml", "rsql"]
+    beside = ["", " ", "x", "é", "_", "7", "-", "𝐀", "́", "👍", "machine "]
+    df = spark.createDataFrame([(a + w + b,) for w in words for a in beside for b in beside], "text string")
+    for pattern in patterns:
+        quick = tagging.word_boundaries(pattern)
+        assert not quick.startswith(tagging._BOUNDARY) or pattern == r"\br?sql\b"
+        plain = pattern.replace(r"\b", tagging._BOUNDARY)
+        assert df.where(F.col("text").rlike(quick) != F.col("text").rlike(plain)).count() == 0, pattern
