@@ -10,6 +10,7 @@ into the first, so one parser serves both.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -56,8 +57,8 @@ def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
                         .option("pathGlobFilter", "*.json").text(folder))
 
 
-def parse_envelopes(run_files: DataFrame) -> DataFrame:
-    """``file_name``, the parsed envelope ``env`` and ``valid`` (body is JSON)."""
+def parse_envelopes(run_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``file_name``, the columns ``keep``, the parsed envelope ``env`` and ``valid`` (body is JSON)."""
     body = F.trim(F.col("body"))
     # A body is one JSON value when it stays one inside an object and inside an array.
     member = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")),
@@ -68,16 +69,17 @@ def parse_envelopes(run_files: DataFrame) -> DataFrame:
     job = RUN_ENVELOPE["jobs"].dataType.elementType
     no_job = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in job.fields])
     parsed = run_files.select(
-        "file_name", member.alias("member"), items.alias("items"), F.struct(
+        "file_name", *keep, member.alias("member"), items.alias("items"), F.struct(
             *[header[n].alias(n) for n in ("run_id", "source", "query", "location", "scraped_at")],
             header["total_jobs"].try_cast("long").alias("total_jobs"),
             F.transform(jobs, lambda j: F.coalesce(F.from_json(j, job, _STRICT), no_job)).alias("jobs"),
         ).alias("env"))
     one = F.col(f"member.{CORRUPT_COLUMN}").isNull() & (F.size("items") == 1)
-    return parsed.select("file_name", "env", F.coalesce(one, F.lit(False)).alias("valid"))
+    return parsed.select("file_name", *keep, "env", F.coalesce(one, F.lit(False)).alias("valid"))
 
 
-def _unnest(parsed: DataFrame) -> DataFrame:
+def postings_of(parsed: DataFrame) -> DataFrame:
+    """Raw postings of the files that :func:`parse_envelopes` has parsed."""
     rows = (parsed.filter("valid")
             .select("file_name", F.posexplode("env.jobs").alias("pos", "job")))
     return rows.select("file_name", F.col("pos").cast("int").alias("pos"),
@@ -87,12 +89,12 @@ def _unnest(parsed: DataFrame) -> DataFrame:
 def raw_json_scan(run_files: DataFrame, file_name: str) -> DataFrame:
     """Raw postings of one named run file; invalid JSON, no ``jobs`` key or an
     empty array give no rows."""
-    return _unnest(parse_envelopes(run_files.filter(F.col("file_name") == file_name)))
+    return postings_of(parse_envelopes(run_files.filter(F.col("file_name") == file_name)))
 
 
 def scan_run_files(run_files: DataFrame) -> DataFrame:
     """Raw postings of every run file (no arrival rank, no emptiness check)."""
-    return _unnest(parse_envelopes(run_files))
+    return postings_of(parse_envelopes(run_files))
 
 
 def raw_dir_scan(run_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +114,7 @@ def raw_dir_scan(run_files: DataFrame) -> tuple[DataFrame, DataFrame]:
                      .cast("long").alias("n_jobs")))
     sizes = sizes.withColumn("n_jobs", F.greatest("n_jobs", F.lit(0)))
     offsets = running_offsets(sizes, "file_name", "n_jobs").select("file_name", "offset")
-    postings = (_unnest(parsed).join(offsets, "file_name")
+    postings = (postings_of(parsed).join(offsets, "file_name")
                 .withColumn("arrival", F.col("offset") + F.col("pos") + 1).drop("offset"))
     columns = [f.name for f in RAW_POSTING.fields] + ["arrival"]
     quarantine = (parsed.filter(~F.col("valid"))

@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.operators.replay import load_files
 from hirelens.operators.warehouse import PARTITION, Warehouse
-from hirelens.sources.raw_json import landed_files, parse_envelopes, scan_run_files
+from hirelens.sources.raw_json import landed_files, parse_envelopes, postings_of
 
 RESULT = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("inserted", T.LongType()),
@@ -122,14 +122,15 @@ def seed_reports(wh: Warehouse, folders: StreamFolders) -> None:
 def process_batch(wh: Warehouse, folders: StreamFolders, files: DataFrame, batch_id: int,
                   load_time: dt.datetime | None = None) -> None:
     """Load one micro-batch of run files and record its results and deltas."""
-    files = files.persist()
-    parsed = parse_envelopes(files)
-    valid = parsed.filter("valid").join(files.select("file_name", "arrived_at"), "file_name")
+    # Each file is opened and parsed once; all steps below read the result.
+    parsed = parse_envelopes(files, ["arrived_at"]).persist()
+    valid = (parsed.filter("valid").select("file_name")
+             .join(parsed.select("file_name", "arrived_at"), "file_name"))
     (parsed.filter(~F.col("valid"))
      .select("file_name", F.lit("invalid JSON").alias("reason"))
      .write.mode("overwrite").parquet(folders.batch("quarantine", batch_id)))
 
-    postings = scan_run_files(files)
+    postings = postings_of(parsed)
     group = f"stream-{folders.key}-{batch_id}"
     loaded = load_files(wh, postings, ["arrived_at"], load_time,
                         files=valid.select("file_name", "arrived_at"), group=group,
@@ -143,7 +144,7 @@ def process_batch(wh: Warehouse, folders: StreamFolders, files: DataFrame, batch
     jobs = wh.read("jobs", with_partition=True).filter(F.col(PARTITION) == group)
     links = wh.read("job_skills", with_partition=True).filter(F.col(PARTITION) == group)
     _write_deltas(folders, batch_id, jobs, links)
-    files.unpersist()
+    parsed.unpersist()
 
 
 def start_ingest(spark: SparkSession, landing: str, wh: Warehouse, state_root: str,
