@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Settings every hirelens job relies on: UTC for all timestamp arithmetic,
 # adaptive execution for runtime partition coalescing and skew splitting.
 SESSION_DEFAULTS = {
@@ -16,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     # Lists of up to so many values reach the file filters, as small loads need it.
     "spark.sql.parquet.pushdown.inFilterThreshold": "1000",
+    # Else Spark looks for files with a task for each landed file, up to 10,000 each time.
+    LISTING_TASKS: "100",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -34,6 +40,20 @@ def build_session(master: str | None = None, app_name: str = "hirelens",
     return spark
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """The default for listing tasks, also on a session made elsewhere.
+
+    A stream looks for files by the settings of the session it was started on.
+    """
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, SESSION_DEFAULTS[LISTING_TASKS])
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     root = spark.sparkContext.getCheckpointDir()

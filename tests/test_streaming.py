@@ -9,7 +9,7 @@ from hirelens.operators.warehouse import Warehouse
 from hirelens.plans import overview as O
 from hirelens.plans import skills as SK
 from hirelens.schemas import RAW_FIELDS, RUN_FILE
-from hirelens.sources.raw_json import scan_run_files
+from hirelens.sources.raw_json import read_run_folder, scan_run_files
 from hirelens.streaming import ingest as S
 
 
@@ -121,6 +121,21 @@ def test_files_of_one_moment_load_by_name(spark, work_dir):
     assert got == {"a_1.json": (1, 0), "b:x_1.json": (0, 1), "c_1.json": (0, 1), "0_1.json": (1, 1)}
 
 
+def test_looking_for_many_landed_files_takes_few_tasks(spark, work_dir):
+    local = work_dir.removeprefix("file:")
+    for i in range(150):
+        os.makedirs(f"{local}/file_name=run_{i}.json")
+        with open(f"{local}/file_name=run_{i}.json/part-0.json", "w") as out:
+            out.write("{}")
+    spark.sparkContext.setJobGroup(work_dir, "landed files")
+    files = read_run_folder(spark, work_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(work_dir) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 100 for s in stages)
+    assert files.count() == 150
+
+
 def test_repeated_micro_batch_changes_nothing(spark, work_dir):
     table = spark.createDataFrame([(n, body(c), t) for n, c, t in FILES[:3]], RUN_FILE)
     wh = Warehouse.create(spark, work_dir + "/wh")
