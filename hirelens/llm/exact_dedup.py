@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.stored import free_name, numbered, stored
-from hirelens.llm.words import LOWER, text_bytes
+from hirelens.llm.words import LOWER, chunks, text_bytes
 
 BUCKET_BYTES = 8 << 20
 HELD_BYTES = 32 << 20
+AT_ONCE_BYTES = 2 << 20
 MAX_DEPTH = 40
 
 ENTRY = ("row long, doc_id long, text_sha256 string, key long, lead long, n_bytes long, "
@@ -49,12 +50,19 @@ class Chains:
         return row
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of some AT_ONCE_BYTES of text, as each is copied several times."""
+    for batch in batches:
+        for start, end in chunks(text_bytes(batch["text"])[1], AT_ONCE_BYTES):
+            yield batch.slice(start, end - start)
+
+
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chains = Chains(HELD_BYTES)
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()),
                         ("text_sha256", pa.string()), ("key", pa.int64()),
                         ("lead", pa.int64()), ("n_bytes", pa.int64()), ("body", pa.binary())])
-    for batch in batches:
+    for batch in _pieces(batches):
         raw, offsets = text_bytes(batch["text"])
         whole = LOWER[raw].tobytes()
         rows, cuts = batch["row"].to_pylist(), offsets.tolist()

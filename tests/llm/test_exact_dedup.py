@@ -2,7 +2,9 @@ import hashlib
 import random
 import string
 
-from hirelens.llm.exact_dedup import drop_equal_texts, equal_texts, with_rows
+import pyarrow as pa
+
+from hirelens.llm.exact_dedup import AT_ONCE_BYTES, _entries, drop_equal_texts, equal_texts, with_rows
 from tests.llm.rows import DOCS, doc, prose, table
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -49,6 +51,14 @@ def test_dropping_copies_keeps_columns_and_one_row_of_each_text(spark):
     assert sorted(texts) == sorted({(r[1] or "").translate(LOWER) for r in rows})
 
 
+def test_a_large_batch_is_indexed_in_pieces():
+    texts = [f"{i:04d}" * 5_000 for i in range(400)]
+    batch = pa.record_batch({"row": pa.array(range(400)), "doc_id": pa.array(range(400)), "text": texts})
+    made = list(_entries(iter([batch])))
+    assert [row for part in made for row in part["row"].to_pylist()] == list(range(400))
+    assert max(part["body"].nbytes for part in made) < 1.1 * AT_ONCE_BYTES
+
+
 def test_empty_table(spark):
     docs = table(spark, [])
     assert equal_texts(with_rows(docs)).count() == 0
