@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,7 +37,8 @@ BLOCK = {"p", "div", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "sect
          "article", "header", "footer", "nav", "table", "tr", "td", "th", "br", "dl", "dt",
          "dd", "blockquote", "pre", "form"}
 SKIPPED = {"script", "style"}
-_ASCII_WS = re.compile(r"[ \t\n\r\f\v]+")
+# White space other than a single space, which may stay as it is.
+_ASCII_WS = re.compile(r"[\t\n\r\f\v][ \t\n\r\f\v]*| [ \t\n\r\f\v]+")
 
 
 class Node:
@@ -98,20 +100,66 @@ class _TreeBuilder(HTMLParser):
         self.open[-1].children.append(data)
 
 
-def parse(html: str | None) -> Node:
+# The text up to a piece of ordinary markup, and that piece: an end tag, a start tag with quoted
+# values, a script or style, a comment or the document type.  The last group has any other "<".
+_ATTRIBUTES = r"""(?:[ \n]+[a-zA-Z][a-zA-Z0-9_:.-]*+(?:="[^"]*+")?+)*+"""
+_ORDINARY = re.compile(
+    rf"""([^<]*+)(?:</([a-zA-Z][a-zA-Z0-9]*+)>
+    |<(?!(?i:script|style)[^a-zA-Z0-9])([a-zA-Z][a-zA-Z0-9]*+)({_ATTRIBUTES})[ ]*+(/?)>
+    |<(script|style)({_ATTRIBUTES})>((?:[^<]|<(?![!/]))*+)</\6>
+    |<!--(?![>-])(?:[^-]|-(?!-))*+-->
+    |<!(?i:doctype)[^>]*+>
+    |(<)|\Z)""", re.VERBOSE)
+_ATTRIBUTE = re.compile(r"""([a-zA-Z][a-zA-Z0-9_:.-]*)(?:="([^"]*)")?""")
+
+
+def _attributes(found: str) -> list[tuple[str, str]]:
+    return [(name.lower(), unescape(value)) for name, value in _ATTRIBUTE.findall(found)]
+
+
+def _parse_ordinary(html: str) -> Node | None:
+    """The tree of a page that has ordinary markup only, else None.
+
+    One pattern finds all tags, which takes a fraction of the time that HTMLParser takes.
+    """
     builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    start, end, data = builder.handle_starttag, builder.handle_endtag, builder.handle_data
+    for before, closed, opened, attributes, empty, raw, raw_attributes, content, other in _ORDINARY.findall(html):
+        if before:
+            data(unescape(before))
+        if closed:
+            end(closed.lower())
+        elif opened:
+            found = _attributes(attributes) if attributes else ()
+            (builder.handle_startendtag if empty else start)(opened.lower(), found)
+        elif raw:
+            start(raw, _attributes(raw_attributes))
+            if content:
+                data(content)
+            end(raw)
+        elif other:
+            return None
     return builder.root
 
 
+def parse(html: str | None) -> Node:
+    root = _parse_ordinary(html or "")
+    if root is None:
+        builder = _TreeBuilder()
+        builder.feed(html or "")
+        builder.close()
+        root = builder.root
+    return root
+
+
 def walk(node: Node) -> Iterator[Node]:
     """Descendant elements in document order."""
-    stack = list(reversed([c for c in node.children if isinstance(c, Node)]))
+    stack = node.children[::-1]
     while stack:
         cur = stack.pop()
-        yield cur
-        stack.extend(reversed([c for c in cur.children if isinstance(c, Node)]))
+        if not isinstance(cur, str):
+            yield cur
+            stack += cur.children[::-1]
 
 
 def first(node: Node | None, pred: Callable[[Node], bool]) -> Node | None:

@@ -186,11 +186,12 @@ def write_envelopes(envelopes: DataFrame, folder: str) -> None:
     written = hadoop.Path(staging)
     files = written.getFileSystem(conf)
     parts = hadoop.FileUtil.stat2Paths(files.globStatus(hadoop.Path(written, "file_name=*/part-*")))
+    path = hadoop.Path  # looked up once: this is a call to the JVM, as are all below
 
     def take_name(number: int) -> None:
         part = parts[number]
-        name = unquote(part.getParent().getName().partition("=")[2])
-        target = hadoop.Path(f"{folder}/{name}")
+        name = unquote(part.toString().split("/")[-2].partition("=")[2])
+        target = path(f"{folder}/{name}")
         # A plain rename is much quicker than a replacing one, but some file systems refuse
         # it where the name is taken.
         if not files.rename(part, target):

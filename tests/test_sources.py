@@ -272,3 +272,42 @@ def test_pages_of_a_large_batch_are_read_a_few_at_a_time():
     read = list(bp._details_job(bp.indeed_detail, ["description"])(iter([pages])))
     assert [i for batch in read for i in batch["page_id"].to_pylist()] == list(range(1000))
     assert max(batch.num_rows for batch in read) <= bp.PAGES_AT_ONCE
+
+
+def built_by_html_parser(html):
+    builder = bp._TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    return builder.root
+
+
+def outline(node):
+    return node if isinstance(node, str) else (node.tag, node.attrs, [outline(c) for c in node.children])
+
+
+# Made-up markup, some of it broken on purpose.
+@pytest.mark.parametrize("html, ordinary", [
+    ('<!DOCTYPE html>\n<ul class="a &amp; b"><li>one<li id="x" hidden>two &lt; 3<br/></ul> end &amp', True),
+    ('<SCRIPT>a</SCRIPT><P Class="C">x<p>y</P><!-- note --><img src="a>b" />z', False),
+    ('<script type="x">if (a < b) "<li>&amp;"</script><style></style><h1\n id="t">T</h1>', True),
+    ('<script>"<!-- <b>"</script>t', False),
+    ("<a href='x'>single</a><b c=d>bare</b>", False),
+    ("1 < 2 <p>text</p x>more<", False),
+    ("<!-- a -- b --><p>c</p><![CDATA[d]]>", False),
+    ("", True), ("only text &copy; ", True),
+])
+def test_ordinary_pages_are_read_as_html_parser_reads_them(html, ordinary):
+    assert (bp._parse_ordinary(html) is not None) == ordinary
+    assert outline(bp.parse(html)) == outline(built_by_html_parser(html))
+
+
+def test_ordinary_pages_take_less_time_than_html_parser_needs():
+    page = "<!DOCTYPE html><main>" + '<div class="job"><p>Build <b>reports</b><br></p></div>\n' * 100 + "</main>"
+
+    def seconds(read):
+        start = time.process_time()
+        for _ in range(50):
+            read(page)
+        return time.process_time() - start
+
+    assert min(seconds(bp.parse) for _ in range(3)) < 0.75 * min(seconds(built_by_html_parser) for _ in range(3))
