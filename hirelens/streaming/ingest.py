@@ -2,8 +2,9 @@
 
 Run files land in a folder (any layout below it, for example the
 ``file_name=<name>/`` folders :func:`hirelens.sources.raw_json.raw_json_sink`
-writes).  Each micro-batch takes all files that have landed since the last one;
-their modification time is their arrival time.  It:
+writes), or as rows of a table, which suits many files.  Each micro-batch takes all
+files that have landed since the last one; their modification time, or the table's
+``arrived_at``, is their arrival time.  It:
 
 1. parses the files (invalid JSON goes to quarantine),
 2. loads every valid file as its own load, in arrival order then name
@@ -36,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.operators.replay import load_files
 from hirelens.operators.warehouse import PARTITION, Warehouse
+from hirelens.schemas import RUN_FILE
 from hirelens.sources.raw_json import landed_files, parse_envelopes, postings_of
 
 RESULT = T.StructType([
@@ -64,6 +66,16 @@ def run_file_stream(spark: SparkSession, landing: str, files_per_trigger: int |
     return landed_files(reader.load(landing))
 
 
+def run_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ``(file_name, body, arrived_at)`` rows of a Parquet table of run files.
+
+    A micro-batch has all rows added to ``folder`` since the last one.  Creating, listing and
+    opening a file of its own for each run takes longer than reading it; here many share one.
+    """
+    return (spark.readStream.schema(RUN_FILE).option("recursiveFileLookup", True)
+            .option("maxFileAge", "36500d").parquet(folder))
+
+
 @dataclass
 class StreamFolders:
     """Where a stream keeps its progress, results and report deltas."""
@@ -149,16 +161,21 @@ def process_batch(wh: Warehouse, folders: StreamFolders, files: DataFrame, batch
 
 def start_ingest(spark: SparkSession, landing: str, wh: Warehouse, state_root: str,
                  files_per_trigger: int | None = None, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
+                 processing_time: str | None = None, table: bool = False) -> StreamingQuery:
     """Start the clean-and-load stream from ``landing`` into ``wh``.
 
+    ``landing`` has a file for each run, or with ``table`` the Parquet files of a run-file
+    table (:func:`run_table_stream`), where ``files_per_trigger`` has no meaning.
     ``available_now`` processes what has landed and stops (a scheduled run);
     otherwise the stream keeps running with ``processing_time`` triggers.
     Restarting on the same ``state_root`` resumes where it stopped.
     """
+    if table and files_per_trigger:
+        raise ValueError("files_per_trigger needs a file for each run, not a table")
     folders = StreamFolders(state_root.rstrip("/"))
     seed_reports(wh, folders)
-    writer = (run_file_stream(spark, landing, files_per_trigger).writeStream
+    landed = run_table_stream(spark, landing) if table else run_file_stream(spark, landing, files_per_trigger)
+    writer = (landed.writeStream
               .foreachBatch(lambda df, batch_id: process_batch(wh, folders, df, batch_id))
               .option("checkpointLocation", folders.checkpoint))
     if available_now:

@@ -121,6 +121,24 @@ def test_files_of_one_moment_load_by_name(spark, work_dir):
     assert got == {"a_1.json": (1, 0), "b:x_1.json": (0, 1), "c_1.json": (0, 1), "0_1.json": (1, 1)}
 
 
+def test_rows_of_a_table_stream_like_files(spark, work_dir):
+    landing, state = work_dir + "/landing", work_dir + "/state"
+    wh = Warehouse.create(spark, work_dir + "/wh")
+    for part in (FILES[:2], FILES[2:], []):
+        if part:
+            (spark.createDataFrame([(n, body(c), t) for n, c, t in part], RUN_FILE)
+             .write.mode("append").parquet(landing))
+        S.start_ingest(spark, landing, wh, state, table=True).awaitTermination()
+    assert {r["file_name"]: tuple(r)[1:] for r in S.ingest_results(spark, state).collect()} == {
+        "linkedin_20240304.json": (2, 0, 4),
+        "linkedin_20240306.json": (None, None, None),
+        "linkedin_20240312.json": (1, 1, 1),
+        "linkedin_20240101.json": (1, 1, 2),
+        "linkedin_20240320.json": (0, 0, 0),
+    }
+    assert [r["file_name"] for r in S.quarantined(spark, state).collect()] == ["linkedin_20240306.json"]
+
+
 def test_looking_for_many_landed_files_takes_few_tasks(spark, work_dir):
     local = work_dir.removeprefix("file:")
     for i in range(150):
