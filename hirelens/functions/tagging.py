@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 from hirelens.functions import rules as R
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once a row, however often it is used.
+
+    Spark computes a repeated expression anew for each use inside array functions and
+    in the later branches of a condition.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def _may_contain(low: Column, needles: Sequence[str]) -> Column | None:
     test = None
     for needle in needles:
@@ -64,13 +73,16 @@ def word_forms(pattern: str) -> tuple[list[str], list[str]]:
 
 
 _LITERAL = re.compile(r"[a-z0-9/]")
+_CLASS = re.compile(r"\[(?:\\.|[^\[\]\\])+\]")
+_CODED = re.compile(r"\\[0-9QEckux]")  # quotations, back references, characters by number
 
 
 def required_literals(alternative: str) -> list[str] | None:
     """Literal runs every match of a group-free alternative must contain, or
-    None when the alternative is not a plain sequence (groups, classes,
-    alternation).  A character made optional by ``?`` or ``*`` ends a run."""
-    if any(ch in alternative for ch in "()[]|"):
+    None when the alternative is not a plain sequence (groups, alternation,
+    counted repeats).  A class, or a character made optional by ``?`` or ``*``, ends a run."""
+    alternative = _CLASS.sub(".", alternative)
+    if any(ch in alternative for ch in "()[]|{") or _CODED.search(alternative):
         return None
     runs, cur, i = [], "", 0
     while i < len(alternative):
@@ -146,8 +158,12 @@ def extract_skills(text: Column, skill_rules: Sequence[tuple[str, str]] = R.SKIL
     given per label in ``hints`` as substrings one of which a match must
     contain); either way the labels are those of the plain regexes.
     """
-    hints = hints or {}
-    low = F.lower(F.coalesce(text, F.lit("")))
+    return _once(F.lower(F.coalesce(text, F.lit(""))),
+                 lambda low: _skills_in(low, skill_rules, hints or {}, use_words))
+
+
+def _skills_in(low: Column, skill_rules: Sequence[tuple[str, str]],
+               hints: dict[str, tuple[str, ...]], use_words: bool) -> Column:
     forms = [word_forms(p) if use_words else ([], [p]) for p, _ in skill_rules]
     labels_of: dict[str, list[str]] = {}
     for (_, label), (words, _) in zip(skill_rules, forms):
@@ -185,12 +201,39 @@ def first_match(text: Column, rules: Sequence[tuple[str, str]], default: Column,
     return expr
 
 
+def _occurs(low: Column, pattern: str) -> Column:
+    """Whether the pattern occurs in the text, as ``rlike`` says.
+
+    Its alternatives are looked for one by one: plain words as substrings, the others only
+    where the text contains the literals they need.
+    """
+    if "(" in pattern or _CODED.search(pattern):
+        return low.rlike(R.REGEX_FLAGS + pattern)
+    found = None
+    for alternative in sorted(_split_alternatives(pattern), key=lambda a: not a.isalnum()):
+        if re.fullmatch("[a-z0-9]+", alternative):
+            part = low.contains(alternative)
+        else:
+            part = low.rlike(R.REGEX_FLAGS + alternative)
+            gate = _literal_gate(low, [alternative])
+            part = part if gate is None else gate & part
+        found = part if found is None else found | part
+    return found
+
+
 def experience_level(title: Column, description: Column,
                      rules: Sequence[tuple[str, str]] = R.EXPERIENCE_RULES) -> Column:
     """Seniority label of title plus description; rule order decides."""
     text = F.lower(F.concat_ws(" ", F.coalesce(title, F.lit("")),
                                F.coalesce(description, F.lit(""))))
-    return first_match(text, rules, F.lit(R.NO_EXPERIENCE_LABEL))
+
+    def first(low: Column) -> Column:
+        level = F.lit(R.NO_EXPERIENCE_LABEL)
+        for pattern, label in reversed(list(rules)):
+            level = F.when(_occurs(low, pattern), F.lit(label)).otherwise(level)
+        return level
+
+    return _once(text, first)
 
 
 def normalize_city(location: Column,

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.functions import tagging
+from hirelens.functions import rules, tagging
 
 # Made-up texts around word boundaries: accents, combining marks, digits,
 # underscores, symbols and look-alike names.
@@ -50,3 +50,24 @@ def test_boundaries_sought_after_the_word_find_the_same(spark):
         assert not quick.startswith(tagging._BOUNDARY) or pattern == r"\br?sql\b"
         plain = pattern.replace(r"\b", tagging._BOUNDARY)
         assert df.where(F.col("text").rlike(quick) != F.col("text").rlike(plain)).count() == 0, pattern
+
+
+def test_a_text_is_lowered_once_for_all_rules(spark):
+    df = spark.createDataFrame([("a", "b")], "title string, description string")
+    for tags in (tagging.extract_skills(F.col("description")),
+                 tagging.experience_level(F.col("title"), F.col("description"))):
+        plan = df.select(tags.alias("tags"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("lower(") == 1
+
+
+def test_levels_equal_the_first_matching_pattern(spark):
+    """Also for patterns whose alternatives can't be looked for one by one."""
+    parts = ["0-1 year", "1 – 3 years", "3-5\u00a0years", "6+ year", "7years", "year", "Entry/Level", "mid level",
+             "head  of", "headof", "VP", "vps", "Manager", "leads", "junior", "aa", "a{2}", "A|b", "", "10 1 year"]
+    df = spark.createDataFrame([(a, b) for a in parts for b in parts], "title string, description string")
+    own = [(r"(a)\1", "twice"), (r"a{0,2}\|b", "bar"), (r"\Qa{2}|b\E", "quoted"), (r"[y|z]ear|\x76p", "class")]
+    low = F.lower(F.concat_ws(" ", "title", "description"))
+    for levels in (rules.EXPERIENCE_RULES, *[[rule] for rule in rules.EXPERIENCE_RULES + own]):
+        plain = tagging.first_match(low, levels, F.lit(rules.NO_EXPERIENCE_LABEL))
+        quick = tagging.experience_level(F.col("title"), F.col("description"), levels)
+        assert df.where(quick != plain).count() == 0, levels
